@@ -1,0 +1,114 @@
+"""Reference SQL for the listening reports, for checking them on another engine.
+
+Standalone DuckDB queries over the raw tables registered under their own
+names.  ``start_time`` is ``ts`` truncated to whole seconds from the epoch,
+and the staged user id is the trimmed text as an integer (empty gives NULL).
+"""
+
+_START = "make_timestamp(({ms} // 1000) * 1000000)"
+_UID = "CAST(NULLIF(trim(userid), '') AS INTEGER)"
+
+ROW_COUNT_SQL = "SELECT count(*) AS rows FROM log_events"
+
+TOP_SONGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, song, artist NULLS FIRST) AS INTEGER) AS rank,
+       song, artist, count(*) AS plays
+FROM log_events
+WHERE page = 'NextSong' AND song IS NOT NULL
+GROUP BY song, artist
+ORDER BY rank
+LIMIT 10"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH p AS (
+  SELECT CAST({_START.format(ms='ts')} AS DATE) AS play_date, {_UID} AS userid, level
+  FROM log_events WHERE page = 'NextSong'
+)
+SELECT play_date, count(DISTINCT userid) AS users, count(*) AS plays,
+       count(DISTINCT userid) FILTER (WHERE level = 'paid') AS paid_users
+FROM p GROUP BY play_date"""
+
+LEVEL_CONVERSIONS_SQL = f"""
+WITH p AS (
+  SELECT {_UID} AS userid, ts, level FROM log_events WHERE page = 'NextSong'
+), u AS (
+  SELECT * FROM p WHERE userid IS NOT NULL
+), first_free AS (
+  SELECT userid, min(ts) AS free_ts FROM u WHERE level = 'free' GROUP BY userid
+), converted AS (
+  SELECT u.userid, f.free_ts, min(u.ts) AS paid_ts
+  FROM u JOIN first_free f USING (userid)
+  WHERE u.level = 'paid' AND u.ts > f.free_ts
+  GROUP BY u.userid, f.free_ts
+)
+SELECT userid, {_START.format(ms='free_ts')} AS first_free,
+       {_START.format(ms='paid_ts')} AS converted_at
+FROM converted"""
+
+CHURNED_USERS_SQL = f"""
+WITH e AS (
+  SELECT {_UID} AS userid, ts, level, page FROM log_events
+), c AS (
+  SELECT userid, min(ts) AS cts FROM e
+  WHERE page = 'Cancellation Confirmation' AND userid IS NOT NULL GROUP BY userid
+), cl AS (
+  SELECT c.userid, c.cts, max(e.level) AS level
+  FROM c JOIN e ON e.userid = c.userid AND e.ts = c.cts AND e.page = 'Cancellation Confirmation'
+  GROUP BY c.userid, c.cts
+), pb AS (
+  SELECT c.userid, count(e.ts) AS n
+  FROM c LEFT JOIN e ON e.userid = c.userid AND e.page = 'NextSong' AND e.ts < c.cts
+  GROUP BY c.userid
+)
+SELECT cl.userid, {_START.format(ms='cl.cts')} AS cancelled_at, cl.level, pb.n AS plays_before
+FROM cl JOIN pb USING (userid)"""
+
+SONG_CATALOG_CONFLICTS_SQL = """
+SELECT 'song' AS kind, song_id AS id, count(*) AS versions
+FROM (SELECT DISTINCT * FROM song_catalog) GROUP BY song_id HAVING count(*) > 1
+UNION ALL
+SELECT 'artist_location', artist_id, count(*)
+FROM (SELECT DISTINCT artist_id, artist_location FROM song_catalog)
+GROUP BY artist_id HAVING count(*) > 1"""
+
+SESSIONS_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM log_events),
+s AS (SELECT sessionid, {_UID} AS uid, ts, page FROM d)
+SELECT sessionid, uid AS userid,
+       {_START.format(ms='min(ts)')} AS first_event, {_START.format(ms='max(ts)')} AS last_event,
+       max(ts) // 1000 - min(ts) // 1000 AS duration_seconds,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM s GROUP BY sessionid, uid"""
+
+_LEVEL_ORDER = "ts, CASE level WHEN 'free' THEN 0 WHEN 'paid' THEN 1 ELSE 2 END, level"
+
+USERS_LEVEL_HISTORY_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT {_UID} AS userid, ts, level FROM log_events WHERE page = 'NextSong'
+), o AS (
+  SELECT *, lag(level) OVER (PARTITION BY userid ORDER BY {_LEVEL_ORDER}) AS prev
+  FROM p WHERE userid IS NOT NULL
+), s AS (
+  SELECT * FROM o WHERE prev IS NULL OR prev <> level
+), w AS (
+  SELECT userid, level, ts, lead(ts) OVER (PARTITION BY userid ORDER BY {_LEVEL_ORDER}) AS nts
+  FROM s
+)
+SELECT userid, level, {_START.format(ms='ts')} AS valid_from, {_START.format(ms='nts')} AS valid_to,
+       nts IS NULL AS is_current
+FROM w"""
+
+UPSERT_USERS_LATEST_SQL = f"""
+WITH p AS (
+  SELECT {_UID} AS userid, ts, level, firstname, lastname, gender
+  FROM log_events WHERE page = 'NextSong'
+), r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY userid
+    ORDER BY ts DESC, level DESC NULLS LAST, firstname DESC NULLS LAST,
+             lastname DESC NULLS LAST, gender DESC NULLS LAST) AS rn
+  FROM p WHERE userid IS NOT NULL
+)
+SELECT userid, firstname AS first_name, lastname AS last_name, gender, level,
+       {_START.format(ms='ts')} AS updated_at
+FROM r WHERE rn = 1"""
