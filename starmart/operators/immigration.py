@@ -38,8 +38,8 @@ def arrivals_fact(immigration: DataFrame) -> DataFrame:
         F.col("i94visa").cast("int").alias("visa_code"),
         F.col("i94bir").cast("int").alias("age"),
         "gender", "airline", "visatype",
-        F.try_to_date("dtadfile", F.lit("yyyyMMdd")).alias("file_date"),
-        F.try_to_date("dtaddto", F.lit("MMddyyyy")).alias("admitted_until"))
+        F.try_to_date("dtadfile", "yyyyMMdd").alias("file_date"),
+        F.try_to_date("dtaddto", "MMddyyyy").alias("admitted_until"))
 
 
 def lookup_codes(spark: SparkSession, codes: DataFrame, file_name: str) -> DataFrame:
