@@ -63,15 +63,16 @@ def daily_active_users(staged_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_listeners_per_day(staged_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per play date, a HyperLogLog++ estimate of distinct listeners.
+def approx_distinct_listeners_per_day(staged_events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per play date, a HyperLogLog estimate of distinct listeners.
 
-    The sketch keeps a fixed few kilobytes per day whatever the log's size;
-    ``rsd`` 0.01 keeps estimates well inside 5% of the exact count.
+    Each day keeps one fixed-size, mergeable HLL sketch whatever the log's
+    size; lg_k 14 (about 0.8% standard error) keeps estimates well inside 5%.
     """
     p = _plays(staged_events).withColumn(
         "play_date", F.to_date(epoch_ms_to_start_time("ts")))
-    return p.groupBy("play_date").agg(F.approx_count_distinct("userid", rsd).alias("users"))
+    return p.groupBy("play_date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("userid", lg_k)).cast("bigint").alias("users"))
 
 
 def plays_by_hour_weekday(time_rows: DataFrame) -> DataFrame:

@@ -11,19 +11,41 @@ and the new rows are computed once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.quality import constraint_violations, reject_violations
+from starmart.operators.quality import LoadRejected
 from starmart.session import scratch_path, unique_name
-from starmart.specs import TableSpec, conform
+from starmart.specs import TableSpec, conform, violation_columns
 
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@dataclass(frozen=True)
+class Prepared:
+    """Rows conformed to a spec and written to scratch, with their rule counts."""
+
+    spec: TableSpec
+    rows: DataFrame
+    violations: dict[tuple[str, str], int]
+
+    def report(self) -> list[tuple[str, str, str, int]]:
+        return [(self.spec.name, col, rule, n) for (col, rule), n in self.violations.items()]
+
+
+def reject_if_violated(prepared: Iterable[Prepared]) -> None:
+    """Raise ``LoadRejected`` when any prepared table breaks a NOT NULL or length rule."""
+    bad = [r for p in prepared for r in p.report() if r[3] > 0]
+    if bad:
+        detail = ", ".join(f"{t}.{c} {rule}: {n}" for t, c, rule, n in bad)
+        raise LoadRejected(f"load rejected: {detail}")
+
+
 class Warehouse:
     """A set of declared tables in one catalog database."""
 
@@ -54,38 +76,47 @@ class Warehouse:
         return self.spark.table(self.qualified(spec)).select(spec.names)
 
     def prepare(self, spec: TableSpec, df: DataFrame,
-                load_date: dt.date | None = None) -> DataFrame:
+                load_date: dt.date | None = None) -> Prepared:
         """Conform rows to the spec and materialise them in a scratch folder.
 
-        Later checks and the publishing insert read the scratch copy, so the
-        rows are computed once and their lineage is cut.
+        The spec's NOT NULL and length rules are counted while the rows are
+        written (an observation on the same job), so checking costs no
+        extra scan.  Later steps read the scratch copy: the rows are computed
+        once and their lineage is cut.
         """
         rows = conform(df, spec)
         if spec.partition_by:
             rows = rows.withColumn(spec.partition_by[0].name, F.lit(load_date).cast("date"))
+        rules = violation_columns(spec)
+        observation = Observation(unique_name("rules"))
+        if rules:
+            rows = rows.observe(observation, *[
+                F.count_if(pred).alias(f"v{i}") for i, (_, _, pred) in enumerate(rules)])
         path = scratch_path(self.spark, f"stage-{spec.name}")
         rows.write.mode("error").parquet(path)
-        return self.spark.read.parquet(path)
+        counts = observation.get if rules else {}
+        violations = {(col, rule): int(counts[f"v{i}"]) for i, (col, rule, _) in enumerate(rules)}
+        return Prepared(spec, self.spark.read.parquet(path), violations)
 
-    def publish(self, spec: TableSpec, prepared: DataFrame, overwrite: bool) -> None:
+    def publish(self, prepared: Prepared, overwrite: bool) -> None:
         """Insert prepared rows; ``overwrite`` replaces every existing row."""
-        prepared.write.insertInto(self.qualified(spec), overwrite=overwrite)
+        prepared.rows.write.insertInto(self.qualified(prepared.spec), overwrite=overwrite)
 
     def append(self, spec: TableSpec, df: DataFrame, load_date: dt.date | None = None,
                validate: bool = True) -> None:
         """Add rows without removing or merging any (not idempotent)."""
         prepared = self.prepare(spec, df, load_date)
         if validate:
-            reject_violations(constraint_violations(self.spark, [(spec, prepared)]))
-        self.publish(spec, prepared, overwrite=False)
+            reject_if_violated([prepared])
+        self.publish(prepared, overwrite=False)
 
     def replace(self, spec: TableSpec, df: DataFrame, load_date: dt.date | None = None,
                 validate: bool = True) -> None:
         """Replace all rows, only after the new rows were written and checked."""
         prepared = self.prepare(spec, df, load_date)
         if validate:
-            reject_violations(constraint_violations(self.spark, [(spec, prepared)]))
-        self.publish(spec, prepared, overwrite=True)
+            reject_if_violated([prepared])
+        self.publish(prepared, overwrite=True)
 
     def replace_partition(self, spec: TableSpec, df: DataFrame, load_date: dt.date,
                           validate: bool = True) -> None:
@@ -98,9 +129,9 @@ class Warehouse:
             raise ValueError(f"{spec.name} is not partitioned")
         prepared = self.prepare(spec, df, load_date)
         if validate:
-            reject_violations(constraint_violations(self.spark, [(spec, prepared)]))
+            reject_if_violated([prepared])
         view = unique_name("_incoming")
-        prepared.select(spec.names).createOrReplaceTempView(view)
+        prepared.rows.select(spec.names).createOrReplaceTempView(view)
         part = spec.partition_by[0].name
         try:
             self.spark.sql(

@@ -106,10 +106,11 @@ def top_customers_by_month(with_month: DataFrame, n: int = 5, spread: int = 64)
     return ranked.where(F.col("rank") <= n).select("month", "rank", "customer_id", "revenue")
 
 
-def approx_monthly_customers(with_month: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per month (NULL month included), a HyperLogLog++ estimate of paying customers."""
+def approx_monthly_customers(with_month: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per month (NULL month included), an HLL-sketch estimate of paying customers."""
     return with_month.groupBy("month").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("bigint")
+        .alias("customers"))
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:

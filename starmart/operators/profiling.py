@@ -44,24 +44,40 @@ def _unpivot(wide: DataFrame, names: list[str], metrics: list[str]) -> DataFrame
     return wide.select(rows).select("r.*")
 
 
-def _column_aggregates(df: DataFrame, approximate: bool, rsd: float) -> list:
+def approx_distinct(value: F.Column, dtype: T.DataType, lg_k: int = 14) -> F.Column:
+    """HyperLogLog estimate of distinct values, from a DataSketches HLL sketch.
+
+    The sketch is a fixed-size object (2^lg_k buckets; lg_k 14 gives about
+    0.8% standard error), mergeable across partitions and days.  Values the
+    sketch cannot take directly are hashed as text; -0.0 counts as 0.0.
+    """
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        v = value
+    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+        v = F.when(value == 0, F.lit(0.0)).otherwise(value).cast("string")
+    else:
+        v = value.cast("string")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k))
+
+
+def _column_aggregates(df: DataFrame, approximate: bool, lg_k: int) -> list:
     aggs = []
     for i, f in enumerate(df.schema.fields):
         aggs.append(F.count_if(is_missing(f.name, f.dataType)).cast("bigint").alias(f"missing_{i}"))
         v = present_value(f.name, f.dataType)
-        c = F.approx_count_distinct(v, rsd) if approximate else F.count_distinct(v)
+        c = approx_distinct(v, f.dataType, lg_k) if approximate else F.count_distinct(v)
         aggs.append(c.cast("bigint").alias(f"cardinality_{i}"))
     return aggs
 
 
-def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Per column: position, missing count and distinct non-missing count.
 
     Missing means NULL, or NaN in floating columns.  With ``approximate`` the
-    distinct counts are HyperLogLog++ estimates (relative error ``rsd``), kept
-    in a fixed-size sketch per column instead of expanding the rows.
+    distinct counts are HLL sketch estimates, one fixed-size sketch per column
+    in a single scan, instead of expanding the rows once per column.
     """
-    wide = df.agg(*_column_aggregates(df, approximate, rsd))
+    wide = df.agg(*_column_aggregates(df, approximate, lg_k))
     return _unpivot(wide, df.columns, ["missing", "cardinality"])
 
 
@@ -74,7 +90,7 @@ def profile_table(df: DataFrame) -> DataFrame:
     """
     types = [sql_type_name(f.dataType) for f in df.schema.fields]
     distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
-    wide = df.agg(*_column_aggregates(df, False, 0.01),
+    wide = df.agg(*_column_aggregates(df, False, 14),
                   F.count(F.lit(1)).cast("bigint").alias("rows"),
                   F.count_if(~any_missing(df)).cast("bigint").alias("complete_rows"))
     rows = F.explode(F.array(*[

@@ -53,14 +53,6 @@ def constraint_violations(spark: SparkSession,
     return out
 
 
-def reject_violations(report: DataFrame) -> None:
-    """Raise ``LoadRejected`` when any rule has offending rows."""
-    bad = report.where("violations > 0").collect()
-    if bad:
-        detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in bad)
-        raise LoadRejected(f"load rejected: {detail}")
-
-
 def row_counts(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """(table_name, row_count) for each named DataFrame, in list order."""
     parts = [

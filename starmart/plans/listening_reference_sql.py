@@ -112,3 +112,12 @@ WITH p AS (
 SELECT userid, firstname AS first_name, lastname AS last_name, gender, level,
        {_START.format(ms='ts')} AS updated_at
 FROM r WHERE rn = 1"""
+
+PLAYS_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', {_START.format(ms='ts')}) AS window_start,
+       date_trunc('hour', {_START.format(ms='ts')}) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS plays
+FROM log_events WHERE page = 'NextSong'
+GROUP BY 1, 2"""
+
+DISTINCT_LOG_ROWS_SQL = "SELECT DISTINCT * FROM log_events"

@@ -7,16 +7,14 @@ report as a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.functions import digits_to_int
 from starmart.operators import listening, star
 from starmart.operators.loaders import Warehouse
 from starmart.operators.staging import stage_events, stage_songs
 from starmart.sources.tables import read_table
-from starmart.specs import ColumnSpec, TableSpec
+from starmart.operators.users_current import merge_users_current, users_current
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -103,32 +101,6 @@ def users_level_history_job(spark: SparkSession, root: str) -> DataFrame:
     return listening.level_history(_staged(spark, root))
 
 
-# The merged per-user table keeps the latest play's full time for comparisons.
-USERS_CURRENT = TableSpec("users_current", (
-    ColumnSpec("userid", T.IntegerType()),
-    ColumnSpec("latest", T.StructType([
-        T.StructField("ts", T.LongType()), T.StructField("level", T.StringType()),
-        T.StructField("firstname", T.StringType()), T.StructField("lastname", T.StringType()),
-        T.StructField("gender", T.StringType())])),
-), key=("userid",))
-
-
-def merge_users_current(wh: Warehouse, staged_slice: DataFrame) -> None:
-    """Merge one slice of staged log rows into users_current.
-
-    The table is rewritten from (current rows + the slice's per-user latest
-    play) through a scratch copy; merging is order-free and idempotent.
-    """
-    wh.create(USERS_CURRENT)
-    merged = listening.merge_latest(wh.table(USERS_CURRENT),
-                                    listening.latest_user_rows(staged_slice))
-    wh.replace(USERS_CURRENT, merged, validate=False)
-
-
-def users_current(wh: Warehouse) -> DataFrame:
-    return listening.users_current_view(wh.table(USERS_CURRENT))
-
-
 def upsert_users_latest_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge the log into users_current month by month, latest month first,
     then merge the first month again: the table ends as one row per user

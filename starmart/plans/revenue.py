@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmart.operators import payments
-from starmart.sources.csv import read_csv_delimited, read_csv_schema
+from starmart.operators.loaders import Warehouse
+from starmart.sources.csv import read_csv_delimited, read_csv_schema, read_skipping_lines
 from starmart.sources.tables import read_table
+from starmart.specs import ColumnSpec, TableSpec
 
 # The export's layout under a declared schema: ids typed, text kept as text
 # until the repair decides what is a number or a date.
@@ -23,6 +25,23 @@ PAYMENT_EXPORT_SCHEMA = T.StructType([
 ])
 
 
+# Staging for payment files that open with comment and header lines: every
+# field kept as text, bound by position.
+PAYMENT_STAGING = TableSpec("staging_payments", tuple(
+    ColumnSpec(f.name, T.StringType()) for f in PAYMENT_EXPORT_SCHEMA.fields))
+
+
+def stage_payment_files(spark: SparkSession, path: str, skip_lines: int = 3, sep: str = ",",
+                        wh: Warehouse | None = None) -> DataFrame:
+    """Replace staging_payments with the rows of files that open with ``skip_lines``
+    non-data lines; header and comment lines never become rows."""
+    rows = read_skipping_lines(spark, path, PAYMENT_STAGING.names, skip_lines, sep)
+    wh = wh or Warehouse(spark)
+    wh.create(PAYMENT_STAGING)
+    wh.replace(PAYMENT_STAGING, rows, validate=False)
+    return wh.table(PAYMENT_STAGING)
+
+
 def monthly_revenue(spark: SparkSession, export_path: str, sep: str = ";") -> DataFrame:
     """Revenue and payment count per month of year (UTC), NULL month included."""
     raw = read_csv_delimited(spark, export_path, sep)

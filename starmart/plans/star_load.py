@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import star
-from starmart.operators.loaders import Warehouse
+from starmart.operators.loaders import Warehouse, reject_if_violated
 from starmart.operators.quality import (
     constraint_violations,
     key_audit,
-    reject_violations,
     require_rows,
+    split_quarantine,
 )
 from starmart.operators.staging import stage_events, stage_songs
 from starmart.sources.tables import read_table
@@ -74,20 +74,18 @@ def build_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     staged_events, staged_songs = load_staging(wh, log, catalog)
 
     fact = wh.prepare(SONGPLAYS, star.songplays(staged_events, staged_songs), load_date)
-    all_fact = wh.table(SONGPLAYS).unionByName(fact.select(SONGPLAYS.names))
-    prepared = {
-        SONGPLAYS.name: fact,
-        USERS.name: wh.prepare(USERS, star.users(staged_events)),
-        SONGS.name: wh.prepare(SONGS, star.songs(staged_songs)),
-        ARTISTS.name: wh.prepare(ARTISTS, star.artists(staged_songs)),
-        TIME.name: wh.prepare(TIME, star.time_dim(all_fact)),
-    }
-    reject_violations(constraint_violations(
-        spark, [(spec, prepared[spec.name]) for spec in STAR_TABLES]))
-
-    wh.publish(SONGPLAYS, fact, overwrite=False)
-    for spec in (USERS, SONGS, ARTISTS, TIME):
-        wh.publish(spec, prepared[spec.name], overwrite=True)
+    all_fact = wh.table(SONGPLAYS).unionByName(fact.rows.select(SONGPLAYS.names))
+    dims = [
+        wh.prepare(USERS, star.users(staged_events)),
+        wh.prepare(SONGS, star.songs(staged_songs)),
+        wh.prepare(ARTISTS, star.artists(staged_songs)),
+        wh.prepare(TIME, star.time_dim(all_fact)),
+    ]
+    reject_if_violated([fact, *dims])
+
+    wh.publish(fact, overwrite=False)
+    for prepared in dims:
+        wh.publish(prepared, overwrite=True)
     return require_rows(spark, [(spec.name, wh.table(spec)) for spec in STAR_TABLES])
 
 
@@ -242,7 +240,8 @@ def load_from_sql_job(spark: SparkSession, root: str) -> DataFrame:
 # Day-by-day loading of the fact.
 
 
-def _ledger_days(wh: Warehouse, spec: TableSpec) -> set[dt.date]:
+def ledger_days(wh: Warehouse, spec: TableSpec) -> set[dt.date]:
+    """Days recorded as fully loaded into ``spec``."""
     wh.create(LOAD_LEDGER)
     rows = (wh.table(LOAD_LEDGER).where(F.col("table_name") == spec.name)
             .select("load_date").distinct().collect())
@@ -254,16 +253,20 @@ def _record_day(wh: Warehouse, spec: TableSpec, day: dt.date) -> None:
         .write.insertInto(wh.qualified(LOAD_LEDGER), overwrite=False)
 
 
-def load_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt.date) -> bool:
+def load_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt.date,
+             loaded: set[dt.date] | None = None) -> bool:
     """Load one log day's plays into its own fact partition, exactly once.
 
     The day's partition is overwritten, never appended to, and the day is
     recorded only after that succeeds: re-running a finished day does nothing,
     and re-running an interrupted one replaces its partial rows.  Returns
-    whether the day was loaded by this call.
+    whether the day was loaded by this call.  ``loaded`` may pass the
+    ledger's days when the caller has already read them.
     """
     wh.create(SONGPLAYS)
-    if day in _ledger_days(wh, SONGPLAYS):
+    if loaded is None:
+        loaded = ledger_days(wh, SONGPLAYS)
+    if day in loaded:
         return False
     rows = star.songplays(stage_events(day_log), staged_songs)
     wh.replace_partition(SONGPLAYS, rows, day)
@@ -274,8 +277,11 @@ def load_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt
 def backfill(wh: Warehouse, day_logs: Iterable[tuple[dt.date, DataFrame]],
              staged_songs: DataFrame) -> DataFrame:
     """Load every pending day in ascending order, skipping finished days."""
+    wh.create(SONGPLAYS)
+    loaded = ledger_days(wh, SONGPLAYS)
     for day, day_log in sorted(day_logs, key=lambda p: p[0]):
-        load_day(wh, day_log, staged_songs, day)
+        if load_day(wh, day_log, staged_songs, day, loaded):
+            loaded.add(day)
     return wh.table(SONGPLAYS)
 
 
@@ -291,3 +297,24 @@ def materialise_songs(wh: Warehouse, catalog: DataFrame) -> DataFrame:
     wh.create(STAGING_SONGS)
     wh.replace(STAGING_SONGS, stage_songs(catalog), validate=False)
     return wh.table(STAGING_SONGS)
+
+
+def quarantine_and_stage(spark: SparkSession, log: DataFrame, wh: Warehouse) -> DataFrame:
+    """Set aside log rows that break the log's rules, then stage only the others.
+
+    The offending rows, each with the first rule it breaks, replace the
+    quarantine_events table; the clean rows replace staging_events.  Returns
+    the quarantine table.
+    """
+    clean, bad = split_quarantine(log)
+    quarantine = TableSpec("quarantine_events", tuple(
+        ColumnSpec(f.name, f.dataType) for f in bad.schema.fields))
+    wh.create(quarantine, STAGING_EVENTS)
+    wh.replace(quarantine, bad, validate=False)
+    wh.replace(STAGING_EVENTS, stage_events(clean), validate=False)
+    return wh.table(quarantine)
+
+
+def quarantine_bad_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine rule-breaking raw log rows and stage the rest."""
+    return quarantine_and_stage(spark, read_table(spark, root, "log_events"), Warehouse(spark))

@@ -158,3 +158,23 @@ SELECT weekday, hour, count(*) AS plays FROM time_dim GROUP BY weekday, hour"""
 
 UNMATCHED_PLAYS_SQL = f"""WITH {_ALL}
 SELECT song, artist, count(*) AS plays FROM songplays WHERE songid IS NULL GROUP BY song, artist"""
+
+QUARANTINE_BAD_EVENTS_SQL = r"""
+WITH tagged AS (
+  SELECT *,
+    CASE
+      WHEN NOT (userid IS NULL OR trim(userid) = '' OR regexp_matches(trim(userid), '^[0-9]+$')) THEN 'bad_userid'
+      WHEN page IS NULL THEN 'null_page'
+      WHEN lower(page) = 'nextsong' AND page <> 'NextSong' THEN 'page_case'
+      WHEN page = 'NextSong' AND (userid IS NULL OR trim(userid) = '' OR sessionid IS NULL) THEN 'play_without_user'
+      WHEN coalesce(length(artist) > 256, false) OR coalesce(length(auth) > 256, false)
+        OR coalesce(length(firstname) > 256, false) OR coalesce(length(gender) > 256, false)
+        OR coalesce(length(lastname) > 256, false) OR coalesce(length(level) > 256, false)
+        OR coalesce(length(location) > 256, false) OR coalesce(length(method) > 256, false)
+        OR coalesce(length(page) > 256, false) OR coalesce(length(song) > 256, false)
+        OR coalesce(length(useragent) > 256, false) OR coalesce(length(userid) > 256, false)
+        THEN 'too_long'
+    END AS reason
+  FROM log_events
+)
+SELECT * FROM tagged WHERE reason IS NOT NULL"""
