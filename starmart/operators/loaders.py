@@ -2,15 +2,25 @@
 
 A ``Warehouse`` is a catalog database whose tables are Parquet folders under
 one location.  Every load binds the incoming columns to the table's spec by
-position.  Replacing a table first writes the conformed rows to a scratch
-folder, checks them there, and only then overwrites the target from the
-scratch copy, so a failed or rejected load leaves the previous rows in place
-and the new rows are computed once.
+position and first writes the conformed rows as a new version folder in the
+warehouse, counting NOT NULL and length violations while writing.  Only checked versions are published:
+
+* replacing an unpartitioned table points the catalog at the new version
+  (``ALTER TABLE ... SET LOCATION``): one metadata change, so readers see the
+  old rows or the new ones, never a half-written table, and no data is
+  copied twice;
+* replacing one day of a partitioned table points that partition at the new
+  version the same way, which makes daily loads idempotent;
+* appends copy the version's rows into the table.
+
+A failed or rejected load leaves the previous rows in place.  Superseded
+versions stay on disk until housekeeping removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -33,6 +43,7 @@ class Prepared:
     spec: TableSpec
     rows: DataFrame
     violations: dict[tuple[str, str], int]
+    path: str
 
     def report(self) -> list[tuple[str, str, str, int]]:
         return [(self.spec.name, col, rule, n) for (col, rule), n in self.violations.items()]
@@ -75,32 +86,44 @@ class Warehouse:
         """The table's declared columns (partition columns left out)."""
         return self.spark.table(self.qualified(spec)).select(spec.names)
 
-    def prepare(self, spec: TableSpec, df: DataFrame,
-                load_date: dt.date | None = None) -> Prepared:
-        """Conform rows to the spec and materialise them in a scratch folder.
+    def _version_path(self, spec: TableSpec) -> str:
+        # Outside every table's own folder, which an overwrite may clear.
+        return f"{self.location}/_versions/{spec.name}/v-{uuid.uuid4().hex}"
+
+    def prepare(self, spec: TableSpec, df: DataFrame, load_date: dt.date | None = None,
+                with_partition_columns: bool = True) -> Prepared:
+        """Conform rows to the spec and write them as a new version folder.
 
         The spec's NOT NULL and length rules are counted while the rows are
-        written (an observation on the same job), so checking costs no
-        extra scan.  Later steps read the scratch copy: the rows are computed
+        written (an observation on the same job), so checking costs no extra
+        scan.  Later steps read the written version: the rows are computed
         once and their lineage is cut.
         """
         rows = conform(df, spec)
-        if spec.partition_by:
+        if spec.partition_by and with_partition_columns:
             rows = rows.withColumn(spec.partition_by[0].name, F.lit(load_date).cast("date"))
         rules = violation_columns(spec)
         observation = Observation(unique_name("rules"))
         if rules:
             rows = rows.observe(observation, *[
                 F.count_if(pred).alias(f"v{i}") for i, (_, _, pred) in enumerate(rules)])
-        path = scratch_path(self.spark, f"stage-{spec.name}")
+        path = self._version_path(spec)
         rows.write.mode("error").parquet(path)
         counts = observation.get if rules else {}
         violations = {(col, rule): int(counts[f"v{i}"]) for i, (col, rule, _) in enumerate(rules)}
-        return Prepared(spec, self.spark.read.parquet(path), violations)
+        return Prepared(spec, self.spark.read.parquet(path), violations, path)
 
     def publish(self, prepared: Prepared, overwrite: bool) -> None:
-        """Insert prepared rows; ``overwrite`` replaces every existing row."""
-        prepared.rows.write.insertInto(self.qualified(prepared.spec), overwrite=overwrite)
+        """Make prepared rows visible; ``overwrite`` replaces every existing row.
+
+        An unpartitioned replace swaps the table's location to the version
+        folder; a partitioned replace or an append inserts the rows.
+        """
+        spec = prepared.spec
+        if overwrite and not spec.partition_by:
+            self.spark.sql(f"ALTER TABLE {self.qualified(spec)} SET LOCATION '{prepared.path}'")
+            return
+        prepared.rows.write.insertInto(self.qualified(spec), overwrite=overwrite)
 
     def append(self, spec: TableSpec, df: DataFrame, load_date: dt.date | None = None,
                validate: bool = True) -> None:
@@ -122,24 +145,19 @@ class Warehouse:
                           validate: bool = True) -> None:
         """Replace one load date's partition, leaving every other partition alone.
 
-        Re-running a date gives the same rows once, which makes per-day loads
-        idempotent.
+        The partition is pointed at the checked version folder, so re-running
+        a date gives its rows exactly once and an interrupted run leaves
+        either the old rows or the new ones.
         """
         if not spec.partition_by:
             raise ValueError(f"{spec.name} is not partitioned")
-        prepared = self.prepare(spec, df, load_date)
+        prepared = self.prepare(spec, df, load_date, with_partition_columns=False)
         if validate:
             reject_if_violated([prepared])
-        view = unique_name("_incoming")
-        prepared.rows.select(spec.names).createOrReplaceTempView(view)
-        part = spec.partition_by[0].name
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.qualified(spec)} "
-                f"PARTITION ({_quote(part)} = DATE'{load_date.isoformat()}') "
-                f"SELECT * FROM {view}")
-        finally:
-            self.spark.catalog.dropTempView(view)
+        part = f"PARTITION ({_quote(spec.partition_by[0].name)} = DATE'{load_date.isoformat()}')"
+        table = self.qualified(spec)
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION '{prepared.path}'")
+        self.spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{prepared.path}'")
 
     def loaded_dates(self, spec: TableSpec) -> DataFrame:
         """Distinct load dates present in a partitioned table."""

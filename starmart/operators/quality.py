@@ -71,18 +71,25 @@ def row_counts(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]]) ->
 def require_rows(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """Count each table and fail at the first one, in list order, with no rows.
 
+    All tables are counted in one job; only if that job fails are they
+    counted one by one, to name the first table that cannot be counted.
     Returns the counts as a DataFrame built from the checked figures.
     """
-    checked = []
-    for name, df in tables:
-        try:
-            n = df.agg(F.count(F.lit(1))).first()[0]
-        except Exception as exc:
-            raise EmptyTable(f"data quality check failed: {name} could not be counted") from exc
+    if not tables:
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    try:
+        counts = [(r.table_name, r.row_count) for r in row_counts(spark, tables).collect()]
+    except Exception:
+        counts = []
+        for name, df in tables:
+            try:
+                counts.append((name, df.agg(F.count(F.lit(1))).first()[0]))
+            except Exception as exc:
+                raise EmptyTable(f"data quality check failed: {name} could not be counted") from exc
+    for name, n in counts:
         if not n:
             raise EmptyTable(f"data quality check failed: {name} returned no rows")
-        checked.append((name, int(n)))
-    return spark.createDataFrame(checked, COUNT_SCHEMA)
+    return spark.createDataFrame([(name, int(n)) for name, n in counts], COUNT_SCHEMA)
 
 
 def _key_text(col: F.Column, dtype: T.DataType) -> F.Column:
