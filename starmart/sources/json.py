@@ -40,7 +40,8 @@ def read_json_by_name(spark: SparkSession, path: str, schema: T.StructType,
     for f in schema.fields:
         if case_insensitive:
             lowered = f.name.lower()
-            text = F.map_values(F.map_filter("m", lambda k, v: F.lower(k) == F.lit(lowered)))[0]
+            matches = F.map_values(F.map_filter("m", lambda k, v: F.lower(k) == F.lit(lowered)))
+            text = F.get(matches, 0)
         else:
             text = F.col("m")[f.name]
         cols.append(_typed(text, f.dataType).alias(f.name))
