@@ -1,6 +1,7 @@
 """Binary SAS data files (SAS7BDAT or XPORT) to a DataFrame, one task per file.
 
-Spark has no built-in SAS reader.  The files are listed by Spark (without
+Spark has no built-in SAS reader.  Missing numbers come back NULL, and so
+does blank text, since SAS pads text with blanks and has no NULL text.  The files are listed by Spark (without
 reading their bytes), spread one per partition, and each task decodes its
 own file in chunks with pandas, so memory stays bounded by the chunk size
 and the work grows with the number of files, not with the driver.
@@ -20,9 +21,26 @@ def _sas_format(path: str) -> str:
     return "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
 
 
+# pandas' transport decoder reads the IBM float zero (all zero bytes) as 16**-65,
+# the smallest normalised IBM magnitude; no real value is that small.
+_XPORT_ZERO_AS_READ = 16.0 ** -65
+
+
+def _sas_text(value) -> str | None:
+    """SAS text is blank-padded and has no NULL: blank text is a missing value."""
+    if value is None or (isinstance(value, float) and value != value):
+        return None
+    if isinstance(value, bytes):
+        value = value.decode("latin-1")
+    text = str(value).rstrip()
+    return text or None
+
+
 def _decode_files(schema: T.StructType, chunk_rows: int, encoding: str):
     names = [f.name for f in schema.fields]
     text_cols = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    float_cols = [f.name for f in schema.fields
+                  if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -39,10 +57,12 @@ def _decode_files(schema: T.StructType, chunk_rows: int, encoding: str):
                             for c in names:
                                 if c not in chunk.columns:
                                     chunk[c] = None
-                            out = chunk[names]
+                            out = chunk[names].copy()
                             for c in text_cols:
-                                out[c] = out[c].where(out[c].notna(), None)
-                                out[c] = out[c].map(lambda v: v if v is None else str(v))
+                                out[c] = out[c].map(_sas_text)
+                            if _sas_format(uri) == "xport":
+                                for c in float_cols:
+                                    out[c] = out[c].mask(out[c].abs() == _XPORT_ZERO_AS_READ, 0.0)
                             yield out
     return run
 
