@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import epoch_days_to_date, numeric_code_text
 from starmart.functions.text import strip_space
+from starmart.session import checkpoint_root
 from starmart.operators.codes import (
     VISA_CODES,
     VISA_DOMAIN,
@@ -43,9 +44,14 @@ def arrivals_fact(immigration: DataFrame) -> DataFrame:
 
 
 def lookup_codes(spark: SparkSession, codes: DataFrame, file_name: str) -> DataFrame:
-    """One file's code tables plus the visa categories, as (domain, code, label)."""
+    """One file's code tables plus the visa categories, as (domain, code, label).
+
+    The table is checkpointed once (it is small and read by every lookup)
+    and marked for broadcast when its size is within the bound.
+    """
+    checkpoint_root(spark)
     from_file = codes.where(F.col("file_name") == file_name).select("domain", "code", "label")
-    table = from_file.unionByName(inline_codes(spark, VISA_DOMAIN, VISA_CODES))
+    table = from_file.unionByName(inline_codes(spark, VISA_DOMAIN, VISA_CODES)).checkpoint()
     return bounded_broadcast(table, CODE_TABLE_MAX_ROWS)
 
 

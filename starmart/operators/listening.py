@@ -4,8 +4,8 @@ Every report is built from aggregates (partial on the map side, so a user or
 song holding a large share of the rows is pre-combined before the shuffle)
 and from joins against per-user or per-day summaries.  No report gathers one
 user's whole history into a single task: where order matters
-(``level_history``) the ordering runs first within short time buckets and
-only bucket summaries are ordered per user.
+(``level_history``) plays are ordered only within short time buckets and
+only one summary row per bucket is ordered per user.
 """
 
 from __future__ import annotations
@@ -179,30 +179,34 @@ def level_history(staged_events: DataFrame, bucket_ms: int = 60_000) -> DataFram
     """Slowly changing users dimension: one row per spell on one level.
 
     Plays are ordered per user by (ts, free before paid).  A spell starts at a
-    play whose level differs from the previous play's.  The previous play is
-    found in two steps so no task holds a user's whole history: first within
-    (user, time bucket), then, for each bucket's first play, from the previous
-    bucket's last level, ordering only one summary row per active bucket.
+    play whose level differs from the previous play's.  No task holds a
+    user's whole history: plays are ordered only within (user, time bucket),
+    which finds the changes inside each bucket, and each bucket is reduced to
+    its first and last play; ordering those summaries per user finds the
+    changes at bucket boundaries.  Spell starts are few, so the final per-user
+    ordering that sets ``valid_to`` is small.
     """
+    order = ["ts", "lrank", "level"]
     p = (_plays(staged_events).where(F.col("userid").isNotNull())
          .select("userid", "ts", "level").distinct()
          .withColumn("lrank", _level_rank(F.col("level")))
          .withColumn("bucket", F.floor(F.col("ts") / F.lit(bucket_ms))))
-    order = ["ts", "lrank", "level"]
     in_bucket = Window.partitionBy("userid", "bucket").orderBy(*order)
-    p = p.withColumn("prev_level", F.lag("level").over(in_bucket))
+    inner_starts = (p.withColumn("prev_level", F.lag("level").over(in_bucket))
+                    .where(F.col("prev_level").isNotNull() & (F.col("prev_level") != F.col("level")))
+                    .select("userid", "level", "ts", "lrank"))
 
+    key = F.struct(*order)
     summary = p.groupBy("userid", "bucket").agg(
-        F.max_by("level", F.struct(*order)).alias("last_level"))
+        F.min(key).alias("first"), F.max_by("level", key).alias("last_level"))
     per_user = Window.partitionBy("userid").orderBy("bucket")
-    summary = summary.withColumn("prior_bucket_level", F.lag("last_level").over(per_user))
-
-    starts = (p.join(summary.select("userid", "bucket", "prior_bucket_level"),
-                     ["userid", "bucket"])
-              .withColumn("previous", F.coalesce("prev_level", "prior_bucket_level"))
-              .where(F.col("previous").isNull() | (F.col("previous") != F.col("level")))
-              .select("userid", "level", "ts", "lrank"))
-    spells = Window.partitionBy("userid").orderBy("ts", "lrank", "level")
+    boundary_starts = (summary.withColumn("prior", F.lag("last_level").over(per_user))
+                       .where(F.col("prior").isNull() | (F.col("prior") != F.col("first.level")))
+                       .select("userid", F.col("first.level").alias("level"),
+                               F.col("first.ts").alias("ts"), F.col("first.lrank").alias("lrank")))
+
+    starts = inner_starts.unionByName(boundary_starts)
+    spells = Window.partitionBy("userid").orderBy(*order)
     nxt = F.lead("ts").over(spells)
     return starts.select(
         "userid", "level",
