@@ -26,24 +26,35 @@ def with_start_time(events: DataFrame) -> DataFrame:
     return events.withColumn("start_time", epoch_ms_to_start_time("ts"))
 
 
-def songplays_traced(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+def songplays_traced(staged_events: DataFrame, staged_songs: DataFrame,
+                     salt_buckets: int = 1) -> DataFrame:
     """The fact's columns plus the play's own song, artist and length text.
 
     Every play keeps one row per matching catalog record (repeats included),
     or one row with NULL ids when nothing matches on title, artist name and
     rounded duration.  NULL never matches.
+
+    By default adaptive execution broadcasts a small catalog or splits a hot
+    song's partition at run time.  ``salt_buckets`` > 1 spreads every song's
+    plays over that many join partitions by a hash of the play, and repeats
+    each catalog record once per bucket, so a song holding a large share of
+    all plays is joined by many tasks whatever the session settings.
     """
     p = with_start_time(plays(staged_events)).select(
-        "start_time", "userid", "level", "sessionid", "location", "useragent",
-        "song", "artist", "length")
+        "start_time", "ts", "userid", "level", "sessionid", "iteminsession", "location",
+        "useragent", "song", "artist", "length")
     catalog = staged_songs.select(
         F.col("title").alias("_title"), F.col("artist_name").alias("_artist_name"),
         F.col("duration").alias("_duration"), "song_id", "artist_id")
-    joined = p.join(
-        catalog,
-        (p["song"] == catalog["_title"]) & (p["artist"] == catalog["_artist_name"])
-        & (p["length"] == catalog["_duration"]),
-        "left")
+    cond = ((p["song"] == catalog["_title"]) & (p["artist"] == catalog["_artist_name"])
+            & (p["length"] == catalog["_duration"]))
+    if salt_buckets > 1:
+        p = p.withColumn("_salt", F.pmod(
+            F.xxhash64("ts", "sessionid", "iteminsession", "userid"), F.lit(salt_buckets)))
+        catalog = catalog.withColumn(
+            "_salt_c", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
+        cond = cond & (p["_salt"] == catalog["_salt_c"])
+    joined = p.join(catalog, cond, "left")
     return joined.select(
         play_id("sessionid", "start_time").alias("playid"),
         "start_time", "userid", "level",
@@ -52,9 +63,10 @@ def songplays_traced(staged_events: DataFrame, staged_songs: DataFrame) -> DataF
         "song", "artist", "length")
 
 
-def songplays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+def songplays(staged_events: DataFrame, staged_songs: DataFrame,
+              salt_buckets: int = 1) -> DataFrame:
     """The songplays fact in its declared column order."""
-    return songplays_traced(staged_events, staged_songs).select(SONGPLAYS.names)
+    return songplays_traced(staged_events, staged_songs, salt_buckets).select(SONGPLAYS.names)
 
 
 def users(staged_events: DataFrame) -> DataFrame:

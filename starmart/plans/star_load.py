@@ -40,6 +40,24 @@ from starmart.specs import (
     TableSpec,
 )
 
+# Layout of the raw listening log and song catalog records (log_date, the
+# file's day, is carried by the folder and is not part of a record).
+RAW_LOG_SCHEMA = T.StructType([
+    T.StructField(n, t) for n, t in (
+        ("artist", T.StringType()), ("auth", T.StringType()), ("firstname", T.StringType()),
+        ("gender", T.StringType()), ("iteminsession", T.LongType()), ("lastname", T.StringType()),
+        ("length", T.DoubleType()), ("level", T.StringType()), ("location", T.StringType()),
+        ("method", T.StringType()), ("page", T.StringType()), ("registration", T.DoubleType()),
+        ("sessionid", T.LongType()), ("song", T.StringType()), ("status", T.LongType()),
+        ("ts", T.LongType()), ("useragent", T.StringType()), ("userid", T.StringType()))])
+RAW_CATALOG_SCHEMA = T.StructType([
+    T.StructField(n, t) for n, t in (
+        ("num_songs", T.LongType()), ("artist_id", T.StringType()),
+        ("artist_latitude", T.DoubleType()), ("artist_longitude", T.DoubleType()),
+        ("artist_location", T.StringType()), ("artist_name", T.StringType()),
+        ("song_id", T.StringType()), ("title", T.StringType()), ("duration", T.DoubleType()),
+        ("year", T.LongType()))])
+
 # Days already appended to a partitioned fact, so a re-run skips them.
 LOAD_LEDGER = TableSpec("load_ledger", (
     ColumnSpec("table_name", T.StringType()), ColumnSpec("load_date", T.DateType()),
@@ -89,6 +107,35 @@ def build_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     return require_rows(spark, [(spec.name, wh.table(spec)) for spec in STAR_TABLES])
 
 
+def stage_from_json(spark: SparkSession, events_path: str, songs_path: str,
+                    events_json_paths: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Raw log and catalog from JSON files, shaped like the raw tables.
+
+    Events bind to columns through a JSON paths file when one is given (one
+    path per column, in order), otherwise by key name ignoring case; catalog
+    records bind by exact key name.  Nested day folders are read recursively.
+    """
+    from starmart.sources.json import read_json_by_name, read_json_by_paths, read_json_paths_file
+
+    log_schema = RAW_LOG_SCHEMA
+    if events_json_paths:
+        log = read_json_by_paths(spark, events_path, log_schema,
+                                 read_json_paths_file(spark, events_json_paths))
+    else:
+        log = read_json_by_name(spark, events_path, log_schema, recursive=True)
+    catalog = read_json_by_name(spark, songs_path, RAW_CATALOG_SCHEMA, case_insensitive=False,
+                                recursive=True)
+    return log, catalog
+
+
+def build_star_from_json(spark: SparkSession, events_path: str, songs_path: str,
+                         events_json_paths: str | None = None,
+                         wh: Warehouse | None = None) -> DataFrame:
+    """The whole load run from JSON log and song files."""
+    log, catalog = stage_from_json(spark, events_path, songs_path, events_json_paths)
+    return build_star(spark, log, catalog, wh)
+
+
 def build_star_job(spark: SparkSession, root: str) -> DataFrame:
     """Whole load run over the raw tables under ``root``, into a fresh warehouse."""
     return build_star(spark, read_table(spark, root, "log_events"),

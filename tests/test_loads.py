@@ -212,3 +212,37 @@ def test_level_history_spells(spark):
         "valid_from", F.col("level")).collect()
     assert [(s.level, s.is_current) for s in spells] == [("free", False), ("paid", False), ("free", True)]
     assert spells[0].valid_to == spells[1].valid_from
+
+
+def test_salted_join_gives_the_same_fact(spark, sf_small):
+    from starmart.sources.tables import read_table
+
+    events = stage_events(read_table(spark, sf_small, "log_events"))
+    songs = stage_songs(read_table(spark, sf_small, "song_catalog"))
+    plain = star.songplays(events, songs)
+    salted = star.songplays(events, songs, salt_buckets=8)
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_build_star_from_json_files(spark, sf_small, tmp_out):
+    import json
+    import os
+
+    from starmart.sources.tables import read_table
+
+    log = read_table(spark, sf_small, "log_events")
+    # Events written with camel-case keys, as the log files name them.
+    camel = {"firstname": "firstName", "lastname": "lastName", "iteminsession": "itemInSession",
+             "sessionid": "sessionId", "useragent": "userAgent", "userid": "userId"}
+    log.drop("log_date").select([F.col(c).alias(camel.get(c, c)) for c in log.columns
+                                 if c != "log_date"]).write.json(f"{tmp_out}/log_data/2026/01")
+    read_table(spark, sf_small, "song_catalog").write.json(f"{tmp_out}/song_data/A/B")
+    paths = [f"$['{camel.get(c, c)}']" for c in star_load.RAW_LOG_SCHEMA.names]
+    with open(os.path.join(tmp_out, "log_paths.json"), "w") as f:
+        json.dump({"jsonpaths": paths}, f)
+    by_paths = star_load.build_star_from_json(spark, f"{tmp_out}/log_data/2026/01",
+                                              f"{tmp_out}/song_data",
+                                              os.path.join(tmp_out, "log_paths.json"))
+    by_name = star_load.build_star_from_json(spark, f"{tmp_out}/log_data", f"{tmp_out}/song_data")
+    expected = star_load.build_star_job(spark, sf_small)
+    assert by_paths.collect() == expected.collect() == by_name.collect()
