@@ -266,3 +266,43 @@ def heavy_hitter_songs(log: DataFrame, share: float = 0.01) -> DataFrame:
     total = p.select(F.count(F.lit(1))).scalar()
     counts = p.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
     return counts.where(F.col("plays") >= F.lit(share) * total).select("song", "artist", "plays")
+
+
+def weekly_retention(staged_events: DataFrame) -> DataFrame:
+    """Listener retention by first-play week (weeks start on Monday, UTC).
+
+    For each cohort (users whose first play falls in a week) and each later
+    week: how many of the cohort played that week, and their share of the
+    cohort.  Built from one row per (user, week), so a heavy listener costs
+    no more than a light one after the first aggregation.
+    """
+    weeks = (_plays(staged_events).where(F.col("userid").isNotNull())
+             .select("userid", F.to_date(F.date_trunc("week", epoch_ms_to_start_time("ts")))
+                     .alias("week"))
+             .distinct())
+    cohorts = weeks.groupBy("userid").agg(F.min("week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (weeks.join(cohorts, "userid")
+              .withColumn("weeks_since",
+                          (F.datediff("week", "cohort_week") / 7).cast("int"))
+              .groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("users")))
+    return (active.join(sizes, "cohort_week")
+            .select("cohort_week", "weeks_since", "users", "cohort_size",
+                    (F.col("users") / F.col("cohort_size")).alias("retention")))
+
+
+def catalog_match_rate_by_day(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """Per play date: plays, plays that matched at least one catalog record, and the rate.
+
+    Matching uses the fact's rule (title, artist name, rounded duration),
+    against the catalog's distinct keys so repeated records do not count twice.
+    """
+    keys = staged_songs.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a"),
+                               F.col("duration").alias("_d"), F.lit(True).alias("_hit")).distinct()
+    p = _plays(staged_events).select("song", "artist", "length", "ts")
+    matched = p.join(keys, (p["song"] == keys["_t"]) & (p["artist"] == keys["_a"])
+                     & (p["length"] == keys["_d"]), "left")
+    return (matched.groupBy(F.to_date(epoch_ms_to_start_time("ts")).alias("play_date"))
+            .agg(F.count(F.lit(1)).alias("plays"),
+                 F.count("_hit").alias("matched_plays"))
+            .withColumn("match_rate", F.col("matched_plays") / F.col("plays")))

@@ -121,3 +121,36 @@ FROM log_events WHERE page = 'NextSong'
 GROUP BY 1, 2"""
 
 DISTINCT_LOG_ROWS_SQL = "SELECT DISTINCT * FROM log_events"
+
+WEEKLY_RETENTION_SQL = f"""
+WITH weeks AS (
+  SELECT DISTINCT {_UID} AS userid,
+         CAST(date_trunc('week', {_START.format(ms='ts')}) AS DATE) AS week
+  FROM log_events WHERE page = 'NextSong' AND {_UID} IS NOT NULL
+), cohorts AS (
+  SELECT userid, min(week) AS cohort_week FROM weeks GROUP BY userid
+), sizes AS (
+  SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week
+), active AS (
+  SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS weeks_since,
+         count(*) AS users
+  FROM weeks w JOIN cohorts c USING (userid) GROUP BY 1, 2
+)
+SELECT a.cohort_week, a.weeks_since, a.users, s.cohort_size,
+       a.users / s.cohort_size AS retention
+FROM active a JOIN sizes s USING (cohort_week)"""
+
+CATALOG_MATCH_RATE_BY_DAY_SQL = f"""
+WITH keys AS (
+  SELECT DISTINCT title, artist_name, CAST(duration AS DECIMAL(18,0)) AS duration FROM song_catalog
+), p AS (
+  SELECT song, artist, CAST(length AS DECIMAL(18,0)) AS length,
+         CAST({_START.format(ms='ts')} AS DATE) AS play_date
+  FROM log_events WHERE page = 'NextSong'
+), m AS (
+  SELECT p.play_date, k.title IS NOT NULL AS hit
+  FROM p LEFT JOIN keys k ON p.song = k.title AND p.artist = k.artist_name AND p.length = k.duration
+)
+SELECT play_date, count(*) AS plays, count(*) FILTER (WHERE hit) AS matched_plays,
+       count(*) FILTER (WHERE hit) / count(*) AS match_rate
+FROM m GROUP BY play_date"""

@@ -111,3 +111,14 @@ def upsert_users_latest_job(spark: SparkSession, root: str) -> DataFrame:
     for m in months + months[:1]:
         merge_users_current(wh, stage_events(staged.where(F.col("_month") == F.lit(m))))
     return users_current(wh)
+
+
+def weekly_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each first-play-week cohort still listening in later weeks."""
+    return listening.weekly_retention(_staged(spark, root))
+
+
+def catalog_match_rate_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of plays that found a catalog record: a check on the catalog's coverage."""
+    return listening.catalog_match_rate_by_day(
+        _staged(spark, root), stage_songs(read_table(spark, root, "song_catalog")))

@@ -24,6 +24,8 @@ CASES = [
     (jobs.sessions_summary_job, ref.SESSIONS_SUMMARY_SQL),
     (jobs.users_level_history_job, ref.USERS_LEVEL_HISTORY_SQL),
     (jobs.upsert_users_latest_job, ref.UPSERT_USERS_LATEST_SQL),
+    (jobs.weekly_retention_job, ref.WEEKLY_RETENTION_SQL),
+    (jobs.catalog_match_rate_by_day_job, ref.CATALOG_MATCH_RATE_BY_DAY_SQL),
 ]
 
 
