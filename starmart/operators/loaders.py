@@ -3,7 +3,7 @@
 A ``Warehouse`` is a catalog database whose tables are Parquet folders under
 one location.  Every load binds the incoming columns to the table's spec by
 position and first writes the conformed rows as a new version folder in the
-warehouse, counting NOT NULL and length violations while writing.  Only checked versions are published:
+warehouse, then counts their NOT NULL and length violations.  Only checked versions are published:
 
 * replacing an unpartitioned table points the catalog at the new version
   (``ALTER TABLE ... SET LOCATION``): one metadata change, so readers see the
@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.quality import LoadRejected
@@ -94,24 +94,25 @@ class Warehouse:
                 with_partition_columns: bool = True) -> Prepared:
         """Conform rows to the spec and write them as a new version folder.
 
-        The spec's NOT NULL and length rules are counted while the rows are
-        written (an observation on the same job), so checking costs no extra
-        scan.  Later steps read the written version: the rows are computed
+        The spec's NOT NULL and length rules are then counted in one
+        aggregate over the written version, which reads only the checked
+        columns.  Later steps read the written version: the rows are computed
         once and their lineage is cut.
         """
         rows = conform(df, spec)
         if spec.partition_by and with_partition_columns:
             rows = rows.withColumn(spec.partition_by[0].name, F.lit(load_date).cast("date"))
-        rules = violation_columns(spec)
-        observation = Observation(unique_name("rules"))
-        if rules:
-            rows = rows.observe(observation, *[
-                F.count_if(pred).alias(f"v{i}") for i, (_, _, pred) in enumerate(rules)])
         path = self._version_path(spec)
         rows.write.mode("error").parquet(path)
-        counts = observation.get if rules else {}
-        violations = {(col, rule): int(counts[f"v{i}"]) for i, (col, rule, _) in enumerate(rules)}
-        return Prepared(spec, self.spark.read.parquet(path), violations, path)
+        written = self.spark.read.parquet(path)
+        rules = violation_columns(spec)
+        violations: dict[tuple[str, str], int] = {}
+        if rules:
+            counts = written.agg(*[F.count_if(pred).alias(f"v{i}")
+                                   for i, (_, _, pred) in enumerate(rules)]).first()
+            violations = {(col, rule): int(counts[f"v{i}"])
+                          for i, (col, rule, _) in enumerate(rules)}
+        return Prepared(spec, written, violations, path)
 
     def publish(self, prepared: Prepared, overwrite: bool) -> None:
         """Make prepared rows visible; ``overwrite`` replaces every existing row.
