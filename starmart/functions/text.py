@@ -25,12 +25,13 @@ def round_whole(col: Column | str) -> Column:
     return _c(col).cast("decimal(18,0)")
 
 
-def digits_to_int(col: Column | str, what: str = "value") -> Column:
+def digits_to_int(col: Column | str, what: str = "value", stripped: bool = False) -> Column:
     """Digits (surrounding white space ignored) to INT; empty or NULL to NULL.
 
-    Any other text raises, failing the job that evaluates it.
+    Any other text raises, failing the job that evaluates it.  Pass
+    ``stripped`` when the white space was already removed.
     """
-    s = strip_space(col)
+    s = _c(col) if stripped else strip_space(col)
     return (
         F.when(_c(col).isNull() | (s == ""), F.lit(None).cast("int"))
         .when(s.rlike("^[0-9]+$"), s.cast("int"))

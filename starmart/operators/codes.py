@@ -3,7 +3,7 @@
 A label file holds blocks such as ``value i94cntyl`` followed by lines
 ``code = 'label'`` and ended by ``;``.  Extraction runs as Spark expressions
 over one row per (file, block name), so files are processed in parallel and
-no text passes through the driver.
+no text passes through the Spark driver.
 """
 
 from __future__ import annotations

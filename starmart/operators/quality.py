@@ -2,7 +2,7 @@
 
 Each check is one aggregate per table (a single scan with partial
 aggregation), returned as a small report DataFrame.  Only the gates that must
-stop a load look at the report on the driver, and it holds one row per rule
+stop a load look at the report on the Spark driver, and it holds one row per rule
 or per table, never per data row.
 """
 

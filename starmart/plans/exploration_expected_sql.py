@@ -1,4 +1,4 @@
-"""Reference SQL for the exploration jobs, for checking them on another engine.
+"""SQL stating the expected results of the exploration jobs, for checking them on another engine.
 
 Standalone DuckDB queries over the raw tables registered under their names.
 Per-column profiles are spelled out column by column from the tables'

@@ -1,4 +1,4 @@
-"""Reference SQL for the listening reports, for checking them on another engine.
+"""SQL stating the expected results of the listening reports, for checking them on another engine.
 
 Standalone DuckDB queries over the raw tables registered under their own
 names.  ``start_time`` is ``ts`` truncated to whole seconds from the epoch,

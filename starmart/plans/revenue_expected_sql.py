@@ -1,4 +1,4 @@
-"""Reference SQL for the payment jobs, for checking them on another engine.
+"""SQL stating the expected results of the payment jobs, for checking them on another engine.
 
 Standalone DuckDB queries over the raw ``payment`` table.  The repaired amount
 is the trimmed text as DECIMAL(10,2) when it is a plain decimal number; the

@@ -1,4 +1,4 @@
-"""Reference SQL for the star-schema jobs, for checking them on another engine.
+"""SQL stating the expected results of the star-schema jobs, for checking them on another engine.
 
 Each constant is a standalone query over the raw tables registered as views
 under their own names (log_events, song_catalog).  It states in plain SQL

@@ -4,7 +4,7 @@ Spark has no built-in SAS reader.  Missing numbers come back NULL, and so
 does blank text, since SAS pads text with blanks and has no NULL text.  The files are listed by Spark (without
 reading their bytes), spread one per partition, and each task decodes its
 own file in chunks with pandas, so memory stays bounded by the chunk size
-and the work grows with the number of files, not with the driver.
+and the work grows with the number of files, not with the Spark driver.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Exploration jobs against reference SQL, and the profiling edge cases."""
+"""Exploration jobs against expected-result SQL, and the profiling edge cases."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from starmart.operators import profiling
 from starmart.plans import exploration as jobs
-from starmart.plans import exploration_reference_sql as ref
+from starmart.plans import exploration_expected_sql as ref
 from starmart.sources.tables import RAW_TABLES, read_table
 from tests.oracle import assert_matches_sql, duckdb_rows
 
@@ -34,7 +34,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_exploration_job_matches_reference_sql(spark, request, which, job, sql):
+def test_exploration_job_matches_expected_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_matches_sql(job(spark, root), sql, root, list(RAW_TABLES))
 

@@ -1,12 +1,12 @@
-"""Listening reports against reference SQL, and approximate reports against exact counts."""
+"""Listening reports against expected-result SQL, and approximate reports against exact counts."""
 
 from __future__ import annotations
 
 import pytest
 
 from starmart.plans import listening_reports as jobs
-from starmart.plans import listening_reference_sql as ref
-from starmart.plans import star_reference_sql as star_ref
+from starmart.plans import listening_expected_sql as ref
+from starmart.plans import star_expected_sql as star_ref
 from tests.oracle import assert_matches_sql, duckdb_rows
 
 INPUTS = ["log_events", "song_catalog"]
@@ -30,12 +30,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, sf_mid, job, sql):
+def test_report_matches_expected_sql(spark, sf_mid, job, sql):
     assert_matches_sql(job(spark, sf_mid), sql, sf_mid, INPUTS)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_report_matches_expected_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), sql, odd_dir, INPUTS)
 
 

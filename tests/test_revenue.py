@@ -1,4 +1,4 @@
-"""Payment jobs against reference SQL, including the CSV export round trips."""
+"""Payment jobs against expected-result SQL, including the CSV export round trips."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from starmart.plans import revenue as jobs
-from starmart.plans import revenue_reference_sql as ref
+from starmart.plans import revenue_expected_sql as ref
 from starmart.sources.tables import read_table
 from tests.oracle import assert_matches_sql, duckdb_rows
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_payment_job_matches_reference_sql(spark, request, which, job, sql):
+def test_payment_job_matches_expected_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_matches_sql(job(spark, root), sql, root, INPUTS)
 

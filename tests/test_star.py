@@ -1,11 +1,11 @@
-"""Star-schema jobs against their reference SQL, plus the load invariants."""
+"""Star-schema jobs against their expected-result SQL, plus the load invariants."""
 
 from __future__ import annotations
 
 import pytest
 
 from starmart.plans import star_load
-from starmart.plans import star_reference_sql as ref
+from starmart.plans import star_expected_sql as ref
 from tests.oracle import assert_matches_sql
 
 STAR_INPUTS = ["log_events", "song_catalog"]
@@ -29,5 +29,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_star_job_matches_reference_sql(spark, sf_mid, job, sql):
+def test_star_job_matches_expected_sql(spark, sf_mid, job, sql):
     assert_matches_sql(job(spark, sf_mid), sql, sf_mid, STAR_INPUTS)
