@@ -1,9 +1,9 @@
 """Dataset profiling: missing values, cardinality, duplicates, completeness, schema.
 
-A profile is computed in as few scans as possible: every per-column count of
-a table comes from one aggregate (Spark expands the rows once for all the
-distinct counts), and whole-row figures from one more.  Results are small
-DataFrames with one row per column or per table.
+A profile is computed in few scans: missing values and whole-row figures of
+every column come from one aggregate, exact distinct values per column from
+one narrow unpivot-and-deduplicate pass, and approximate ones from fixed-size
+sketches.  Results are small DataFrames with one row per column or per table.
 """
 
 from __future__ import annotations
@@ -60,48 +60,79 @@ def approx_distinct(value: F.Column, dtype: T.DataType, lg_k: int = 14) -> F.Col
     return F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k))
 
 
-def _column_aggregates(df: DataFrame, approximate: bool, lg_k: int) -> list:
-    aggs = []
-    for i, f in enumerate(df.schema.fields):
-        aggs.append(F.count_if(is_missing(f.name, f.dataType)).cast("bigint").alias(f"missing_{i}"))
-        v = present_value(f.name, f.dataType)
-        c = approx_distinct(v, f.dataType, lg_k) if approximate else F.count_distinct(v)
-        aggs.append(c.cast("bigint").alias(f"cardinality_{i}"))
-    return aggs
+def _value_text(name: str, dtype: T.DataType) -> F.Column:
+    """A non-missing value as text that is equal exactly when the values are equal."""
+    v = present_value(name, dtype)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        v = F.when(v == 0, F.lit(0.0)).otherwise(v)
+    return v.cast("string")
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact distinct non-missing values per column: (position, column_name, cardinality).
+
+    The table is unpivoted into narrow (column, value) rows, deduplicated
+    with partial aggregation and counted per column, so the shuffle carries
+    two short fields per distinct value instead of one wide row per column.
+    """
+    spark = df.sparkSession
+    texts = df.select([_value_text(f.name, f.dataType).alias(f.name) for f in df.schema.fields])
+    values = texts.unpivot([], df.columns, "column_name", "value")
+    counts = (values.where(F.col("value").isNotNull()).distinct()
+              .groupBy("column_name").agg(F.count(F.lit(1)).alias("cardinality")))
+    columns = spark.createDataFrame([(i + 1, c) for i, c in enumerate(df.columns)],
+                                    "position int, column_name string")
+    return (columns.join(F.broadcast(counts), "column_name", "left")
+            .select("position", "column_name",
+                    F.coalesce("cardinality", F.lit(0)).cast("bigint").alias("cardinality")))
+
+
+def _missing_aggregates(df: DataFrame) -> list:
+    return [F.count_if(is_missing(f.name, f.dataType)).cast("bigint").alias(f"missing_{i}")
+            for i, f in enumerate(df.schema.fields)]
 
 
 def column_profile(df: DataFrame, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Per column: position, missing count and distinct non-missing count.
 
-    Missing means NULL, or NaN in floating columns.  With ``approximate`` the
-    distinct counts are HLL sketch estimates, one fixed-size sketch per column
-    in a single scan, instead of expanding the rows once per column.
+    Missing means NULL, or NaN in floating columns.  Exact distinct counts
+    come from ``distinct_counts``; with ``approximate`` they are HLL sketch
+    estimates kept in one fixed-size sketch per column during the same scan
+    that counts missing values.
     """
-    wide = df.agg(*_column_aggregates(df, approximate, lg_k))
-    return _unpivot(wide, df.columns, ["missing", "cardinality"])
+    if approximate:
+        aggs = _missing_aggregates(df) + [
+            approx_distinct(present_value(f.name, f.dataType), f.dataType, lg_k)
+            .cast("bigint").alias(f"cardinality_{i}") for i, f in enumerate(df.schema.fields)]
+        return _unpivot(df.agg(*aggs), df.columns, ["missing", "cardinality"])
+    missing = _unpivot(df.agg(*_missing_aggregates(df)), df.columns, ["missing"])
+    return (missing.join(distinct_counts(df).drop("position"), "column_name")
+            .select("column_name", "position", "missing", "cardinality"))
 
 
 def profile_table(df: DataFrame) -> DataFrame:
     """Full profile: per column its position, type, missing and cardinality, with
     the table's rows, distinct rows and complete rows repeated on every row.
 
-    The column counts, row count and complete-row count come from one scan;
-    the distinct-row count is one more aggregate, run as a scalar subquery.
+    Missing values, rows and complete rows come from one scan; distinct
+    values per column from ``distinct_counts``; the distinct-row count is one
+    more aggregate, run as a scalar subquery.
     """
     types = [sql_type_name(f.dataType) for f in df.schema.fields]
     distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
-    wide = df.agg(*_column_aggregates(df, False, 14),
+    wide = df.agg(*_missing_aggregates(df),
                   F.count(F.lit(1)).cast("bigint").alias("rows"),
                   F.count_if(~any_missing(df)).cast("bigint").alias("complete_rows"))
     rows = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("column_name"), F.lit(i + 1).alias("position"),
-                 F.lit(types[i]).alias("data_type"), F.col(f"missing_{i}").alias("missing"),
-                 F.col(f"cardinality_{i}").alias("cardinality"))
+        F.struct(F.lit(name).alias("column_name"), F.lit(types[i]).alias("data_type"),
+                 F.col(f"missing_{i}").alias("missing"))
         for i, name in enumerate(df.columns)
     ])).alias("r")
-    return wide.select(rows, "rows", distinct_rows.cast("bigint").alias("distinct_rows"),
-                       "complete_rows").select(
-        "r.column_name", "r.position", "r.data_type", "r.missing", "r.cardinality",
+    per_column = wide.select(rows, "rows", distinct_rows.cast("bigint").alias("distinct_rows"),
+                             "complete_rows").select("r.*", "rows", "distinct_rows",
+                                                     "complete_rows")
+    return per_column.join(distinct_counts(df), "column_name").select(
+        "column_name", "position", "data_type", "missing", "cardinality",
         "rows", "distinct_rows", "complete_rows")
 
 
