@@ -92,6 +92,11 @@ def _missing_aggregates(df: DataFrame) -> list:
             for i, f in enumerate(df.schema.fields)]
 
 
+def missing_counts(df: DataFrame) -> DataFrame:
+    """Per column: position and the number of missing values, from one scan."""
+    return _unpivot(df.agg(*_missing_aggregates(df)), df.columns, ["missing"])
+
+
 def column_profile(df: DataFrame, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Per column: position, missing count and distinct non-missing count.
 
@@ -105,8 +110,7 @@ def column_profile(df: DataFrame, approximate: bool = False, lg_k: int = 14) ->
             approx_distinct(present_value(f.name, f.dataType), f.dataType, lg_k)
             .cast("bigint").alias(f"cardinality_{i}") for i, f in enumerate(df.schema.fields)]
         return _unpivot(df.agg(*aggs), df.columns, ["missing", "cardinality"])
-    missing = _unpivot(df.agg(*_missing_aggregates(df)), df.columns, ["missing"])
-    return (missing.join(distinct_counts(df).drop("position"), "column_name")
+    return (missing_counts(df).join(distinct_counts(df).drop("position"), "column_name")
             .select("column_name", "position", "missing", "cardinality"))
 
 

@@ -49,7 +49,7 @@ def column_cardinality_job(spark: SparkSession, root: str) -> DataFrame:
 
 def table_cardinality_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-missing values of every arrival-record column."""
-    return profiling.column_profile(read_table(spark, root, "immigration")).select(
+    return profiling.distinct_counts(read_table(spark, root, "immigration")).select(
         "column_name", "cardinality")
 
 
@@ -61,7 +61,7 @@ def approx_table_cardinality_job(spark: SparkSession, root: str) -> DataFrame:
 
 def null_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """Missing values per arrival-record column."""
-    return profiling.column_profile(read_table(spark, root, "immigration")).select(
+    return profiling.missing_counts(read_table(spark, root, "immigration")).select(
         "column_name", "missing")
 
 
