@@ -44,6 +44,7 @@ class Prepared:
     rows: DataFrame
     violations: dict[tuple[str, str], int]
     path: str
+    load_date: dt.date | None = None
 
     def report(self) -> list[tuple[str, str, str, int]]:
         return [(self.spec.name, col, rule, n) for (col, rule), n in self.violations.items()]
@@ -112,19 +113,36 @@ class Warehouse:
                                    for i, (_, _, pred) in enumerate(rules)]).first()
             violations = {(col, rule): int(counts[f"v{i}"])
                           for i, (col, rule, _) in enumerate(rules)}
-        return Prepared(spec, written, violations, path)
+        return Prepared(spec, written, violations, path, load_date)
+
+    def _partition_clause(self, spec: TableSpec, load_date: dt.date) -> str:
+        return f"PARTITION ({_quote(spec.partition_by[0].name)} = DATE'{load_date.isoformat()}')"
+
+    def _has_partition(self, spec: TableSpec, load_date: dt.date) -> bool:
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.qualified(spec)} "
+                               f"{self._partition_clause(spec, load_date)}")
+        return len(shown.collect()) > 0
 
     def publish(self, prepared: Prepared, overwrite: bool) -> None:
         """Make prepared rows visible; ``overwrite`` replaces every existing row.
 
         An unpartitioned replace swaps the table's location to the version
-        folder; a partitioned replace or an append inserts the rows.
+        folder.  Appending a load date that has no partition yet registers
+        the version folder as that partition.  Other appends, and replacing
+        a partitioned table, insert the rows.
         """
         spec = prepared.spec
+        table = self.qualified(spec)
         if overwrite and not spec.partition_by:
-            self.spark.sql(f"ALTER TABLE {self.qualified(spec)} SET LOCATION '{prepared.path}'")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{prepared.path}'")
+            return
+        if (spec.partition_by and not overwrite and prepared.load_date is not None
+                and not self._has_partition(spec, prepared.load_date)):
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS "
+                           f"{self._partition_clause(spec, prepared.load_date)} "
+                           f"LOCATION '{prepared.path}'")
             return
-        prepared.rows.write.insertInto(self.qualified(spec), overwrite=overwrite)
+        prepared.rows.write.insertInto(table, overwrite=overwrite)
 
     def append(self, spec: TableSpec, df: DataFrame, load_date: dt.date | None = None,
                validate: bool = True) -> None:
@@ -155,7 +173,7 @@ class Warehouse:
         prepared = self.prepare(spec, df, load_date, with_partition_columns=False)
         if validate:
             reject_if_violated([prepared])
-        part = f"PARTITION ({_quote(spec.partition_by[0].name)} = DATE'{load_date.isoformat()}')"
+        part = self._partition_clause(spec, load_date)
         table = self.qualified(spec)
         self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION '{prepared.path}'")
         self.spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{prepared.path}'")

@@ -246,3 +246,13 @@ def test_build_star_from_json_files(spark, sf_small, tmp_out):
     by_name = star_load.build_star_from_json(spark, f"{tmp_out}/log_data", f"{tmp_out}/song_data")
     expected = star_load.build_star_job(spark, sf_small)
     assert by_paths.collect() == expected.collect() == by_name.collect()
+
+
+def test_repeated_build_appends_fact_and_time_but_replaces_dimensions(spark):
+    log = spark.createDataFrame([log_row(), log_row(ts=1_541_105_831_000)], LOG_DDL)
+    songs = spark.createDataFrame([catalog_row()], CATALOG_DDL)
+    wh = Warehouse(spark)
+    first = dict(star_load.build_star(spark, log, songs, wh).collect())
+    second = dict(star_load.build_star(spark, log, songs, wh).collect())
+    assert second["songplays"] == 2 * first["songplays"] and second["time"] == 2 * first["time"]
+    assert all(second[t] == first[t] for t in ("users", "songs", "artists"))
