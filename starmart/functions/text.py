@@ -25,17 +25,29 @@ def round_whole(col: Column | str) -> Column:
     return _c(col).cast("decimal(18,0)")
 
 
+def is_ascii_digits(col: Column | str) -> Column:
+    """True for non-empty text made only of 0-9, tested without a regular expression."""
+    c = _c(col)
+    return (F.length(c) > 0) & (F.length(F.translate(c, "0123456789", "")) == 0)
+
+
 def digits_to_int(col: Column | str, what: str = "value", stripped: bool = False) -> Column:
     """Digits (surrounding white space ignored) to INT; empty or NULL to NULL.
 
-    Any other text raises, failing the job that evaluates it.  Pass
-    ``stripped`` when the white space was already removed.
+    Any other text raises, failing the job that evaluates it.  Text that is
+    already all ASCII digits (nearly every row) is cast directly; only other
+    text goes through the white-space strip, which needs a regular expression.
+    Pass ``stripped`` when the white space was already removed.
     """
-    s = _c(col) if stripped else strip_space(col)
+    raw = _c(col)
+    only_digits = is_ascii_digits(raw)
+    s = raw if stripped else strip_space(col)
     return (
-        F.when(_c(col).isNull() | (s == ""), F.lit(None).cast("int"))
+        F.when(raw.isNull(), F.lit(None).cast("int"))
+        .when(only_digits, raw.cast("int"))
+        .when(s == "", F.lit(None).cast("int"))
         .when(s.rlike("^[0-9]+$"), s.cast("int"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not a whole number: "), _c(col))))
+        .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not a whole number: "), raw)))
         .cast("int")
     )
 

@@ -128,11 +128,14 @@ QUARANTINE_REASONS = ("bad_userid", "null_page", "page_case", "play_without_user
 
 def quarantine_reason(log: DataFrame, max_length: int = 256) -> F.Column:
     """The first log rule a raw row breaks, or NULL when it breaks none."""
-    from starmart.functions.text import strip_space
+    from starmart.functions.text import is_ascii_digits, strip_space
 
     uid = strip_space("userid")
     no_user = F.col("userid").isNull() | (uid == "")
-    bad_userid = ~no_user & ~uid.rlike("^[0-9]+$")
+    # All-digit ids, nearly every row, skip the white-space regular expression.
+    bad_userid = F.when(is_ascii_digits("userid"), F.lit(False)).otherwise(
+        ~no_user & ~uid.rlike("^[0-9]+$"))
+    no_user = F.when(is_ascii_digits("userid"), F.lit(False)).otherwise(no_user)
     page = F.col("page")
     too_long = F.lit(False)
     for f in log.schema.fields:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import digits_to_int, round_whole
-from starmart.functions.text import strip_space
 from starmart.specs import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 
@@ -35,18 +34,16 @@ def stage_events(log: DataFrame) -> DataFrame:
     def col(name: str):
         return F.col(f"`{src[name]}`")
 
-    # The user id's surrounding white space is stripped once per row, then parsed.
-    trimmed = log.withColumn("_userid_text", strip_space(col("userid")))
     exprs = []
     for c in STAGING_EVENTS.columns:
         if c.name in ("length", "registration"):
             e = round_whole(col(c.name))
         elif c.name == "userid":
-            e = digits_to_int(F.col("_userid_text"), "userid", stripped=True)
+            e = digits_to_int(col("userid"), "userid")
         else:
             e = col(c.name).cast(c.dtype)
         exprs.append(e.alias(c.name))
-    return trimmed.select(exprs)
+    return log.select(exprs)
 
 
 def stage_songs(catalog: DataFrame) -> DataFrame:
