@@ -103,6 +103,8 @@ class Warehouse:
         rows = conform(df, spec)
         if spec.partition_by and with_partition_columns:
             rows = rows.withColumn(spec.partition_by[0].name, F.lit(load_date).cast("date"))
+        if spec.sort_within:
+            rows = rows.sortWithinPartitions(*spec.sort_within)
         path = self._version_path(spec)
         rows.write.mode("error").parquet(path)
         written = self.spark.read.parquet(path)

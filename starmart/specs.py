@@ -31,6 +31,9 @@ class TableSpec:
     key: tuple[str, ...] = ()
     # Extra partition columns the stored table carries after the declared ones.
     partition_by: tuple[ColumnSpec, ...] = field(default=())
+    # Columns each written file is sorted by, so Parquet row-group statistics
+    # let range filters on them skip data.
+    sort_within: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -75,7 +78,8 @@ SONGPLAYS = TableSpec("songplays", (
     _col("playid", S, True, 32), _col("start_time", TS, True), _col("userid", I, True),
     _col("level", S), _col("songid", S), _col("artistid", S), _col("sessionid", I),
     _col("location", S), _col("user_agent", S),
-), key=("playid",), partition_by=(ColumnSpec("load_date", T.DateType()),))
+), key=("playid",), partition_by=(ColumnSpec("load_date", T.DateType()),),
+    sort_within=("start_time",))
 
 USERS = TableSpec("users", (
     _col("userid", I, True), _col("first_name", S), _col("last_name", S),
@@ -95,7 +99,7 @@ ARTISTS = TableSpec("artists", (
 TIME = TableSpec("time", (
     _col("start_time", TS, True), _col("hour", I), _col("day", I), _col("week", I),
     _col("month", S), _col("year", I), _col("weekday", S),
-), key=("start_time",))
+), key=("start_time",), sort_within=("start_time",))
 
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
