@@ -69,12 +69,16 @@ def read_skipping_lines(spark: SparkSession, path: str, columns: Sequence[str],
     Lines are read in parallel splits; only the split at the start of each
     file drops lines, so one large file and many small files both scale.
     Fields bind to ``columns`` by position as text; empty fields are NULL.
+    With at most one leading line the CSV reader itself skips it.
     """
+    if skip <= 1:
+        raw = spark.read.csv(path, sep=sep, header=skip == 1, inferSchema=False,
+                             enforceSchema=True, schema=", ".join(f"`{c}` string" for c in columns))
+        return raw.select([F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in columns])
     lines = spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"))
-    if skip > 0:
-        lines = lines.mapInPandas(_drop_leading_lines(skip), "value string")
+    lines = lines.mapInPandas(_drop_leading_lines(skip), "value string")
     ddl = ", ".join(f"`{c}` string" for c in columns)
     parsed = lines.select(F.from_csv("value", ddl, {"sep": sep}).alias("r")).select("r.*")
     return parsed.select([F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in columns])

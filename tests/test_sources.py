@@ -78,3 +78,11 @@ def test_csv_readers(spark, tmp_out):
     assert [tuple(r) for r in raw] == [("id", "v"), ("1", " a "), ("2", None)]
     inferred = csv_source.read_csv_infer(spark, f"{tmp_out}/c")
     assert dict(inferred.dtypes) == {"id": "int", "v": "string"}
+
+
+def test_zero_or_one_leading_line_uses_the_csv_reader(spark, tmp_out):
+    _write(f"{tmp_out}/h1/a.csv", "a,b\n1,x\n2,\n")
+    _write(f"{tmp_out}/h0/a.csv", "1,x\n2,\n")
+    one = csv_source.read_skipping_lines(spark, f"{tmp_out}/h1", ["a", "b"], 1).collect()
+    zero = csv_source.read_skipping_lines(spark, f"{tmp_out}/h0", ["a", "b"], 0).collect()
+    assert sorted(tuple(r) for r in one) == sorted(tuple(r) for r in zero) == [("1", "x"), ("2", None)]
