@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +69,18 @@ def _today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
+def _concurrently(*calls):
+    """Run independent Spark jobs from a few threads so their stages can share the cluster."""
+    with ThreadPoolExecutor(max_workers=min(4, len(calls))) as pool:
+        futures = [pool.submit(c) for c in calls]
+        return [f.result() for f in futures]
+
+
 def load_staging(wh: Warehouse, log: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace both staging tables; each is replaced only once its new rows are valid."""
     wh.create(STAGING_EVENTS, STAGING_SONGS)
-    wh.replace(STAGING_EVENTS, stage_events(log), validate=False)
-    wh.replace(STAGING_SONGS, stage_songs(catalog), validate=False)
+    _concurrently(lambda: wh.replace(STAGING_EVENTS, stage_events(log), validate=False),
+                  lambda: wh.replace(STAGING_SONGS, stage_songs(catalog), validate=False))
     return wh.table(STAGING_EVENTS), wh.table(STAGING_SONGS)
 
 
@@ -81,7 +89,8 @@ def build_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     """Stage both inputs, build and check the five tables, then load them.
 
     All five tables' new rows are materialised and checked before any target
-    changes; a NOT NULL or length violation rejects the whole run.  The fact
+    changes; a NOT NULL or length violation rejects the whole run.  Independent
+    preparations are submitted together so their jobs can overlap.  The fact
     is appended (a repeated run repeats its rows, and so the time rows);
     staging and the other dimensions are replaced.  Returns each target's
     row count in load order, after failing at the first empty table.
@@ -91,14 +100,13 @@ def build_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     wh.create(*STAR_TABLES)
     staged_events, staged_songs = load_staging(wh, log, catalog)
 
-    fact = wh.prepare(SONGPLAYS, star.songplays(staged_events, staged_songs), load_date)
+    fact, users, songs, artists = _concurrently(
+        lambda: wh.prepare(SONGPLAYS, star.songplays(staged_events, staged_songs), load_date),
+        lambda: wh.prepare(USERS, star.users(staged_events)),
+        lambda: wh.prepare(SONGS, star.songs(staged_songs)),
+        lambda: wh.prepare(ARTISTS, star.artists(staged_songs)))
     all_fact = wh.table(SONGPLAYS).unionByName(fact.rows.select(SONGPLAYS.names))
-    dims = [
-        wh.prepare(USERS, star.users(staged_events)),
-        wh.prepare(SONGS, star.songs(staged_songs)),
-        wh.prepare(ARTISTS, star.artists(staged_songs)),
-        wh.prepare(TIME, star.time_dim(all_fact)),
-    ]
+    dims = [users, songs, artists, wh.prepare(TIME, star.time_dim(all_fact))]
     reject_if_violated([fact, *dims])
 
     wh.publish(fact, overwrite=False)
