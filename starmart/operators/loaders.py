@@ -170,15 +170,26 @@ class Warehouse:
         a date gives its rows exactly once and an interrupted run leaves
         either the old rows or the new ones.
         """
+        prepared = self.prepare_partition(spec, df, load_date)
+        self.publish_partition(prepared, validate)
+
+    def prepare_partition(self, spec: TableSpec, df: DataFrame, load_date: dt.date) -> Prepared:
+        """Write one load date's rows as a version, without touching the table."""
         if not spec.partition_by:
             raise ValueError(f"{spec.name} is not partitioned")
-        prepared = self.prepare(spec, df, load_date, with_partition_columns=False)
+        return self.prepare(spec, df, load_date, with_partition_columns=False)
+
+    def publish_partition(self, prepared: Prepared, validate: bool = True) -> None:
+        """Check a prepared load date and point its partition at the version."""
         if validate:
             reject_if_violated([prepared])
+        spec, load_date = prepared.spec, prepared.load_date
         part = self._partition_clause(spec, load_date)
         table = self.qualified(spec)
-        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION '{prepared.path}'")
-        self.spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{prepared.path}'")
+        if self._has_partition(spec, load_date):
+            self.spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{prepared.path}'")
+        else:
+            self.spark.sql(f"ALTER TABLE {table} ADD {part} LOCATION '{prepared.path}'")
 
     def loaded_dates(self, spec: TableSpec) -> DataFrame:
         """Distinct load dates present in a partitioned table."""

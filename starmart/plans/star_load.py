@@ -59,10 +59,12 @@ RAW_CATALOG_SCHEMA = T.StructType([
         ("song_id", T.StringType()), ("title", T.StringType()), ("duration", T.DoubleType()),
         ("year", T.LongType()))])
 
-# Days already appended to a partitioned fact, so a re-run skips them.
-LOAD_LEDGER = TableSpec("load_ledger", (
-    ColumnSpec("table_name", T.StringType()), ColumnSpec("load_date", T.DateType()),
-))
+# Days fully loaded into a partitioned fact, so a re-run skips them.  Each
+# finished (table, day) is one partition of this table, so recording and
+# listing days are catalog operations that need no Spark job.
+LOAD_LEDGER = TableSpec("load_ledger", (ColumnSpec("note", T.StringType()),),
+                        partition_by=(ColumnSpec("table_name", T.StringType()),
+                                      ColumnSpec("load_date", T.DateType())))
 
 
 def _today() -> dt.date:
@@ -298,45 +300,69 @@ def load_from_sql_job(spark: SparkSession, root: str) -> DataFrame:
 def ledger_days(wh: Warehouse, spec: TableSpec) -> set[dt.date]:
     """Days recorded as fully loaded into ``spec``."""
     wh.create(LOAD_LEDGER)
-    rows = (wh.table(LOAD_LEDGER).where(F.col("table_name") == spec.name)
-            .select("load_date").distinct().collect())
-    return {r.load_date for r in rows}
+    shown = wh.spark.sql(f"SHOW PARTITIONS {wh.qualified(LOAD_LEDGER)} "
+                         f"PARTITION (table_name = '{spec.name}')").collect()
+    days = set()
+    for row in shown:
+        parts = dict(kv.split("=", 1) for kv in row[0].split("/"))
+        days.add(dt.date.fromisoformat(parts["load_date"]))
+    return days
 
 
 def _record_day(wh: Warehouse, spec: TableSpec, day: dt.date) -> None:
-    wh.spark.createDataFrame([(spec.name, day)], LOAD_LEDGER.schema) \
-        .write.insertInto(wh.qualified(LOAD_LEDGER), overwrite=False)
+    wh.spark.sql(f"ALTER TABLE {wh.qualified(LOAD_LEDGER)} ADD IF NOT EXISTS "
+                 f"PARTITION (table_name = '{spec.name}', load_date = DATE'{day.isoformat()}')")
 
 
 def load_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt.date,
              loaded: set[dt.date] | None = None) -> bool:
     """Load one log day's plays into its own fact partition, exactly once.
 
-    The day's partition is overwritten, never appended to, and the day is
-    recorded only after that succeeds: re-running a finished day does nothing,
-    and re-running an interrupted one replaces its partial rows.  Returns
-    whether the day was loaded by this call.  ``loaded`` may pass the
-    ledger's days when the caller has already read them.
+    The day's partition is pointed at a checked version, never appended to,
+    and the day is recorded only after that succeeds: re-running a finished
+    day does nothing, and re-running an interrupted one replaces its partial
+    rows.  Returns whether the day was loaded by this call.  ``loaded`` may
+    pass the ledger's days when the caller has already read them.
     """
     wh.create(SONGPLAYS)
     if loaded is None:
         loaded = ledger_days(wh, SONGPLAYS)
     if day in loaded:
         return False
-    rows = star.songplays(stage_events(day_log), staged_songs)
-    wh.replace_partition(SONGPLAYS, rows, day)
-    _record_day(wh, SONGPLAYS, day)
+    _publish_day(wh, _prepare_day(wh, day_log, staged_songs, day))
     return True
 
 
+def _prepare_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt.date):
+    return wh.prepare_partition(SONGPLAYS, star.songplays(stage_events(day_log), staged_songs), day)
+
+
+def _publish_day(wh: Warehouse, prepared) -> None:
+    wh.publish_partition(prepared)
+    _record_day(wh, SONGPLAYS, prepared.load_date)
+
+
 def backfill(wh: Warehouse, day_logs: Iterable[tuple[dt.date, DataFrame]],
-             staged_songs: DataFrame) -> DataFrame:
-    """Load every pending day in ascending order, skipping finished days."""
+             staged_songs: DataFrame, prepare_ahead: int = 4) -> DataFrame:
+    """Load every pending day in ascending order, skipping finished days.
+
+    Up to ``prepare_ahead`` upcoming days are written as versions at the same
+    time, but days are checked, published and recorded strictly one at a
+    time in ascending order; a stop leaves only unpublished versions, which
+    the next run ignores.
+    """
     wh.create(SONGPLAYS)
     loaded = ledger_days(wh, SONGPLAYS)
-    for day, day_log in sorted(day_logs, key=lambda p: p[0]):
-        if load_day(wh, day_log, staged_songs, day, loaded):
-            loaded.add(day)
+    pending = [(d, log) for d, log in sorted(day_logs, key=lambda p: p[0]) if d not in loaded]
+    with ThreadPoolExecutor(max_workers=max(1, prepare_ahead)) as pool:
+        futures = [pool.submit(_prepare_day, wh, log, staged_songs, d) for d, log in pending]
+        try:
+            for future in futures:
+                _publish_day(wh, future.result())
+        except BaseException:
+            for future in futures:
+                future.cancel()
+            raise
     return wh.table(SONGPLAYS)
 
 

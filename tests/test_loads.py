@@ -256,3 +256,20 @@ def test_repeated_build_appends_fact_and_time_but_replaces_dimensions(spark):
     second = dict(star_load.build_star(spark, log, songs, wh).collect())
     assert second["songplays"] == 2 * first["songplays"] and second["time"] == 2 * first["time"]
     assert all(second[t] == first[t] for t in ("users", "songs", "artists"))
+
+
+def test_backfill_stops_at_a_rejected_day_and_resumes_exactly_once(spark):
+    songs = stage_songs(spark.createDataFrame([catalog_row()], CATALOG_DDL))
+    days = [dt.date(2018, 11, d) for d in (1, 2, 3)]
+    good = {d: spark.createDataFrame([log_row(ts=1_541_030_400_000 + i * 86_400_000, log_date=d)],
+                                     LOG_DDL) for i, d in enumerate(days)}
+    bad_day2 = spark.createDataFrame([log_row(userid=None, log_date=days[1])], LOG_DDL)
+    wh = Warehouse(spark)
+    with pytest.raises(LoadRejected):
+        star_load.backfill(wh, [(days[0], good[days[0]]), (days[1], bad_day2),
+                                (days[2], good[days[2]])], songs)
+    assert star_load.ledger_days(wh, SONGPLAYS) == {days[0]}
+    assert wh.table(SONGPLAYS).count() == 1
+    final = star_load.backfill(wh, [(d, good[d]) for d in days], songs)
+    assert final.count() == 3
+    assert star_load.ledger_days(wh, SONGPLAYS) == set(days)
