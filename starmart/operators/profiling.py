@@ -82,7 +82,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
               .groupBy("column_name").agg(F.count(F.lit(1)).alias("cardinality")))
     columns = spark.createDataFrame([(i + 1, c) for i, c in enumerate(df.columns)],
                                     "position int, column_name string")
-    return (columns.join(F.broadcast(counts), "column_name", "left")
+    return (columns.join(counts, "column_name", "left")
             .select("position", "column_name",
                     F.coalesce("cardinality", F.lit(0)).cast("bigint").alias("cardinality")))
 
