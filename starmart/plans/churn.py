@@ -19,8 +19,10 @@ def churn_model(staged_events: DataFrame) -> DataFrame:
     churn_score in [0, 1] for the held-out users.
     """
     labels = churn.user_labels(staged_events)
-    table = churn.user_features(staged_events, labels).join(
-        labels.select("userid", "label"), "userid")
+    # Every user is kept; one with no usable rows gets all-zero features.
+    table = (labels.select("userid", "label")
+             .join(churn.user_features(staged_events, labels), "userid", "left")
+             .na.fill(0.0))
     held_out = F.col("userid") % HOLDOUT_MODULUS == 0
     model = churn.fit_churn(table.where(~held_out))
     return churn.score(model, table.where(held_out))

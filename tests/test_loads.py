@@ -273,3 +273,22 @@ def test_backfill_stops_at_a_rejected_day_and_resumes_exactly_once(spark):
     final = star_load.backfill(wh, [(d, good[d]) for d in days], songs)
     assert final.count() == 3
     assert star_load.ledger_days(wh, SONGPLAYS) == set(days)
+
+
+def test_churn_keeps_users_without_usable_rows(spark):
+    from starmart.plans.churn import churn_model
+
+    rows = []
+    for uid in range(1, 41):
+        cancels = uid % 4 == 0
+        for k in range(3 + uid % 5):
+            rows.append(log_row(userid=str(uid), ts=1_000_000 + uid * 1000 + k,
+                                page="Thumbs Down" if cancels and k % 2 else "NextSong"))
+        if cancels:
+            rows.append(log_row(userid=str(uid), ts=2_000_000 + uid, page="Cancellation Confirmation",
+                                auth="Cancelled"))
+    # A held-out user whose only row is a cancellation has no usable rows.
+    rows.append(log_row(userid="45", ts=5, page="Cancellation Confirmation", auth="Cancelled"))
+    out = {r.userid: r for r in churn_model(stage_events(spark.createDataFrame(rows, LOG_DDL))).collect()}
+    assert set(out) == {u for u in list(range(1, 41)) + [45] if u % 5 == 0}
+    assert out[45].label == 1 and 0.0 <= out[45].churn_score <= 1.0
