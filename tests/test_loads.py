@@ -292,3 +292,13 @@ def test_churn_keeps_users_without_usable_rows(spark):
     out = {r.userid: r for r in churn_model(stage_events(spark.createDataFrame(rows, LOG_DDL))).collect()}
     assert set(out) == {u for u in list(range(1, 41)) + [45] if u % 5 == 0}
     assert out[45].label == 1 and 0.0 <= out[45].churn_score <= 1.0
+
+
+def test_load_sql_binds_by_position_and_checks_arity(spark):
+    wh = Warehouse(spark)
+    wh.create(USERS)
+    wh.load_sql(USERS, "SELECT '7' AS a, 'Ann' AS b, 'Lee' AS c, 'F' AS d, 'paid' AS e", replace=True)
+    row = wh.table(USERS).first()
+    assert (row.userid, row.first_name, row.level) == (7, "Ann", "paid")
+    with pytest.raises(ValueError):
+        wh.load_sql(USERS, "SELECT 1 AS only_one")
