@@ -3,7 +3,8 @@
 A ``Warehouse`` is a catalog database whose tables are Parquet folders under
 one location.  Every load binds the incoming columns to the table's spec by
 position and first writes the conformed rows as a new version folder in the
-warehouse, then counts their NOT NULL and length violations.  Only checked versions are published:
+warehouse, then counts their NOT NULL and length violations.  Only checked
+versions are published:
 
 * replacing an unpartitioned table points the catalog at the new version
   (``ALTER TABLE ... SET LOCATION``): one metadata change, so readers see the
@@ -11,7 +12,8 @@ warehouse, then counts their NOT NULL and length violations.  Only checked versi
   copied twice;
 * replacing one day of a partitioned table points that partition at the new
   version the same way, which makes daily loads idempotent;
-* appends copy the version's rows into the table.
+* appending a load date that has no partition yet registers the version as
+  that partition; other appends copy the version's rows into the table.
 
 A failed or rejected load leaves the previous rows in place.  Superseded
 versions stay on disk until housekeeping removes them.
@@ -38,7 +40,7 @@ def _quote(name: str) -> str:
 
 @dataclass(frozen=True)
 class Prepared:
-    """Rows conformed to a spec and written to scratch, with their rule counts."""
+    """Rows conformed to a spec and written as a version folder, with their rule counts."""
 
     spec: TableSpec
     rows: DataFrame
