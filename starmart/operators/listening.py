@@ -147,14 +147,21 @@ def sessions_summary(log: DataFrame, staged_userid) -> DataFrame:
     """One row per (session, user): time span, distinct events and plays.
 
     ``staged_userid`` is the expression turning the log's text user id into
-    the staged integer.  Exact repeated rows count once.
+    the staged integer.  Exact repeated rows count once.  The log is
+    shuffled once, by (session, user id text): that placement serves both
+    the removal of repeated rows and the per-session aggregate, and only the
+    per-session results move again, to merge user id texts that stage to the
+    same integer.
     """
-    distinct_rows = log.distinct()
-    s = distinct_rows.withColumn("uid", staged_userid)
-    g = s.groupBy("sessionid", "uid").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("page") == PLAY_PAGE).alias("plays"))
+    per_text = (log.repartition("sessionid", "userid").distinct()
+                .groupBy("sessionid", "userid").agg(
+                    F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                    F.count(F.lit(1)).alias("events"),
+                    F.count_if(F.col("page") == PLAY_PAGE).alias("plays")))
+    g = (per_text.withColumn("uid", staged_userid)
+         .groupBy("sessionid", "uid").agg(
+             F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+             F.sum("events").alias("events"), F.sum("plays").alias("plays")))
     first = epoch_ms_to_start_time("first_ts")
     last = epoch_ms_to_start_time("last_ts")
     return g.select(
