@@ -147,7 +147,11 @@ def sessions_summary(log: DataFrame, staged_userid) -> DataFrame:
     """One row per (session, user): time span, distinct events and plays.
 
     ``staged_userid`` is the expression turning the log's text user id into
-    the staged integer.  Exact repeated rows count once.
+    the staged integer.  Exact repeated rows count once.  Repeats are removed
+    by a shuffle on the whole row, which spreads evenly whatever the
+    sessions' sizes, and the per-session figures then combine on the map
+    side, so even a session holding a large share of the log is never
+    gathered into one task unreduced.
     """
     distinct_rows = log.distinct()
     s = distinct_rows.withColumn("uid", staged_userid)
