@@ -22,7 +22,8 @@ from starmart.operators.codes import (
     inline_codes,
 )
 
-CODE_TABLE_MAX_ROWS = 1_000_000
+# About 10 MB of (domain, code, label) rows, the size Spark broadcasts by default.
+CODE_TABLE_MAX_ROWS = 200_000
 
 
 def arrivals_fact(immigration: DataFrame) -> DataFrame:
