@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.specs import TableSpec, violation_columns
+from starmart.specs import TableSpec, longer_than, violation_columns
 
 CONSTRAINT_SCHEMA = "table_name string, column_name string, rule string, violations bigint"
 COUNT_SCHEMA = "table_name string, row_count bigint"
@@ -140,7 +140,7 @@ def quarantine_reason(log: DataFrame, max_length: int = 256) -> F.Column:
     too_long = F.lit(False)
     for f in log.schema.fields:
         if isinstance(f.dataType, T.StringType):
-            too_long = too_long | F.coalesce(F.char_length(f.name) > max_length, F.lit(False))
+            too_long = too_long | F.coalesce(longer_than(F.col(f.name), max_length), F.lit(False))
     return (
         F.when(bad_userid, "bad_userid")
         .when(page.isNull(), "null_page")

@@ -128,5 +128,15 @@ def violation_columns(spec: TableSpec) -> list[tuple[str, str, Column]]:
             rules.append((c.name, "not_null", F.col(c.name).isNull()))
     for c in spec.columns:
         if isinstance(c.dtype, T.StringType) and c.max_length is not None:
-            rules.append((c.name, "max_length", F.char_length(c.name) > F.lit(c.max_length)))
+            rules.append((c.name, "max_length", longer_than(F.col(c.name), c.max_length)))
     return rules
+
+
+def longer_than(text: Column, n: int) -> Column:
+    """More than ``n`` characters (code points).
+
+    Text of at most ``n`` bytes cannot hold more than ``n`` characters, so the
+    byte length, which needs no scan, is checked first and characters are
+    counted only for longer text.  NULL is never longer.
+    """
+    return (F.octet_length(text) > F.lit(n)) & (F.char_length(text) > F.lit(n))
