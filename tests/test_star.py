@@ -31,3 +31,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_star_job_matches_expected_sql(spark, sf_mid, job, sql):
     assert_matches_sql(job(spark, sf_mid), sql, sf_mid, STAR_INPUTS)
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_quarantine_matches_expected_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(star_load.quarantine_bad_events_job(spark, root),
+                       ref.QUARANTINE_BAD_EVENTS_SQL, root, STAR_INPUTS)
