@@ -16,7 +16,8 @@ versions are published:
   that partition; other appends copy the version's rows into the table.
 
 A failed or rejected load leaves the previous rows in place.  Superseded
-versions stay on disk until housekeeping removes them.
+versions stay on disk until ``remove_superseded_versions`` deletes the ones
+this warehouse wrote.
 """
 
 from __future__ import annotations
@@ -38,6 +39,15 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _plain(path: str) -> str:
+    """A path without a ``file:`` scheme or trailing slash, for comparing locations."""
+    for prefix in ("file://", "file:"):
+        if path.startswith(prefix):
+            path = path[len(prefix):]
+            break
+    return "/" + path.strip("/")
+
+
 @dataclass(frozen=True)
 class Prepared:
     """Rows conformed to a spec and written as a version folder, with their rule counts."""
@@ -66,6 +76,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None,
                  database: str | None = None):
         self.spark = spark
+        self._written: list[str] = []
         self.location = (location or scratch_path(spark, "warehouse")).rstrip("/")
         self.database = database or unique_name("star")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)} "
@@ -108,6 +119,7 @@ class Warehouse:
         if spec.sort_within:
             rows = rows.sortWithinPartitions(*spec.sort_within)
         path = self._version_path(spec)
+        self._written.append(path)
         rows.write.mode("error").parquet(path)
         written = self.spark.read.parquet(path)
         rules = violation_columns(spec)
@@ -211,6 +223,48 @@ class Warehouse:
         else:
             self.append(spec, df, load_date)
 
+    def _location(self, table: str, partition: str = "") -> str | None:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} {partition}").collect()
+        return next((r[1] for r in rows if r[0] == "Location"), None)
+
+    def locations_in_use(self) -> set[str]:
+        """Folders the catalog points at: every table's and every partition's location."""
+        used: set[str] = set()
+        for t in self.spark.catalog.listTables(self.database):
+            table = self.qualified(t.name)
+            loc = self._location(table)
+            if loc:
+                used.add(_plain(loc))
+            if any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.database}.{t.name}")):
+                for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
+                    spec = ", ".join(f"{k} = '{v}'" for k, v in
+                                     (kv.split("=", 1) for kv in row[0].split("/")))
+                    part_loc = self._location(table, f"PARTITION ({spec})")
+                    if part_loc:
+                        used.add(_plain(part_loc))
+        return used
+
+    def remove_superseded_versions(self) -> list[str]:
+        """Delete version folders this warehouse wrote that nothing points at any more.
+
+        Only folders written by this object are considered.  Call it when a
+        job is done: DataFrames read earlier from a replaced version stop
+        working once their files are gone.  Returns the removed folders.
+        """
+        used = self.locations_in_use()
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        removed = []
+        for path in self._written:
+            if _plain(path) in used:
+                continue
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            fs = p.getFileSystem(conf)
+            if fs.exists(p) and fs.delete(p, True):
+                removed.append(path)
+        self._written = [p for p in self._written if p not in removed]
+        return removed
+
     def count(self, spec: TableSpec) -> int:
         return self.spark.table(self.qualified(spec)).count()
 

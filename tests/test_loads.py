@@ -302,3 +302,19 @@ def test_load_sql_binds_by_position_and_checks_arity(spark):
     assert (row.userid, row.first_name, row.level) == (7, "Ann", "paid")
     with pytest.raises(ValueError):
         wh.load_sql(USERS, "SELECT 1 AS only_one")
+
+
+def test_superseded_versions_are_removed_and_tables_still_read(spark):
+    wh = Warehouse(spark)
+    wh.create(USERS, SONGPLAYS)
+    log = spark.createDataFrame([log_row()], LOG_DDL)
+    songs = stage_songs(spark.createDataFrame([catalog_row()], CATALOG_DDL))
+    users = star.users(stage_events(log))
+    wh.replace(USERS, users)
+    wh.replace(USERS, users)
+    wh.replace_partition(SONGPLAYS, star.songplays(stage_events(log), songs), dt.date(2018, 11, 1))
+    wh.replace_partition(SONGPLAYS, star.songplays(stage_events(log), songs), dt.date(2018, 11, 1))
+    removed = wh.remove_superseded_versions()
+    assert len(removed) == 2
+    assert wh.table(USERS).count() == 1 and wh.table(SONGPLAYS).count() == 1
+    assert wh.remove_superseded_versions() == []
