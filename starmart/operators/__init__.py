@@ -1,0 +1 @@
+"""DataFrame transforms: staging, the star tables, gates, loading and analytics."""

@@ -1,0 +1 @@
+"""Readers that turn files into DataFrames with declared columns."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over log files as they arrive."""
