@@ -41,3 +41,24 @@ def test_play_filter_and_columns_reach_the_scan(spark, sf_small):
     plan = plan_text(listening_reports.top_songs_job(spark, sf_small))
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong), IsNotNull(song)]" in plan
     assert "ReadSchema: struct<artist:string,page:string,song:string>" in plan
+
+
+def test_fact_join_without_broadcast_keeps_plays_on_the_splittable_side(spark, sf_small):
+    from starmart.operators import star
+    from starmart.operators.staging import stage_events, stage_songs
+    from starmart.sources.tables import read_table
+
+    events = stage_events(read_table(spark, sf_small, "log_events"))
+    songs = stage_songs(read_table(spark, sf_small, "song_catalog"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = plan_text(star.songplays(events, songs))
+        salted = plan_text(star.songplays(events, songs, salt_buckets=8))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plain and "LeftOuter" in plain
+    left_keys = next(line for line in plain.splitlines() if line.startswith("Left keys"))
+    assert "song" in left_keys and "artist" in left_keys and "length" in left_keys
+    salted_keys = next(line for line in salted.splitlines() if line.startswith("Left keys"))
+    assert "_salt" in salted_keys
