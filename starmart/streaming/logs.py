@@ -5,7 +5,8 @@ the log date.  Each job is a streaming query with a checkpoint folder, so a
 stopped job restarts exactly where it left off:
 
 * ``stream_songplays``: plays matched to the catalog (a stream-static join)
-  and appended to a Parquet sink, whose commit log makes appends exactly-once.
+  and appended per micro-batch, exactly once, with rule-breaking rows set
+  aside in a quarantine folder.
 * ``stream_plays_per_hour``: plays counted per event-time hour with a
   watermark that still accepts rows arriving days late.
 * ``stream_dedup_events``: repeated rows from replayed files dropped with
@@ -19,6 +20,7 @@ only the new files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,7 @@ from starmart.operators import star
 from starmart.operators.loaders import Warehouse
 from starmart.operators.users_current import merge_users_current, users_current
 from starmart.operators.staging import stage_events
-from starmart.specs import SONGPLAYS
+from starmart.specs import SONGPLAYS, violation_columns
 
 DAY_FOLDERS = "log_data/*/*/*/"
 _DAY_IN_PATH = r"/(\d{4})/(\d{2})/(\d{2})/[^/]*$"
@@ -63,15 +65,44 @@ def to_zone_free(ts: Column) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(ts), F.expr(_EPOCH_NTZ))
 
 
+def _batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows written under ``folder/batch_id=N``; empty when no batch has run."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], schema.add("batch_id", T.LongType()))
+
+
 def stream_songplays(spark: SparkSession, landing: str, schema: T.StructType,
-                     staged_songs: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Append each arriving play, matched to the catalog, to a Parquet fact sink."""
+                     staged_songs: DataFrame, sink: str, checkpoint: str,
+                     quarantine: str | None = None) -> DataFrame:
+    """Append each arriving play, matched to the catalog, to a Parquet fact.
+
+    Each micro-batch is written under its batch id, so a batch replayed after
+    a restart overwrites its own output and every play lands once.  Rows that
+    break the fact's NOT NULL or length rules go to ``quarantine`` (when
+    given) instead of the fact, so one bad file never stops the stream.
+    """
     events = stage_events(read_log_stream(spark, landing, schema))
     fact = star.songplays(events, staged_songs).select(SONGPLAYS.names)
-    _run(fact.writeStream.format("parquet").option("path", sink)
-         .option("checkpointLocation", checkpoint).outputMode("append")
+    broken = F.lit(False)
+    for _, _, pred in violation_columns(SONGPLAYS):
+        broken = broken | F.coalesce(pred, F.lit(False))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        flagged = batch.withColumn("_broken", broken).persist()
+        try:
+            (flagged.where(~F.col("_broken")).drop("_broken")
+             .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
+            if quarantine:
+                (flagged.where(F.col("_broken")).drop("_broken")
+                 .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+        finally:
+            flagged.unpersist()
+
+    _run(fact.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    return spark.read.parquet(sink)
+    return _batches(spark, sink, SONGPLAYS.schema).select(SONGPLAYS.names)
 
 
 def stream_plays_per_hour(spark: SparkSession, landing: str, schema: T.StructType,

@@ -81,3 +81,26 @@ def test_stream_users_latest_matches_batch_merge(spark, tmp_out, deliveries):
     merge_users_current(batch_wh, stage_events(log))
     assert sorted(tuple(r) for r in streamed.collect()) == \
         sorted(tuple(r) for r in users_current(batch_wh).collect())
+
+
+def test_stream_songplays_sets_rule_breaking_plays_aside(spark, sf_small, tmp_out):
+    import json
+
+    log = read_table(spark, sf_small, "log_events")
+    schema = log.drop("log_date").schema
+    # Made-up events: a normal play and a play without a user id.
+    base = {c: None for c in schema.names}
+    good = dict(base, page="NextSong", sessionid=1, ts=1_767_225_600_000, userid="7",
+                level="free", song="x", artist="y", length=1.0)
+    bad = dict(good, userid=None, ts=1_767_225_601_000)
+    folder = os.path.join(tmp_out, "landing", "log_data", "2026", "01", "01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.json"), "w") as f:
+        f.write(json.dumps(good) + "\n" + json.dumps(bad) + "\n")
+    songs = stage_songs(read_table(spark, sf_small, "song_catalog"))
+    quarantine = os.path.join(tmp_out, "q")
+    out = streaming.stream_songplays(spark, os.path.join(tmp_out, "landing"), schema, songs,
+                                     os.path.join(tmp_out, "s"), os.path.join(tmp_out, "c"),
+                                     quarantine)
+    assert [r.userid for r in out.collect()] == [7]
+    assert [r.userid for r in spark.read.parquet(quarantine).collect()] == [None]
