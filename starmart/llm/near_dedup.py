@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.buckets import pairs_in_buckets
 from starmart.llm.components import connected_components
 from starmart.llm.shared import join_groups, materialise
 
@@ -118,22 +119,11 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs of ids that share a band, each bucket's members paired with one of them.
-
-    The member is drawn anew in every bucket, so a large group of near copies
-    gives a few links per document instead of all pairs.
-    """
+    """Pairs of ids whose sketches agree on all registers of a band."""
     width = 2 * ROWS
     bands = sketches.select("id", F.posexplode(F.array(*[
         F.substring("registers", width * band + 1, width) for band in range(BANDS)])).alias("band", "part"))
-    bands = bands.select("id", F.xxhash64("band", "part").alias("key"))
-    draw = F.xxhash64("id", "key")
-    buckets = materialise(
-        bands.groupBy("key").agg(F.min_by("id", draw).alias("a"), F.max_by("id", draw).alias("b"),
-                                 F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
-    crowded = join_groups(bands, buckets.where("n > 2").select("key", "a"), ["key"], F.col("id"), "inner")
-    pairs = buckets.select("a", "b").union(crowded.select("a", F.col("id").alias("b")))
-    return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs_in_buckets(bands.select("id", F.xxhash64("band", "part").alias("key")))
 
 
 def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.decontaminate import contaminated
 from starmart.llm.exact_dedup import exact_duplicates
+from starmart.llm.fuzzy_lines import drop_repeated_lines
 from starmart.llm.language_id import fit_language_model, identify_language
 from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.packing import pack_documents
@@ -69,3 +70,8 @@ def packed_documents(spark: SparkSession, data_root: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, data_root: str) -> DataFrame:
     """Documents that hold an exact or edited copy of a benchmark item."""
     return contaminated(read_table(spark, data_root, "documents"), read_table(spark, data_root, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_root: str) -> DataFrame:
+    """All documents without the lines that nearly repeat an earlier line of the corpus."""
+    return drop_repeated_lines(read_table(spark, data_root, "documents"))
