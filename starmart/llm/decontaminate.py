@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import materialise
+from starmart.llm.shared import few_rows, materialise
 
 SEED_WORDS = 3
 #: Items with fewer words cannot be told from chance and match nothing.
@@ -105,7 +105,7 @@ def _find_in_block(docs: DataFrame, keys: list, block: ItemBlock) -> DataFrame:
     id_type = docs.schema["id"].dataType.simpleString()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = [(owner, item, start, passage.view(np.int64), seeds)
                     for owner, text in enumerate(batch.column("text").to_pylist())
                     for item, start, passage, seeds in block.passages(word_hashes(text))]
@@ -125,7 +125,7 @@ def _find_in_block(docs: DataFrame, keys: list, block: ItemBlock) -> DataFrame:
     rare = times <= COMMON * (usual[block.item] + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for i, (item, start, passage, seeds) in enumerate(zip(*(
                     batch.column(c).to_pylist() for c in ("item", "start", "passage", "seeds")))):

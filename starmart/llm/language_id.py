@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.llm.shared import few_rows
+
 UNKNOWN = "und"
 FEATURES = 1 << 13
 #: Labelled rows the classifiers are fitted on, over all languages together.
@@ -157,16 +159,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
                            T.StructField("score", T.DoubleType()), T.StructField("ambiguous", T.BooleanType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
             n = len(texts)
             lang, score, close = [UNKNOWN] * n, np.zeros(n), np.zeros(n, bool)
             known = [i for i, t in enumerate(texts) if model.languages and has_letters(t)]
-            for at in range(0, len(known), 256):
-                some = known[at:at + 256]
-                best, sure, near = decode(model, np.stack([ngram_features(texts[i]) for i in some]))
-                score[some], close[some] = sure, near
-                for i, k in zip(some, best):
+            if known:
+                best, score[known], close[known] = decode(model, np.stack([ngram_features(texts[i]) for i in known]))
+                for i, k in zip(known, best):
                     lang[i] = model.languages[k]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(lang, pa.string()), pa.array(score), pa.array(close)],

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.buckets import pairs_in_buckets
 from starmart.llm.components import connected_components
-from starmart.llm.shared import join_groups, materialise
+from starmart.llm.shared import few_rows, join_groups, materialise
 
 SHINGLE_WORDS = 5
 #: Links need shared / all shingles of at least SIMILAR / 100.
@@ -105,7 +105,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -145,7 +145,7 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 def confirmed_links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = [shingle_set(t).view(np.int64) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))],
                                              names=["id", "shingles"])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import materialise
+from starmart.llm.shared import few_rows, materialise
 from starmart.llm.tokens import encoder
 
 #: Rounds of repricing, and the share of the possible uses that a round takes of each combination.
@@ -113,21 +113,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, close = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some, owners, rows = batch.slice(at, 256), [], []
-                for owner, ids in enumerate(encode(some.column("text").to_pylist())):
-                    ids += close
-                    n = len(ids) // 4
-                    edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                    for piece, (start, end) in enumerate(zip(edges, edges[1:])):
-                        part = ids[4 * start:4 * end]
-                        owners.append(owner)
-                        rows.append((piece, start, end - start, zlib.crc32(part), part if with_ids else None))
-                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [some.column("id").take(pa.array(owners, pa.int32())),
-                     *(pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds))], names=names)
+        for batch in few_rows(batches):
+            owners, rows = [], []
+            for owner, ids in enumerate(encode(batch.column("text").to_pylist())):
+                ids += close
+                n = len(ids) // 4
+                edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
+                for piece, (start, end) in enumerate(zip(edges, edges[1:])):
+                    part = ids[4 * start:4 * end]
+                    owners.append(owner)
+                    rows.append((piece, start, end - start, zlib.crc32(part), part if with_ids else None))
+            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(owners, pa.int32())),
+                 *(pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds))], names=names)
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     pieces = texts.mapInArrow(cut, f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, "

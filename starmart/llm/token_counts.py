@@ -24,10 +24,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.shared import few_rows
 from starmart.llm.tokens import words
 
 #: Words, pieces and token pairs that a worker keeps; beyond it the memory starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 800_000
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WHITE_RUN = regex.compile(r"\s{2,}")
 
@@ -53,7 +54,7 @@ class PrefixCounter:
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.any_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.neighbours: dict[tuple[str, str], bool] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
     def _merged(self, parts: list[str]) -> list[str]:
@@ -73,7 +74,7 @@ class PrefixCounter:
         self.neighbours[pair] = self._merged([*left, *right]) == [t for t in pair if t]
         return self.neighbours[pair]
 
-    def _piece_counts(self, piece: str) -> list[int]:
+    def _piece_counts(self, piece: str) -> list[int] | bytes:
         """Token counts after each code point of one piece, read as if nothing else followed."""
         if piece in self.pieces:
             return self.pieces[piece]
@@ -94,7 +95,7 @@ class PrefixCounter:
                         break
         found = counts[1:] if plain else [counts[end] for end in accumulate(map(len, encoded))]
         if len(piece) <= 32:
-            self.pieces[piece] = found
+            self.pieces[piece] = bytes(found)
         return found
 
     def _counts(self, text: str) -> list[int]:
@@ -165,7 +166,7 @@ def prefix_tokens(docs: DataFrame, tokenizer: str, budget: int, id_col: str = "d
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = counter(tokenizer)
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for text in batch.column("text").to_pylist():
                 steps = table.prefix_steps(text)

@@ -16,7 +16,7 @@ from array import array
 from functools import lru_cache
 
 #: Words whose ids a worker keeps; beyond it the memory starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 
 # A space behind white space belongs to the same run of white space.
 _SPACE_RUN = re.compile(r"\s ")

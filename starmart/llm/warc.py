@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.files import in_reading_order, open_store
-from starmart.llm.shared import join_groups, materialise
+from starmart.llm.shared import few_rows, join_groups, materialise
 
 #: Records less than this many bytes apart are read together, up to ``READ_BYTES`` at once.
 GAP_BYTES = 64 << 10
@@ -97,7 +97,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(path)
         name, out, offset = f"{uuid.uuid4().hex}.warc.gz", None, 0
-        for batch in batches:
+        for batch in few_rows(batches):
             out = out or store.open_output_stream(f"{root}/archives/{name}", compression=None)
             offsets, lengths, digests = [], [], []
             for page, url, body, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
