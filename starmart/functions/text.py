@@ -56,7 +56,7 @@ def parse_amount(col: Column | str, precision: int = 10, scale: int = 2) -> Colu
     """Money text (white space ignored, optional leading minus) to DECIMAL; else NULL."""
     s = strip_space(col)
     return F.when(s.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"),
-                  s.cast(f"decimal({precision},{scale})"))
+                  s.try_cast(f"decimal({precision},{scale})"))
 
 
 _OFFSET_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)([+-]\d{2})$"

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import join_groups
 from starmart.functions import epoch_ms_to_start_time
 from starmart.operators.star import PLAY_PAGE
 
@@ -56,11 +57,12 @@ def daily_active_users(staged_events: DataFrame) -> DataFrame:
     """Per play date: distinct listeners, plays and distinct paying listeners."""
     p = _plays(staged_events).withColumn(
         "play_date", F.to_date(epoch_ms_to_start_time("ts")))
-    return p.groupBy("play_date").agg(
-        F.count_distinct("userid").alias("users"),
-        F.count(F.lit(1)).alias("plays"),
-        F.count_distinct(F.when(F.col("level") == "paid", F.col("userid"))).alias("paid_users"),
-    )
+    per_user = p.groupBy("play_date", "userid").agg(
+        F.count(F.lit(1)).alias("plays"), F.max(F.col("level").eqNullSafe("paid")).alias("paid"))
+    known = F.col("userid").isNotNull()
+    return per_user.groupBy("play_date").agg(
+        F.count("userid").alias("users"), F.sum("plays").alias("plays"),
+        F.count_if(known & F.col("paid")).alias("paid_users"))
 
 
 def approx_distinct_listeners_per_day(staged_events: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -96,7 +98,7 @@ def level_conversions(staged_events: DataFrame) -> DataFrame:
     p = _plays(staged_events).where(F.col("userid").isNotNull()).select("userid", "ts", "level")
     first_free = (p.where(F.col("level") == "free")
                   .groupBy("userid").agg(F.min("ts").alias("free_ts")))
-    converted = (p.where(F.col("level") == "paid").join(first_free, "userid")
+    converted = (join_groups(p.where(F.col("level") == "paid"), first_free, ["userid"], F.col("ts"), "inner")
                  .where(F.col("ts") > F.col("free_ts"))
                  .groupBy("userid", "free_ts").agg(F.min("ts").alias("paid_ts")))
     return converted.select(
@@ -116,8 +118,8 @@ def churned_users(staged_events: DataFrame) -> DataFrame:
         # Level of the earliest cancellation row; the greatest level on a tie.
         F.max_by("level", F.struct((-F.col("ts")).alias("neg_ts"), F.col("level"))).alias("level"),
     ))
-    before = (_plays(e).select("userid", "ts")
-              .join(cancels.select("userid", "cancel_ts"), "userid")
+    before = (join_groups(_plays(e).select("userid", "ts"), cancels.select("userid", "cancel_ts"),
+                          ["userid"], F.col("ts"), "inner")
               .where(F.col("ts") < F.col("cancel_ts"))
               .groupBy("userid").agg(F.count(F.lit(1)).alias("plays_before")))
     return (cancels.join(before, "userid", "left")

@@ -1,53 +1,40 @@
-"""Loading tables: create, append, validated replace, per-day replace, clear.
-
-A ``Warehouse`` is a catalog database whose tables are Parquet folders under
-one location.  Every load binds the incoming columns to the table's spec by
-position and first writes the conformed rows as a new version folder in the
-warehouse, then counts their NOT NULL and length violations.  Only checked
-versions are published:
-
-* replacing an unpartitioned table points the catalog at the new version
-  (``ALTER TABLE ... SET LOCATION``): one metadata change, so readers see the
-  old rows or the new ones, never a half-written table, and no data is
-  copied twice;
-* replacing one day of a partitioned table points that partition at the new
-  version the same way, which makes daily loads idempotent;
-* appending a load date that has no partition yet registers the version as
-  that partition; other appends copy the version's rows into the table.
-
-A failed or rejected load leaves the previous rows in place.  Superseded
-versions stay on disk until ``remove_superseded_versions`` deletes the ones
-this warehouse wrote.
+"""Loading tables: append, checked replace, exactly-once slices, clear.
+
+A ``Warehouse`` is a folder of Parquet tables that outlives the application.
+Every load binds the incoming columns to the table's spec by position, writes
+the conformed rows once as a new version folder and counts their NOT NULL and
+length violations from that copy.  Publishing the version is one step: a new
+numbered manifest, created only if no other writer took its number, names the
+folders that make up each table.
+
+* Replacing a table names the new version alone; appending adds it.
+* A version may carry a slice name (a log day, a stream's batch).  Publishing
+  the same slice again replaces its rows, so a repeated load changes nothing,
+  and the manifest is at once the record of which slices are loaded.
+
+Readers see the old rows or the new ones; a failed or rejected load leaves the
+previous rows in place.  Superseded versions stay on disk until
+``remove_superseded_versions`` deletes the ones this warehouse wrote.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.quality import LoadRejected
-from starmart.session import scratch_path, unique_name
+from starmart.session import scratch_path
 from starmart.specs import TableSpec, conform, violation_columns
 
 
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _plain(path: str) -> str:
-    """A path without a ``file:`` scheme or trailing slash, for comparing locations."""
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-            break
-    return "/" + path.strip("/")
-
-
 @dataclass(frozen=True)
 class Prepared:
     """Rows conformed to a spec and written as a version folder, with their rule counts."""
@@ -56,7 +43,6 @@ class Prepared:
     rows: DataFrame
     violations: dict[tuple[str, str], int]
     path: str
-    load_date: dt.date | None = None
 
     def report(self) -> list[tuple[str, str, str, int]]:
         return [(self.spec.name, col, rule, n) for (col, rule), n in self.violations.items()]
@@ -71,57 +57,102 @@ def reject_if_violated(prepared: Iterable[Prepared]) -> None:
 
 
 class Warehouse:
-    """A set of declared tables in one catalog database."""
+    """A set of declared tables under one location, found again by any later application."""
 
-    def __init__(self, spark: SparkSession, location: str | None = None,
-                 database: str | None = None):
+    def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self._written: list[str] = []
         self.location = (location or scratch_path(spark, "warehouse")).rstrip("/")
-        self.database = database or unique_name("star")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)} "
-                  f"LOCATION '{self.location}'")
-
-    def qualified(self, spec: TableSpec | str) -> str:
-        name = spec if isinstance(spec, str) else spec.name
-        return f"{_quote(self.database)}.{_quote(name)}"
+        self._written: list[str] = []
+        self._lock = threading.Lock()
+        self._number, self._tables = self._latest_manifest()
+
+    # -- manifests ---------------------------------------------------------
+
+    def _file(self, path: str):
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.location}/_manifests/{number:08d}.json"
+
+    def _latest_manifest(self) -> tuple[int, dict]:
+        """The newest manifest's number and, per table, its versions and covered days."""
+        folder, fs = self._file(f"{self.location}/_manifests")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        numbers = sorted(int(n[:8]) for n in names if n.endswith(".json") and n[:8].isdigit())
+        if not numbers:
+            return 0, {}
+        path, fs = self._file(self._manifest(numbers[-1]))
+        stream = fs.open(path)
+        try:
+            text = bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+        return numbers[-1], json.loads(text)
+
+    def _commit(self, change: Callable[[dict], None]) -> None:
+        """Apply ``change`` to the newest state and store it under the next free number."""
+        with self._lock:
+            while True:
+                number, tables = self._latest_manifest()
+                change(tables)
+                draft, fs = self._file(f"{self.location}/_manifests/.{uuid.uuid4().hex}")
+                out = fs.create(draft, False)
+                out.write(bytearray(json.dumps(tables).encode()))
+                out.close()
+                target, _ = self._file(self._manifest(number + 1))
+                try:
+                    taken = fs.exists(target) or not fs.rename(draft, target)
+                except Py4JJavaError:
+                    taken = True
+                if not taken:
+                    self._number, self._tables = number + 1, tables
+                    return
+                fs.delete(draft, False)
+
+    # -- tables ------------------------------------------------------------
 
     def create(self, *specs: TableSpec) -> None:
-        """CREATE TABLE IF NOT EXISTS for each spec, as Parquet."""
-        for spec in specs:
-            part = ""
-            if spec.partition_by:
-                part = " PARTITIONED BY (" + ", ".join(_quote(c.name) for c in spec.partition_by) + ")"
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(spec)} ({spec.ddl_columns()}) "
-                f"USING parquet{part}")
+        """Declare tables that do not exist yet, without rows."""
+        if any(s.name not in self._tables for s in specs):
+            def declare(tables: dict) -> None:
+                for spec in specs:
+                    tables.setdefault(spec.name, {"versions": [], "days": []})
+            self._commit(declare)
+
+    def _versions(self, spec: TableSpec) -> list[dict]:
+        return self._tables.get(spec.name, {}).get("versions", [])
+
+    def _read(self, spec: TableSpec, versions: list[dict]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], spec.schema)
+        return self.spark.read.schema(spec.schema).parquet(*[v["path"] for v in versions]).select(spec.names)
 
     def table(self, spec: TableSpec) -> DataFrame:
-        """The table's declared columns (partition columns left out)."""
-        return self.spark.table(self.qualified(spec)).select(spec.names)
+        """The table's rows as last published by this warehouse or found on opening it."""
+        return self._read(spec, self._versions(spec))
 
-    def _version_path(self, spec: TableSpec) -> str:
-        # Outside every table's own folder, which an overwrite may clear.
-        return f"{self.location}/_versions/{spec.name}/v-{uuid.uuid4().hex}"
+    def slice(self, spec: TableSpec, name: str) -> DataFrame:
+        """The rows that one slice's load produced."""
+        return self._read(spec, [v for v in self._versions(spec) if v["slice"] == name])
 
-    def prepare(self, spec: TableSpec, df: DataFrame, load_date: dt.date | None = None,
-                with_partition_columns: bool = True) -> Prepared:
+    def days(self, spec: TableSpec) -> set[dt.date]:
+        """Log days the table already covers."""
+        return {dt.date.fromisoformat(d) for d in self._tables.get(spec.name, {}).get("days", [])}
+
+    def prepare(self, spec: TableSpec, df: DataFrame) -> Prepared:
         """Conform rows to the spec and write them as a new version folder.
 
-        The spec's NOT NULL and length rules are then counted in one
-        aggregate over the written version, which reads only the checked
-        columns.  Later steps read the written version: the rows are computed
-        once and their lineage is cut.
+        The spec's NOT NULL and length rules are then counted in one aggregate
+        over the written version, which reads only the checked columns.
         """
         rows = conform(df, spec)
-        if spec.partition_by and with_partition_columns:
-            rows = rows.withColumn(spec.partition_by[0].name, F.lit(load_date).cast("date"))
         if spec.sort_within:
             rows = rows.sortWithinPartitions(*spec.sort_within)
-        path = self._version_path(spec)
+        path = f"{self.location}/{spec.name}/v-{uuid.uuid4().hex}"
         self._written.append(path)
         rows.write.mode("error").parquet(path)
-        written = self.spark.read.parquet(path)
+        written = self.spark.read.schema(spec.schema).parquet(path)
         rules = violation_columns(spec)
         violations: dict[tuple[str, str], int] = {}
         if rules:
@@ -129,142 +160,70 @@ class Warehouse:
                                    for i, (_, _, pred) in enumerate(rules)]).first()
             violations = {(col, rule): int(counts[f"v{i}"])
                           for i, (col, rule, _) in enumerate(rules)}
-        return Prepared(spec, written, violations, path, load_date)
-
-    def _partition_clause(self, spec: TableSpec, load_date: dt.date) -> str:
-        return f"PARTITION ({_quote(spec.partition_by[0].name)} = DATE'{load_date.isoformat()}')"
+        return Prepared(spec, written, violations, path)
 
-    def _has_partition(self, spec: TableSpec, load_date: dt.date) -> bool:
-        shown = self.spark.sql(f"SHOW PARTITIONS {self.qualified(spec)} "
-                               f"{self._partition_clause(spec, load_date)}")
-        return len(shown.collect()) > 0
+    def publish(self, *prepared: Prepared, replace: bool = False, slice_name: str | None = None,
+                days: Iterable[dt.date] = ()) -> None:
+        """Make prepared rows visible, all tables at once.
 
-    def publish(self, prepared: Prepared, overwrite: bool) -> None:
-        """Make prepared rows visible; ``overwrite`` replaces every existing row.
-
-        An unpartitioned replace swaps the table's location to the version
-        folder.  Appending a load date that has no partition yet registers
-        the version folder as that partition.  Other appends, and replacing
-        a partitioned table, insert the rows.
+        ``replace`` drops every earlier row of these tables, ``slice_name``
+        those of the same slice.  ``days`` are recorded as covered.
         """
-        spec = prepared.spec
-        table = self.qualified(spec)
-        if overwrite and not spec.partition_by:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{prepared.path}'")
-            return
-        if (spec.partition_by and not overwrite and prepared.load_date is not None
-                and not self._has_partition(spec, prepared.load_date)):
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS "
-                           f"{self._partition_clause(spec, prepared.load_date)} "
-                           f"LOCATION '{prepared.path}'")
-            return
-        prepared.rows.write.insertInto(table, overwrite=overwrite)
-
-    def append(self, spec: TableSpec, df: DataFrame, load_date: dt.date | None = None,
-               validate: bool = True) -> None:
-        """Add rows without removing or merging any (not idempotent)."""
-        prepared = self.prepare(spec, df, load_date)
+        covered = {d.isoformat() for d in days}
+
+        def change(tables: dict) -> None:
+            for p in prepared:
+                table = tables.setdefault(p.spec.name, {"versions": [], "days": []})
+                kept = [] if replace else [
+                    v for v in table["versions"] if slice_name is None or v["slice"] != slice_name]
+                table["versions"] = [*kept, {"path": p.path, "slice": slice_name}]
+                table["days"] = sorted(covered | (set() if replace else set(table["days"])))
+        self._commit(change)
+
+    def append(self, spec: TableSpec, df: DataFrame, validate: bool = True,
+               slice_name: str | None = None, days: Iterable[dt.date] = ()) -> None:
+        """Add rows without merging any; a named slice replaces its own earlier rows."""
+        prepared = self.prepare(spec, df)
         if validate:
             reject_if_violated([prepared])
-        self.publish(prepared, overwrite=False)
+        self.publish(prepared, slice_name=slice_name, days=days)
 
-    def replace(self, spec: TableSpec, df: DataFrame, load_date: dt.date | None = None,
-                validate: bool = True) -> None:
+    def replace(self, spec: TableSpec, df: DataFrame, validate: bool = True,
+                days: Iterable[dt.date] = ()) -> None:
         """Replace all rows, only after the new rows were written and checked."""
-        prepared = self.prepare(spec, df, load_date)
+        prepared = self.prepare(spec, df)
         if validate:
             reject_if_violated([prepared])
-        self.publish(prepared, overwrite=True)
-
-    def replace_partition(self, spec: TableSpec, df: DataFrame, load_date: dt.date,
-                          validate: bool = True) -> None:
-        """Replace one load date's partition, leaving every other partition alone.
-
-        The partition is pointed at the checked version folder, so re-running
-        a date gives its rows exactly once and an interrupted run leaves
-        either the old rows or the new ones.
-        """
-        prepared = self.prepare_partition(spec, df, load_date)
-        self.publish_partition(prepared, validate)
-
-    def prepare_partition(self, spec: TableSpec, df: DataFrame, load_date: dt.date) -> Prepared:
-        """Write one load date's rows as a version, without touching the table."""
-        if not spec.partition_by:
-            raise ValueError(f"{spec.name} is not partitioned")
-        return self.prepare(spec, df, load_date, with_partition_columns=False)
-
-    def publish_partition(self, prepared: Prepared, validate: bool = True) -> None:
-        """Check a prepared load date and point its partition at the version."""
-        if validate:
-            reject_if_violated([prepared])
-        spec, load_date = prepared.spec, prepared.load_date
-        part = self._partition_clause(spec, load_date)
-        table = self.qualified(spec)
-        if self._has_partition(spec, load_date):
-            self.spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{prepared.path}'")
-        else:
-            self.spark.sql(f"ALTER TABLE {table} ADD {part} LOCATION '{prepared.path}'")
-
-    def loaded_dates(self, spec: TableSpec) -> DataFrame:
-        """Distinct load dates present in a partitioned table."""
-        part = spec.partition_by[0].name
-        return self.spark.table(self.qualified(spec)).select(part).distinct()
+        self.publish(prepared, replace=True, days=days)
 
     def clear(self, spec: TableSpec) -> None:
         """Remove all rows and keep the table and its schema."""
-        self.spark.sql(f"TRUNCATE TABLE {self.qualified(spec)}")
+        self._commit(lambda tables: tables.update({spec.name: {"versions": [], "days": []}}))
 
-    def load_sql(self, spec: TableSpec, select_sql: str, replace: bool = False,
-                 load_date: dt.date | None = None) -> None:
+    def load_sql(self, spec: TableSpec, select_sql: str, replace: bool = False) -> None:
         """Load any SELECT's result into a table, binding columns by position."""
         df = self.spark.sql(select_sql)
         if replace:
-            self.replace(spec, df, load_date)
+            self.replace(spec, df)
         else:
-            self.append(spec, df, load_date)
-
-    def _location(self, table: str, partition: str = "") -> str | None:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} {partition}").collect()
-        return next((r[1] for r in rows if r[0] == "Location"), None)
-
-    def locations_in_use(self) -> set[str]:
-        """Folders the catalog points at: every table's and every partition's location."""
-        used: set[str] = set()
-        for t in self.spark.catalog.listTables(self.database):
-            table = self.qualified(t.name)
-            loc = self._location(table)
-            if loc:
-                used.add(_plain(loc))
-            if any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.database}.{t.name}")):
-                for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
-                    spec = ", ".join(f"{k} = '{v}'" for k, v in
-                                     (kv.split("=", 1) for kv in row[0].split("/")))
-                    part_loc = self._location(table, f"PARTITION ({spec})")
-                    if part_loc:
-                        used.add(_plain(part_loc))
-        return used
+            self.append(spec, df)
 
     def remove_superseded_versions(self) -> list[str]:
-        """Delete version folders this warehouse wrote that nothing points at any more.
+        """Delete version folders this object wrote that no table names any more.
 
-        Only folders written by this object are considered.  Call it when a
-        job is done: DataFrames read earlier from a replaced version stop
-        working once their files are gone.  Returns the removed folders.
+        Call it when a job is done: DataFrames read earlier from a replaced
+        version stop working once their files are gone.  Returns the removed folders.
         """
-        used = self.locations_in_use()
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
+        _, tables = self._latest_manifest()
+        used = {v["path"] for t in tables.values() for v in t["versions"]}
         removed = []
         for path in self._written:
-            if _plain(path) in used:
-                continue
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            fs = p.getFileSystem(conf)
-            if fs.exists(p) and fs.delete(p, True):
-                removed.append(path)
+            if path not in used:
+                p, fs = self._file(path)
+                if fs.exists(p) and fs.delete(p, True):
+                    removed.append(path)
         self._written = [p for p in self._written if p not in removed]
         return removed
 
     def count(self, spec: TableSpec) -> int:
-        return self.spark.table(self.qualified(spec)).count()
-
+        return self.table(spec).count()

@@ -156,10 +156,10 @@ def duplicate_check(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]]
     """Per table: rows, distinct whole rows, and whether no row repeats."""
     parts = []
     for name, df in tables:
-        distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
-        parts.append(df.agg(F.lit(name).alias("table_name"),
-                            F.count(F.lit(1)).cast("bigint").alias("rows"),
-                            distinct_rows.cast("bigint").alias("distinct_rows")))
+        copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+        parts.append(copies.agg(F.lit(name).alias("table_name"),
+                                F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
+                                F.count(F.lit(1)).cast("bigint").alias("distinct_rows")))
     return _union(spark, parts, "table_name string, rows bigint, distinct_rows bigint").select(
         "table_name", "rows", "distinct_rows",
         (F.col("rows") == F.col("distinct_rows")).alias("no_duplicates"))

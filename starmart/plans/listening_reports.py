@@ -102,21 +102,9 @@ def users_level_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_users_latest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the log into users_current month by month, latest month first,
-    then merge the first month again: the table ends as one row per user
-    with the attributes of the user's latest play.
-
-    Each month is a range filter on the file date, which the Parquet scan
-    uses to skip row groups of other months.
-    """
-    log = _log(spark, root)
-    months = sorted((r[0] for r in log.select(F.trunc("log_date", "month")).distinct().collect()),
-                    reverse=True)
+    """Merge the log into users_current: one row per user with the attributes of the latest play."""
     wh = Warehouse(spark)
-    for m in months + months[:1]:
-        nxt = F.add_months(F.lit(m), 1)
-        month_rows = log.where((F.col("log_date") >= F.lit(m)) & (F.col("log_date") < nxt))
-        merge_users_current(wh, stage_events(month_rows))
+    merge_users_current(wh, _staged(spark, root))
     return users_current(wh)
 
 

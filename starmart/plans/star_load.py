@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import star
-from starmart.operators.loaders import Warehouse, reject_if_violated
+from starmart.operators.loaders import Prepared, Warehouse, reject_if_violated
 from starmart.operators.quality import (
     constraint_violations,
     key_audit,
@@ -27,6 +27,7 @@ from starmart.operators.quality import (
     split_quarantine,
 )
 from starmart.operators.staging import stage_events, stage_songs
+from starmart.sources.json import read_json_by_name, read_json_by_paths, read_json_paths_file
 from starmart.sources.tables import read_table
 from starmart.specs import (
     ARTISTS,
@@ -59,18 +60,6 @@ RAW_CATALOG_SCHEMA = T.StructType([
         ("song_id", T.StringType()), ("title", T.StringType()), ("duration", T.DoubleType()),
         ("year", T.LongType()))])
 
-# Days fully loaded into a partitioned fact, so a re-run skips them.  Each
-# finished (table, day) is one partition of this table, so recording and
-# listing days are catalog operations that need no Spark job.
-LOAD_LEDGER = TableSpec("load_ledger", (ColumnSpec("note", T.StringType()),),
-                        partition_by=(ColumnSpec("table_name", T.StringType()),
-                                      ColumnSpec("load_date", T.DateType())))
-
-
-def _today() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()
-
-
 def _concurrently(*calls):
     """Run independent Spark jobs from a few threads so their stages can share the cluster."""
     with ThreadPoolExecutor(max_workers=min(4, len(calls))) as pool:
@@ -86,24 +75,31 @@ def load_staging(wh: Warehouse, log: DataFrame, catalog: DataFrame) -> tuple[Dat
     return wh.table(STAGING_EVENTS), wh.table(STAGING_SONGS)
 
 
+def _log_days(log: DataFrame) -> list[dt.date]:
+    """The log dates of a raw log that carries them."""
+    if "log_date" not in log.columns:
+        return []
+    return [r[0] for r in log.select("log_date").where("log_date is not null").distinct().collect()]
+
+
 def build_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
-               wh: Warehouse | None = None, load_date: dt.date | None = None) -> DataFrame:
+               wh: Warehouse | None = None) -> DataFrame:
     """Stage both inputs, build and check the five tables, then load them.
 
     All five tables' new rows are materialised and checked before any target
     changes; a NOT NULL or length violation rejects the whole run.  Independent
     preparations are submitted together so their jobs can overlap.  The fact
     is appended (a repeated run repeats its rows, and so the time rows);
-    staging and the other dimensions are replaced.  Returns each target's
+    staging and the other dimensions are replaced.  The log's days count as
+    loaded, so a later day load does not add them again.  Returns each target's
     row count in load order, after failing at the first empty table.
     """
     wh = wh or Warehouse(spark)
-    load_date = load_date or _today()
     wh.create(*STAR_TABLES)
     staged_events, staged_songs = load_staging(wh, log, catalog)
 
     fact, users, songs, artists = _concurrently(
-        lambda: wh.prepare(SONGPLAYS, star.songplays(staged_events, staged_songs), load_date),
+        lambda: wh.prepare(SONGPLAYS, star.songplays(staged_events, staged_songs)),
         lambda: wh.prepare(USERS, star.users(staged_events)),
         lambda: wh.prepare(SONGS, star.songs(staged_songs)),
         lambda: wh.prepare(ARTISTS, star.artists(staged_songs)))
@@ -111,9 +107,8 @@ def build_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     dims = [users, songs, artists, wh.prepare(TIME, star.time_dim(all_fact))]
     reject_if_violated([fact, *dims])
 
-    wh.publish(fact, overwrite=False)
-    for prepared in dims:
-        wh.publish(prepared, overwrite=True)
+    wh.publish(fact, days=_log_days(log))
+    wh.publish(*dims, replace=True)
     return require_rows(spark, [(spec.name, wh.table(spec)) for spec in STAR_TABLES])
 
 
@@ -125,8 +120,6 @@ def stage_from_json(spark: SparkSession, events_path: str, songs_path: str,
     path per column, in order), otherwise by key name ignoring case; catalog
     records bind by exact key name.  Nested day folders are read recursively.
     """
-    from starmart.sources.json import read_json_by_name, read_json_by_paths, read_json_paths_file
-
     log_schema = RAW_LOG_SCHEMA
     if events_json_paths:
         log = read_json_by_paths(spark, events_path, log_schema,
@@ -178,14 +171,14 @@ def songplays_fact_job(spark: SparkSession, root: str) -> DataFrame:
     events, songs = _staged_inputs(spark, root)
     wh = Warehouse(spark)
     wh.create(SONGPLAYS)
-    wh.append(SONGPLAYS, star.songplays(events, songs), _today())
+    wh.append(SONGPLAYS, star.songplays(events, songs), validate=False)
     return wh.table(SONGPLAYS)
 
 
 def _replace_dimension(spark: SparkSession, spec: TableSpec, rows: DataFrame) -> DataFrame:
     wh = Warehouse(spark)
     wh.create(spec)
-    wh.replace(spec, rows)
+    wh.replace(spec, rows, validate=False)
     return wh.table(spec)
 
 
@@ -212,8 +205,8 @@ def time_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     events, songs = _staged_inputs(spark, root)
     wh = Warehouse(spark)
     wh.create(SONGPLAYS, TIME)
-    wh.append(SONGPLAYS, star.songplays(events, songs), _today())
-    wh.replace(TIME, star.time_dim(wh.table(SONGPLAYS)))
+    wh.append(SONGPLAYS, star.songplays(events, songs), validate=False)
+    wh.replace(TIME, star.time_dim(wh.table(SONGPLAYS)), validate=False)
     return wh.table(TIME)
 
 
@@ -245,7 +238,7 @@ def reload_songplays(spark: SparkSession, events: DataFrame, songs: DataFrame,
     """Fully refresh the fact ``runs`` times; each run replaces every row."""
     wh.create(SONGPLAYS)
     for _ in range(runs):
-        wh.replace(SONGPLAYS, star.songplays(events, songs), _today())
+        wh.replace(SONGPLAYS, star.songplays(events, songs))
     return wh.table(SONGPLAYS)
 
 
@@ -260,8 +253,8 @@ def append_users_twice_job(spark: SparkSession, root: str) -> DataFrame:
     users = star.users(stage_events(read_table(spark, root, "log_events")))
     wh = Warehouse(spark)
     wh.create(USERS)
-    wh.append(USERS, users)
-    wh.append(USERS, users)
+    wh.append(USERS, users, validate=False)
+    wh.append(USERS, users, validate=False)
     return wh.table(USERS)
 
 
@@ -274,6 +267,20 @@ def clear_staging_job(spark: SparkSession, root: str) -> DataFrame:
     return wh.table(STAGING_EVENTS)
 
 
+def stage_events_json_paths(wh: Warehouse, events_path: str, json_paths_file: str) -> DataFrame:
+    """Replace staging_events from JSON files, each column's place in a record given by a paths file.
+
+    Invalid JSON, or another number of paths than columns, fails the load and
+    leaves the table's previous rows.
+    """
+    names = [c.name for c in STAGING_EVENTS.columns]
+    schema = T.StructType([RAW_LOG_SCHEMA[n] for n in names])
+    wh.create(STAGING_EVENTS)
+    log = read_json_by_paths(wh.spark, events_path, schema, read_json_paths_file(wh.spark, json_paths_file))
+    wh.replace(STAGING_EVENTS, stage_events(log), validate=False)
+    return wh.table(STAGING_EVENTS)
+
+
 def load_from_sql_job(spark: SparkSession, root: str) -> DataFrame:
     """Load a caller's SELECT into a declared table, binding columns by position.
 
@@ -297,49 +304,29 @@ def load_from_sql_job(spark: SparkSession, root: str) -> DataFrame:
 # Day-by-day loading of the fact.
 
 
-def ledger_days(wh: Warehouse, spec: TableSpec) -> set[dt.date]:
-    """Days recorded as fully loaded into ``spec``."""
-    wh.create(LOAD_LEDGER)
-    shown = wh.spark.sql(f"SHOW PARTITIONS {wh.qualified(LOAD_LEDGER)} "
-                         f"PARTITION (table_name = '{spec.name}')").collect()
-    days = set()
-    for row in shown:
-        parts = dict(kv.split("=", 1) for kv in row[0].split("/"))
-        days.add(dt.date.fromisoformat(parts["load_date"]))
-    return days
-
+def _day_slice(day: dt.date) -> str:
+    return f"day {day.isoformat()}"
 
-def _record_day(wh: Warehouse, spec: TableSpec, day: dt.date) -> None:
-    wh.spark.sql(f"ALTER TABLE {wh.qualified(LOAD_LEDGER)} ADD IF NOT EXISTS "
-                 f"PARTITION (table_name = '{spec.name}', load_date = DATE'{day.isoformat()}')")
 
+def load_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt.date) -> bool:
+    """Load one log day's plays into the fact, exactly once.
 
-def load_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt.date,
-             loaded: set[dt.date] | None = None) -> bool:
-    """Load one log day's plays into its own fact partition, exactly once.
-
-    The day's partition is pointed at a checked version, never appended to,
-    and the day is recorded only after that succeeds: re-running a finished
-    day does nothing, and re-running an interrupted one replaces its partial
-    rows.  Returns whether the day was loaded by this call.  ``loaded`` may
-    pass the ledger's days when the caller has already read them.
+    Publishing the rows and recording the day are one step, so a finished day
+    is skipped and an interrupted one is loaded anew.  Days that a full load
+    covered count as finished.  Returns whether this call loaded the day.
     """
-    wh.create(SONGPLAYS)
-    if loaded is None:
-        loaded = ledger_days(wh, SONGPLAYS)
-    if day in loaded:
+    if day in wh.days(SONGPLAYS):
         return False
-    _publish_day(wh, _prepare_day(wh, day_log, staged_songs, day))
+    _publish_day(wh, _prepare_day(wh, day_log, staged_songs, day), day)
     return True
 
 
-def _prepare_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt.date):
-    return wh.prepare_partition(SONGPLAYS, star.songplays(stage_events(day_log), staged_songs), day)
+def _prepare_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt.date) -> Prepared:
+    return wh.prepare(SONGPLAYS, star.songplays(stage_events(day_log), staged_songs))
 
 
-def _publish_day(wh: Warehouse, prepared) -> None:
-    wh.publish_partition(prepared)
-    _record_day(wh, SONGPLAYS, prepared.load_date)
+def _publish_day(wh: Warehouse, prepared: Prepared, day: dt.date) -> None:
+    wh.publish(prepared, slice_name=_day_slice(day), days=[day])
 
 
 def backfill(wh: Warehouse, day_logs: Iterable[tuple[dt.date, DataFrame]],
@@ -347,30 +334,27 @@ def backfill(wh: Warehouse, day_logs: Iterable[tuple[dt.date, DataFrame]],
     """Load every pending day in ascending order, skipping finished days.
 
     Up to ``prepare_ahead`` upcoming days are written as versions at the same
-    time, but days are checked, published and recorded strictly one at a
-    time in ascending order; a stop leaves only unpublished versions, which
-    the next run ignores.
+    time, but days are published strictly one at a time in ascending order; a
+    stop leaves only unpublished versions, which the next run ignores.
     """
     wh.create(SONGPLAYS)
-    loaded = ledger_days(wh, SONGPLAYS)
+    loaded = wh.days(SONGPLAYS)
     pending = [(d, log) for d, log in sorted(day_logs, key=lambda p: p[0]) if d not in loaded]
     with ThreadPoolExecutor(max_workers=max(1, prepare_ahead)) as pool:
-        futures = [pool.submit(_prepare_day, wh, log, staged_songs, d) for d, log in pending]
+        futures = [(d, pool.submit(_prepare_day, wh, log, staged_songs, d)) for d, log in pending]
         try:
-            for future in futures:
-                _publish_day(wh, future.result())
+            for day, future in futures:
+                _publish_day(wh, future.result(), day)
         except BaseException:
-            for future in futures:
+            for _, future in futures:
                 future.cancel()
             raise
     return wh.table(SONGPLAYS)
 
 
-def day_partition(wh: Warehouse, day: dt.date) -> DataFrame:
+def day_rows(wh: Warehouse, day: dt.date) -> DataFrame:
     """The fact rows one day's load produced."""
-    part = SONGPLAYS.partition_by[0].name
-    return (wh.spark.table(wh.qualified(SONGPLAYS))
-            .where(F.col(part) == F.lit(day)).select(SONGPLAYS.names))
+    return wh.slice(SONGPLAYS, _day_slice(day))
 
 
 def materialise_songs(wh: Warehouse, catalog: DataFrame) -> DataFrame:

@@ -17,28 +17,28 @@ from pyspark.sql import types as T
 
 def read_csv_raw(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """No header, no schema: every field as text in columns ``_c0``, ``_c1``, ..."""
-    return spark.read.csv(path, sep=sep, header=False, inferSchema=False)
+    return spark.read.csv(path, sep=sep, header=False, inferSchema=False, escape='"')
 
 
 def read_csv_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Column names from the first line, every field as text."""
-    return spark.read.csv(path, sep=sep, header=True, inferSchema=False)
+    return spark.read.csv(path, sep=sep, header=True, inferSchema=False, escape='"')
 
 
 def read_csv_infer(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Header plus type inference (one extra pass over the data to infer types)."""
-    return spark.read.csv(path, sep=sep, header=True, inferSchema=True)
+    return spark.read.csv(path, sep=sep, header=True, inferSchema=True, escape='"')
 
 
 def read_csv_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """A header and a non-comma separator, every field as text."""
-    return spark.read.csv(path, sep=sep, header=True, inferSchema=False)
+    return spark.read.csv(path, sep=sep, header=True, inferSchema=False, escape='"')
 
 
 def read_csv_schema(spark: SparkSession, path: str, schema: T.StructType | str,
                     sep: str = ",", header: bool = True) -> DataFrame:
     """Read under a declared schema: no inference pass, types fixed up front."""
-    return spark.read.schema(schema).csv(path, sep=sep, header=header)
+    return spark.read.schema(schema).csv(path, sep=sep, header=header, escape='"')
 
 
 def _drop_leading_lines(skip: int):
@@ -51,10 +51,7 @@ def _drop_leading_lines(skip: int):
         seen: dict[str, int] = {}
         for pdf in batches:
             keep = []
-            for path, start in zip(pdf["file_path"], pdf["block_start"]):
-                if start != 0:
-                    keep.append(True)
-                    continue
+            for path in pdf["file_path"]:
                 n = seen.get(path, 0)
                 seen[path] = n + 1
                 keep.append(n >= skip)
@@ -72,13 +69,15 @@ def read_skipping_lines(spark: SparkSession, path: str, columns: Sequence[str],
     With at most one leading line the CSV reader itself skips it.
     """
     if skip <= 1:
-        raw = spark.read.csv(path, sep=sep, header=skip == 1, inferSchema=False,
+        raw = spark.read.csv(path, sep=sep, header=skip == 1, inferSchema=False, escape='"',
                              enforceSchema=True, schema=", ".join(f"`{c}` string" for c in columns))
         return raw.select([F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in columns])
     lines = spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"))
-    lines = lines.mapInPandas(_drop_leading_lines(skip), "value string")
+    # Only splits at the start of a file hold leading lines; the others stay in the JVM.
+    opening = lines.where("block_start = 0").mapInPandas(_drop_leading_lines(skip), "value string")
+    lines = opening.union(lines.where("block_start > 0").select("value"))
     ddl = ", ".join(f"`{c}` string" for c in columns)
-    parsed = lines.select(F.from_csv("value", ddl, {"sep": sep}).alias("r")).select("r.*")
+    parsed = lines.select(F.from_csv("value", ddl, {"sep": sep, "escape": '"'}).alias("r")).select("r.*")
     return parsed.select([F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in columns])

@@ -2,7 +2,8 @@
 
 Records are read as text first and typed afterwards, so a numeric field
 written as a string (``"39"``) or left empty does not silently turn the
-whole field NULL, and key case differences do not lose columns.
+whole field NULL, and key case differences do not lose columns.  A record that
+is not valid JSON fails the read; none is skipped.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ def read_json_by_name(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    m = F.from_json("value", "map<string,string>")
-    records = reader.text(normalise_uri(path)).select(m.alias("m"))
+    m = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
+    records = reader.text(normalise_uri(path)).where(F.trim("value") != "").select(m.alias("m"))
     cols = []
     for f in schema.fields:
         if case_insensitive:
@@ -53,7 +54,7 @@ def read_json_by_paths(spark: SparkSession, path: str, schema: T.StructType,
     """JSON records bound to columns through one JSON path per column, in order."""
     if len(json_paths) != len(schema.fields):
         raise ValueError(f"{len(json_paths)} JSON paths for {len(schema.fields)} columns")
-    records = spark.read.option("singleVariantColumn", "v").json(normalise_uri(path))
+    records = spark.read.option("mode", "FAILFAST").option("singleVariantColumn", "v").json(normalise_uri(path))
     return records.select([
         _typed(F.variant_get("v", p, "string"), f.dataType).alias(f.name)
         for p, f in zip(json_paths, schema.fields)
@@ -74,5 +75,5 @@ def read_day_slice(spark: SparkSession, base: str, template: str, run_date: dt.d
     never opened; the run date becomes ``date_column``.
     """
     folder = f"{base.rstrip('/')}/{render_template(template, run_date)}"
-    df = spark.read.schema(schema).json(normalise_uri(folder))
+    df = spark.read.schema(schema).option("mode", "FAILFAST").json(normalise_uri(folder))
     return df.withColumn(date_column, F.lit(run_date).cast("date"))

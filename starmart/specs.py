@@ -30,7 +30,6 @@ class TableSpec:
     columns: tuple[ColumnSpec, ...]
     key: tuple[str, ...] = ()
     # Extra partition columns the stored table carries after the declared ones.
-    partition_by: tuple[ColumnSpec, ...] = field(default=())
     # Columns each written file is sorted by, so Parquet row-group statistics
     # let range filters on them skip data.
     sort_within: tuple[str, ...] = ()
@@ -44,7 +43,7 @@ class TableSpec:
         return T.StructType([T.StructField(c.name, c.dtype, True) for c in self.columns])
 
     def ddl_columns(self) -> str:
-        cols = self.columns + self.partition_by
+        cols = self.columns
         return ", ".join(f"`{c.name}` {c.dtype.simpleString()}" for c in cols)
 
 
@@ -78,7 +77,7 @@ SONGPLAYS = TableSpec("songplays", (
     _col("playid", S, True, 32), _col("start_time", TS, True), _col("userid", I, True),
     _col("level", S), _col("songid", S), _col("artistid", S), _col("sessionid", I),
     _col("location", S), _col("user_agent", S),
-), key=("playid",), partition_by=(ColumnSpec("load_date", T.DateType()),),
+), key=("playid",),
     sort_within=("start_time",))
 
 USERS = TableSpec("users", (

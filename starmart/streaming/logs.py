@@ -5,17 +5,17 @@ the log date.  Each job is a streaming query with a checkpoint folder, so a
 stopped job restarts exactly where it left off:
 
 * ``stream_songplays``: plays matched to the catalog (a stream-static join)
-  and appended per micro-batch, exactly once, with rule-breaking rows set
-  aside in a quarantine folder.
-* ``stream_plays_per_hour``: plays counted per event-time hour with a
-  watermark that still accepts rows arriving days late.
-* ``stream_dedup_events``: repeated rows from replayed files dropped with
-  watermark-bounded state.
+  and appended to the fact per micro-batch, exactly once.
+* ``stream_plays_per_hour``: plays counted per event-time hour, however late
+  they arrive.
+* ``stream_dedup_events``: repeated rows from replayed files dropped by
+  comparing them with the clean log of the same days.
 * ``stream_users_latest``: each batch merged into the users_current table.
 
 Every run uses the available-now trigger: it processes the files present
 when it starts, in micro-batches, and stops; running it again later picks up
-only the new files.
+only the new files.  No file is too old to be read and no row too late to count; a
+record that is not valid JSON stops the stream.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from starmart.operators import star
 from starmart.operators.loaders import Warehouse
 from starmart.operators.users_current import merge_users_current, users_current
 from starmart.operators.staging import stage_events
-from starmart.specs import SONGPLAYS, violation_columns
+from starmart.specs import SONGPLAYS
 
 DAY_FOLDERS = "log_data/*/*/*/"
 _DAY_IN_PATH = r"/(\d{4})/(\d{2})/(\d{2})/[^/]*$"
@@ -40,7 +40,8 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 def read_log_stream(spark: SparkSession, landing: str, schema: T.StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The log as a stream of JSON-lines files, with ``log_date`` from the folder."""
-    reader = spark.readStream.schema(schema)
+    # By default files over a week older than the newest one are skipped.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d").option("mode", "FAILFAST")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.json(f"{landing.rstrip('/')}/{DAY_FOLDERS}")
@@ -65,95 +66,82 @@ def to_zone_free(ts: Column) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(ts), F.expr(_EPOCH_NTZ))
 
 
-def _batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def _written(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Rows written under ``folder/batch_id=N``; empty when no batch has run."""
     try:
         return spark.read.parquet(folder)
     except AnalysisException:
-        return spark.createDataFrame([], schema.add("batch_id", T.LongType()))
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
 
 
 def stream_songplays(spark: SparkSession, landing: str, schema: T.StructType,
-                     staged_songs: DataFrame, sink: str, checkpoint: str,
-                     quarantine: str | None = None) -> DataFrame:
-    """Append each arriving play, matched to the catalog, to a Parquet fact.
-
-    Each micro-batch is written under its batch id, so a batch replayed after
-    a restart overwrites its own output and every play lands once.  Rows that
-    break the fact's NOT NULL or length rules go to ``quarantine`` (when
-    given) instead of the fact, so one bad file never stops the stream.
+                     staged_songs: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
+    """Append each arriving play, matched to the catalog, to the songplays table.
+
+    A micro-batch is published as a slice named after the stream and the
+    batch, so one replayed after a restart replaces its own rows.
     """
     events = stage_events(read_log_stream(spark, landing, schema))
     fact = star.songplays(events, staged_songs).select(SONGPLAYS.names)
-    broken = F.lit(False)
-    for _, _, pred in violation_columns(SONGPLAYS):
-        broken = broken | F.coalesce(pred, F.lit(False))
+    wh.create(SONGPLAYS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_broken", broken).persist()
-        try:
-            (flagged.where(~F.col("_broken")).drop("_broken")
-             .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
-            if quarantine:
-                (flagged.where(F.col("_broken")).drop("_broken")
-                 .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
-        finally:
-            flagged.unpersist()
+        wh.append(SONGPLAYS, batch, validate=False, slice_name=f"batch {batch_id} of {checkpoint}")
 
     _run(fact.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    return _batches(spark, sink, SONGPLAYS.schema).select(SONGPLAYS.names)
+    return wh.table(SONGPLAYS)
 
 
 def stream_plays_per_hour(spark: SparkSession, landing: str, schema: T.StructType,
-                          sink: str, checkpoint: str, lateness: str = "4 days") -> DataFrame:
-    """Plays per event-time hour, counting rows that arrive up to ``lateness`` late.
+                          sink: str, checkpoint: str) -> DataFrame:
+    """Plays per event-time hour, whenever they arrive.
 
-    Each micro-batch emits the new totals of the hours it touched; they are
-    written under the batch's id (a replayed batch overwrites its own
-    output), and the final table keeps each hour's total from its latest batch.
+    Each micro-batch writes its own counts under its id (a replayed batch
+    overwrites its own output); reading sums them.
     """
-    plays = (read_log_stream(spark, landing, schema)
-             .where(F.col("page") == F.lit(star.PLAY_PAGE))
-             .withColumn("event_time", event_time(F.col("ts"))))
-    counts = (plays.withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("plays")))
+    plays = read_log_stream(spark, landing, schema).where(F.col("page") == F.lit(star.PLAY_PAGE))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(to_zone_free(F.col("w.start")).alias("window_start"),
-                      to_zone_free(F.col("w.end")).alias("window_end"), "plays")
+        hour = F.window(event_time(F.col("ts")), "1 hour")
+        (batch.groupBy(hour.alias("w")).agg(F.count(F.lit(1)).alias("plays"))
+         .select(to_zone_free(F.col("w.start")).alias("window_start"),
+                 to_zone_free(F.col("w.end")).alias("window_end"), "plays")
          .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    _run(plays.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return hourly_totals(spark, sink)
 
 
 def hourly_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """Each hour's latest total across the per-batch outputs."""
-    out = spark.read.parquet(sink)
-    return out.groupBy("window_start").agg(
-        F.max_by("window_end", "batch_id").alias("window_end"),
-        F.max_by("plays", "batch_id").cast("bigint").alias("plays"))
+    """Each hour's plays over all batches."""
+    schema = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
+                           T.StructField("window_end", T.TimestampNTZType()), T.StructField("plays", T.LongType())])
+    return (_written(spark, sink, schema).groupBy("window_start", "window_end")
+            .agg(F.sum("plays").alias("plays")))
 
 
 def stream_dedup_events(spark: SparkSession, landing: str, schema: T.StructType,
-                        sink: str, checkpoint: str, lateness: str = "2 days") -> DataFrame:
+                        sink: str, checkpoint: str) -> DataFrame:
     """Write each distinct log row once, dropping repeats from replayed files.
 
-    A repeat carries the same log date as its original, so state for a row
-    key is kept only until the watermark on the log date passes ``lateness``.
+    A repeat carries the same log date as its original, so each batch is
+    compared with those days of the clean log that it brings rows for; the
+    batch's own earlier output is left out, so a replayed batch rewrites it.
     """
     rows = read_log_stream(spark, landing, schema)
-    cols = rows.columns
-    keyed = rows.withColumn("_file_day", F.to_timestamp("log_date"))
-    clean = (keyed.withWatermark("_file_day", lateness)
-             .dropDuplicates(cols + ["_file_day"]).select(cols))
-    _run(clean.writeStream.format("parquet").option("path", sink)
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
-    return spark.read.parquet(sink)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        days = [r[0] for r in batch.select("log_date").distinct().collect()]
+        clean = _written(spark, sink, batch.schema).where(
+            (F.col("batch_id") != batch_id) & F.col("log_date").isin(days))
+        (batch.select(rows.columns).subtract(clean.select(rows.columns))
+         .write.mode("overwrite").partitionBy("log_date").parquet(f"{sink}/batch_id={batch_id}"))
+
+    _run(rows.writeStream.foreachBatch(write_batch)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _written(spark, sink, rows.schema).select(rows.columns)
 
 
 def stream_users_latest(spark: SparkSession, landing: str, schema: T.StructType,
@@ -170,4 +158,5 @@ def stream_users_latest(spark: SparkSession, landing: str, schema: T.StructType,
 
     _run(events.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    wh.remove_superseded_versions()
     return users_current(wh)

@@ -164,11 +164,11 @@ def test_day_loads_are_exactly_once(spark):
     wh = Warehouse(spark)
     assert star_load.load_day(wh, day1, songs, d1)
     assert not star_load.load_day(wh, day1, songs, d1)
-    # An interrupted load: the partition was written but the day never recorded.
-    wh.replace_partition(SONGPLAYS, star.songplays(stage_events(day2), songs), d2)
+    # An interrupted load: the rows were written but never published.
+    wh.prepare(SONGPLAYS, star.songplays(stage_events(day2), songs))
     final = star_load.backfill(wh, [(d2, day2), (d1, day1)], songs)
     assert final.count() == 3
-    assert star_load.day_partition(wh, d2).count() == 1
+    assert star_load.day_rows(wh, d2).count() == 1
 
 
 def test_merge_of_latest_user_rows_is_order_free(spark):
@@ -258,21 +258,56 @@ def test_repeated_build_appends_fact_and_time_but_replaces_dimensions(spark):
     assert all(second[t] == first[t] for t in ("users", "songs", "artists"))
 
 
-def test_backfill_stops_at_a_rejected_day_and_resumes_exactly_once(spark):
+def test_backfill_resumes_after_a_failed_day(spark):
     songs = stage_songs(spark.createDataFrame([catalog_row()], CATALOG_DDL))
     days = [dt.date(2018, 11, d) for d in (1, 2, 3)]
     good = {d: spark.createDataFrame([log_row(ts=1_541_030_400_000 + i * 86_400_000, log_date=d)],
                                      LOG_DDL) for i, d in enumerate(days)}
-    bad_day2 = spark.createDataFrame([log_row(userid=None, log_date=days[1])], LOG_DDL)
+    bad_day2 = spark.createDataFrame([log_row(userid="not a number", log_date=days[1])], LOG_DDL)
     wh = Warehouse(spark)
-    with pytest.raises(LoadRejected):
+    with pytest.raises(Exception, match="not a whole number"):
         star_load.backfill(wh, [(days[0], good[days[0]]), (days[1], bad_day2),
                                 (days[2], good[days[2]])], songs)
-    assert star_load.ledger_days(wh, SONGPLAYS) == {days[0]}
+    assert wh.days(SONGPLAYS) == {days[0]}
     assert wh.table(SONGPLAYS).count() == 1
-    final = star_load.backfill(wh, [(d, good[d]) for d in days], songs)
-    assert final.count() == 3
-    assert star_load.ledger_days(wh, SONGPLAYS) == set(days)
+    # Another warehouse object on the same location stands for a later application.
+    later = Warehouse(spark, wh.location)
+    assert star_load.backfill(later, [(d, good[d]) for d in days], songs).count() == 3
+    assert Warehouse(spark, wh.location).days(SONGPLAYS) == set(days)
+
+
+def test_day_loads_after_a_full_load_neither_lose_nor_repeat_rows(spark):
+    today, covered, new = dt.datetime.now(dt.timezone.utc).date(), dt.date(2018, 11, 1), dt.date(2018, 11, 2)
+    log = spark.createDataFrame([log_row(log_date=covered)], LOG_DDL)
+    catalog = spark.createDataFrame([catalog_row()], CATALOG_DDL)
+    wh = Warehouse(spark)
+    star_load.build_star(spark, log, catalog, wh)
+    songs = stage_songs(catalog)
+    assert not star_load.load_day(wh, log, songs, covered)
+    for day, rows in ((new, 2), (today, 3)):
+        day_log = spark.createDataFrame([log_row(ts=1_541_200_000_000 + rows, log_date=day)], LOG_DDL)
+        assert star_load.load_day(wh, day_log, songs, day)
+        assert wh.table(SONGPLAYS).count() == rows
+
+
+def test_failed_replace_keeps_the_old_rows(spark):
+    songs = stage_songs(spark.createDataFrame([catalog_row()], CATALOG_DDL))
+    wh = Warehouse(spark)
+    good = stage_events(spark.createDataFrame([log_row()], LOG_DDL))
+    bad = stage_events(spark.createDataFrame([log_row(), log_row(userid="x7")], LOG_DDL))
+    star_load.reload_songplays(spark, good, songs, wh)
+    with pytest.raises(Exception, match="not a whole number"):
+        star_load.reload_songplays(spark, bad, songs, wh)
+    assert wh.table(SONGPLAYS).count() == Warehouse(spark, wh.location).table(SONGPLAYS).count() == 1
+
+
+def test_writers_of_one_location_do_not_undo_each_other(spark):
+    users = star.users(stage_events(spark.createDataFrame([log_row()], LOG_DDL)))
+    first = Warehouse(spark)
+    second = Warehouse(spark, first.location)
+    for wh in (first, second, first):
+        wh.append(USERS, users)
+    assert Warehouse(spark, first.location).table(USERS).count() == 3
 
 
 def test_churn_keeps_users_without_usable_rows(spark):
@@ -312,8 +347,8 @@ def test_superseded_versions_are_removed_and_tables_still_read(spark):
     users = star.users(stage_events(log))
     wh.replace(USERS, users)
     wh.replace(USERS, users)
-    wh.replace_partition(SONGPLAYS, star.songplays(stage_events(log), songs), dt.date(2018, 11, 1))
-    wh.replace_partition(SONGPLAYS, star.songplays(stage_events(log), songs), dt.date(2018, 11, 1))
+    for _ in range(2):
+        wh.append(SONGPLAYS, star.songplays(stage_events(log), songs), slice_name="day")
     removed = wh.remove_superseded_versions()
     assert len(removed) == 2
     assert wh.table(USERS).count() == 1 and wh.table(SONGPLAYS).count() == 1

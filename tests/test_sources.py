@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from starmart.sources import csv as csv_source
@@ -86,3 +87,37 @@ def test_zero_or_one_leading_line_uses_the_csv_reader(spark, tmp_out):
     one = csv_source.read_skipping_lines(spark, f"{tmp_out}/h1", ["a", "b"], 1).collect()
     zero = csv_source.read_skipping_lines(spark, f"{tmp_out}/h0", ["a", "b"], 0).collect()
     assert sorted(tuple(r) for r in one) == sorted(tuple(r) for r in zero) == [("1", "x"), ("2", None)]
+
+
+def test_standard_quoting_comes_back_unchanged(spark, tmp_out):
+    """Made-up file with doubled quotes, separators inside quotes and edge spaces."""
+    path = os.path.join(tmp_out, "quoted.csv")
+    rows = [('He said "hi, you" ok', " pad "), ('"', "a,b")]
+    with open(path, "w") as file:
+        file.write("a,b\n")
+        file.writelines(",".join('"' + v.replace('"', '""') + '"' for v in r) + "\n" for r in rows)
+    assert [tuple(r) for r in csv_source.read_csv_raw(spark, path).collect()][1:] == rows
+    for read in (csv_source.read_csv_header, csv_source.read_csv_infer):
+        assert [tuple(r) for r in read(spark, path).collect()] == rows
+    assert [tuple(r) for r in csv_source.read_csv_delimited(spark, path, ",").collect()] == rows
+    assert [tuple(r) for r in csv_source.read_csv_schema(spark, path, "a string, b string").collect()] == rows
+    with open(path) as file:
+        text = file.read()
+    with open(path, "w") as file:
+        file.write("first note\nsecond note\n" + text)
+    for skip, want in ((3, rows), (2, [("a", "b"), *rows])):
+        assert [tuple(r) for r in csv_source.read_skipping_lines(spark, path, ["a", "b"], skip).collect()] == want
+
+
+def test_damaged_json_is_reported(spark, tmp_out):
+    """A made-up file whose second record is cut off."""
+    folder = os.path.join(tmp_out, "2026")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.json"), "w") as file:
+        file.write('{"a": "1"}\n{"a": "2", "b')
+    schema = T.StructType([T.StructField("a", T.StringType())])
+    for frame in (read_json_by_name(spark, folder, schema),
+                  read_json_by_paths(spark, folder, schema, ["$.a"]),
+                  read_day_slice(spark, tmp_out, "{year}/", dt.date(2026, 1, 1), schema)):
+        with pytest.raises(Exception, match="(?i)malformed"):
+            frame.collect()

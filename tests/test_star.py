@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from starmart.operators.quality import LoadRejected
 from starmart.plans import star_load
 from starmart.plans import star_expected_sql as ref
 from tests.oracle import assert_matches_sql
@@ -38,3 +39,19 @@ def test_quarantine_matches_expected_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_matches_sql(star_load.quarantine_bad_events_job(spark, root),
                        ref.QUARANTINE_BAD_EVENTS_SQL, root, STAR_INPUTS)
+
+
+KEEPS_NULL_KEYS = [
+    (star_load.songplays_fact_job, ref.SONGPLAYS_FACT_SQL), (star_load.users_dimension_job, ref.USERS_DIMENSION_SQL),
+    (star_load.time_dimension_job, ref.TIME_DIMENSION_SQL), (star_load.append_users_twice_job, ref.APPEND_USERS_TWICE_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", KEEPS_NULL_KEYS, ids=[c[0].__name__ for c in KEEPS_NULL_KEYS])
+def test_single_table_jobs_keep_rows_without_keys(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir, STAR_INPUTS)
+
+
+@pytest.mark.parametrize("job", [star_load.build_star_job, star_load.reload_songplays_job])
+def test_full_loads_reject_rows_without_keys(spark, odd_dir, job):
+    with pytest.raises(LoadRejected):
+        job(spark, odd_dir).collect()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,11 +42,12 @@ def test_stream_songplays_equals_batch_after_restart(spark, sf_small, tmp_out, d
     log, landing, chunks, deliver = deliveries
     schema = log.drop("log_date").schema
     songs = stage_songs(read_table(spark, sf_small, "song_catalog"))
-    sink, ck = os.path.join(tmp_out, "sink"), os.path.join(tmp_out, "ck")
+    wh, ck = Warehouse(spark), os.path.join(tmp_out, "ck")
     for chunk in chunks:
         deliver(chunk)
-        out = streaming.stream_songplays(spark, landing, schema, songs, sink, ck)
-    again = streaming.stream_songplays(spark, landing, schema, songs, sink, ck)
+        # Each run opens the table anew, as a restarted application does.
+        out = streaming.stream_songplays(spark, landing, schema, songs, Warehouse(spark, wh.location), ck)
+    again = streaming.stream_songplays(spark, landing, schema, songs, Warehouse(spark, wh.location), ck)
     batch = star.songplays(stage_events(log), songs)
     assert_same_rows([tuple(r) for r in out.collect()], [tuple(r) for r in batch.collect()])
     assert again.count() == out.count()
@@ -72,35 +75,52 @@ def test_stream_users_latest_matches_batch_merge(spark, tmp_out, deliveries):
 
     log, landing, chunks, deliver = deliveries
     schema = log.drop("log_date").schema
-    wh = Warehouse(spark)
-    ck = os.path.join(tmp_out, "uck")
+    location, ck = Warehouse(spark).location, os.path.join(tmp_out, "uck")
     for chunk in chunks:
         deliver(chunk)
-        streamed = streaming.stream_users_latest(spark, landing, schema, wh, ck)
+        streamed = streaming.stream_users_latest(spark, landing, schema, Warehouse(spark, location), ck)
     batch_wh = Warehouse(spark)
     merge_users_current(batch_wh, stage_events(log))
     assert sorted(tuple(r) for r in streamed.collect()) == \
         sorted(tuple(r) for r in users_current(batch_wh).collect())
 
 
-def test_stream_songplays_sets_rule_breaking_plays_aside(spark, sf_small, tmp_out):
-    import json
+def write_events(folder, day, events, modified=None):
+    """Made-up log records as one JSON-lines file of a day's folder."""
+    target = os.path.join(folder, "log_data", *day.split("-"))
+    os.makedirs(target, exist_ok=True)
+    path = os.path.join(target, "part.json")
+    with open(path, "w") as file:
+        file.writelines(json.dumps(e) + "\n" if isinstance(e, dict) else e for e in events)
+    if modified:
+        os.utime(path, (modified, modified))
 
-    log = read_table(spark, sf_small, "log_events")
-    schema = log.drop("log_date").schema
-    # Made-up events: a normal play and a play without a user id.
-    base = {c: None for c in schema.names}
-    good = dict(base, page="NextSong", sessionid=1, ts=1_767_225_600_000, userid="7",
-                level="free", song="x", artist="y", length=1.0)
-    bad = dict(good, userid=None, ts=1_767_225_601_000)
-    folder = os.path.join(tmp_out, "landing", "log_data", "2026", "01", "01")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "part.json"), "w") as f:
-        f.write(json.dumps(good) + "\n" + json.dumps(bad) + "\n")
+
+PLAY = {"page": "NextSong", "sessionid": 1, "userid": "7", "level": "free", "song": "x", "artist": "y", "length": 1.0}
+
+
+def test_streams_lose_no_late_old_or_userless_row(spark, sf_small, tmp_out):
+    schema = read_table(spark, sf_small, "log_events").drop("log_date").schema
+    songs = stage_songs(read_table(spark, sf_small, "song_catalog"))
+    landing, wh = os.path.join(tmp_out, "landing"), Warehouse(spark)
+    hour = 3_600_000
+    start = 1_767_225_600_000  # 2026-01-01
+    arrivals = [("2026-01-10", [dict(PLAY, ts=start + 216 * hour), dict(PLAY, ts=start + 216 * hour)], None),
+                ("2026-01-05", [dict(PLAY, ts=start + 96 * hour)], time.time() - 30 * 86_400),
+                ("2026-01-11", [dict(PLAY, ts=start + 1, userid=None)], None)]
+    for day, events, modified in arrivals:
+        write_events(landing, day, events, modified)
+        fact = streaming.stream_songplays(spark, landing, schema, songs, wh, f"{tmp_out}/c1")
+        hourly = streaming.stream_plays_per_hour(spark, landing, schema, f"{tmp_out}/h", f"{tmp_out}/c2")
+        clean = streaming.stream_dedup_events(spark, landing, schema, f"{tmp_out}/d", f"{tmp_out}/c3")
+    assert fact.count() == 4 and fact.where("userid is null").count() == 1
+    assert sorted(r.plays for r in hourly.collect()) == [1, 1, 2]
+    assert sorted(str(r.log_date) for r in clean.collect()) == ["2026-01-05", "2026-01-10", "2026-01-11"]
+
+
+def test_damaged_record_stops_the_stream(spark, sf_small, tmp_out):
+    schema = read_table(spark, sf_small, "log_events").drop("log_date").schema
     songs = stage_songs(read_table(spark, sf_small, "song_catalog"))
-    quarantine = os.path.join(tmp_out, "q")
-    out = streaming.stream_songplays(spark, os.path.join(tmp_out, "landing"), schema, songs,
-                                     os.path.join(tmp_out, "s"), os.path.join(tmp_out, "c"),
-                                     quarantine)
-    assert [r.userid for r in out.collect()] == [7]
-    assert [r.userid for r in spark.read.parquet(quarantine).collect()] == [None]
+    write_events(tmp_out, "2026-01-01", [dict(PLAY, ts=1), '{"page": "NextSong", "ts": 2, "use'])
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        streaming.stream_songplays(spark, tmp_out, schema, songs, Warehouse(spark), f"{tmp_out}/c")
