@@ -28,7 +28,7 @@ from starmart.llm.shared import few_rows
 from starmart.llm.tokens import words
 
 #: Words, pieces and token pairs that a worker keeps; beyond it the memory starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 2_500_000
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WHITE_RUN = regex.compile(r"\s{2,}")
 
