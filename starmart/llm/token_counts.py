@@ -14,10 +14,12 @@ For byte-level vocabularies whose words are split by the usual pattern
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -28,9 +30,10 @@ from starmart.llm.shared import few_rows
 from starmart.llm.tokens import words
 
 #: Words, pieces and token pairs that a worker keeps; beyond it the memory starts afresh.
-REMEMBERED = 2_500_000
+REMEMBERED = 1_500_000
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WHITE_RUN = regex.compile(r"\s{2,}")
+_LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
 
 def byte_letters() -> list[str]:
@@ -48,74 +51,92 @@ class PrefixCounter:
             spec = json.load(file)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         self.rank = {pair: i for i, pair in enumerate(merges)}
+        self.parts = {a + b: (a, b) for a, b in merges}
         self.letters = byte_letters()
-        self.tokens = {*self.letters, *(a + b for a, b in merges)}
-        self.longest = max(map(len, self.tokens))
-        self.special = [t["content"] for t in spec["added_tokens"]]
-        self.any_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.neighbours: dict[tuple[str, str], bool] = {}
+        self.tokens = ["", *dict.fromkeys([*self.letters, *(a + b for a, b in merges)])]
+        #: Finds all tokens in a text: by their ends, and of those with one end the longest first.
+        self.finder = ahocorasick.Automaton()
+        for number, token in enumerate(self.tokens[1:], 1):
+            self.finder.add_word(token, (number, len(token)))
+        self.finder.make_automaton()
+        special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
+        self.any_special = regex.compile("|".join(special) or r"(?!)")
+        self.unusual = regex.compile("|".join([r"\s{2,}", *_LONG_CONTRACTIONS, *special]))
+        self.neighbours: dict[int, bool] = {}
         self.pieces: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
-    def _merged(self, parts: list[str]) -> list[str]:
-        """Join neighbouring parts, always the earliest-learned pair first."""
-        while len(parts) > 1:
-            ranks = [self.rank.get(pair, 1 << 60) for pair in zip(parts, parts[1:])]
-            first = min(ranks)
-            if first == 1 << 60:
-                break
-            at = ranks.index(first)
-            parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2:]]
-        return parts
-
-    def _side_by_side(self, left: str, right: str) -> bool:
-        """Whether encoding the two tokens' text gives the two again; ``left`` may be nothing."""
-        pair = (left, right)
-        self.neighbours[pair] = self._merged([*left, *right]) == [t for t in pair if t]
-        return self.neighbours[pair]
-
-    def _piece_counts(self, piece: str) -> list[int] | bytes:
-        """Token counts after each code point of one piece, read as if nothing else followed."""
-        if piece in self.pieces:
-            return self.pieces[piece]
+    def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
+        """The parts a token passes through at one end (0: left, 1: right), each with the merge that ends it."""
+        found, until = [(token, math.inf)], self.parts.get(token)
+        while until:
+            token = until[side]
+            found.append((token, self.rank[until]))
+            until = self.parts.get(token)
+        return found
+
+    def _side_by_side(self, left: int, right: int) -> bool:
+        """Whether encoding the two tokens' text gives the two again; ``left`` may be nothing (0).
+
+        It does not if parts that meet at the border merge before either token takes them in.
+        """
+        ends, starts = self._edge(self.tokens[left], 1), self._edge(self.tokens[right], 0)
+        for a, a_until in ends:
+            for b, b_until in starts:
+                rank = self.rank.get((a, b))
+                if rank is not None and rank < a_until and rank <= b_until:
+                    return False
+        return True
+
+    def _piece_steps(self, piece: str) -> bytes:
+        """Changes of the count from code point to code point of one piece, read as if nothing else followed."""
+        # A piece that starts with a space is a whole word, known without that space.
+        memory, name = (self.known, piece[1:]) if piece[0] == " " else (self.pieces, piece)
+        if name in memory:
+            return memory[name]
         plain = piece.isascii() and piece.isprintable()
         encoded = [] if plain else [c.encode("utf-8", "replace") for c in piece]
         spelt = piece.replace(" ", self.letters[32]) if plain else "".join(
             self.letters[b] for b in b"".join(encoded))
-        tokens, neighbours = self.tokens, self.neighbours
-        last, counts = [""], [0]
-        for end in range(1, len(spelt) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = spelt[start:end]
-                if token in tokens:
-                    fits = neighbours.get((last[start], token))
-                    if fits or fits is None and self._side_by_side(last[start], token):
-                        last.append(token)
-                        counts.append(counts[start] + 1)
-                        break
-        found = counts[1:] if plain else [counts[end] for end in accumulate(map(len, encoded))]
+        neighbours, width = self.neighbours, len(self.tokens)
+        last, counts, reached = [0], [0], -1
+        for end, (token, size) in self.finder.iter(spelt):
+            if end > reached:
+                start = end + 1 - size
+                pair = last[start] * width + token
+                fits = neighbours.get(pair)
+                if fits is None:
+                    fits = neighbours[pair] = self._side_by_side(last[start], token)
+                if fits:
+                    last.append(token)
+                    counts.append(counts[start] + 1)
+                    reached = end
+        if not plain:
+            counts = [0, *(counts[end] for end in accumulate(map(len, encoded)))]
+        found = bytes([(b - a) & 255 for a, b in zip(counts, counts[1:])])
         if len(piece) <= 32:
-            self.pieces[piece] = bytes(found)
+            memory[name] = found
         return found
 
     def _counts(self, text: str) -> list[int]:
         """Counts after each code point of text without special tokens."""
         found, total = [], 0
         for match in _PIECE.finditer(text):
-            counts = self._piece_counts(match[0])
-            found += [total + c for c in counts]
-            total += counts[-1]
-            if match[0] in ("'re", "'ve", "'ll"):
+            found += (total + count_at(self._piece_steps(match[0]))[1:]).tolist()
+            total = found[-1]
+            if match[0] in _LONG_CONTRACTIONS:
                 found[-2] = total + 1  # a prefix ending in the middle has a sign and a letter
         for run in _WHITE_RUN.finditer(text):
             # The run's last character belongs to the word behind it; a prefix
             # that ends inside the run has all of its white space in one piece.
             before = found[run.start() - 1] if run.start() else 0
-            found[run.start():run.end()] = [before + c for c in self._piece_counts(run[0])]
+            found[run.start():run.end()] = (before + count_at(self._piece_steps(run[0]))[1:]).tolist()
         return found
 
     def steps(self, word: str) -> bytes:
         """Changes of the count from code point to code point of one word, one signed byte each."""
+        if not self.unusual.search(word):
+            return b"".join(map(self._piece_steps, _PIECE.findall(word)))
         found: list[int] = []
         for match in self.any_special.finditer(word):
             start, before = len(found), found[-1] if found else 0
