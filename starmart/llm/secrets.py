@@ -47,6 +47,11 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> Da
                        F.explode(F.transform(found, with_place)).alias("_found")).select("id", "path", "_found.*")
 
 
+def _matches(pattern: str, text: Column) -> Column:
+    """1.0 where ``text`` holds ``pattern``, else 0.0; NULL holds nothing."""
+    return F.coalesce(text.rlike(pattern), F.lit(False)).cast("double")
+
+
 def describe(found: DataFrame, dictionary: list[str]) -> DataFrame:
     """Add the forest's features to rows with ``candidate``, ``before`` and ``path``."""
     text, before = F.col("candidate"), F.coalesce("before", F.lit(""))
@@ -57,14 +62,13 @@ def describe(found: DataFrame, dictionary: list[str]) -> DataFrame:
     known = F.filter(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{3,}"), F.lit(0)),
                      lambda word: word.isin(dictionary))
     length = F.length(text)
-    yes = lambda pattern, where: F.coalesce(where.rlike(pattern), F.lit(False)).cast("double")
     return found.withColumns({
         "length": length.cast("double"), "changes": (runs - 1) / length,
         "variety": F.size(F.array_distinct(F.split(text, ""))) / length,
         "digits": F.length(F.regexp_replace(text, "[^0-9]", "")) / length,
         "words": F.length(F.array_join(known, "")) / length,
-        "sample_path": yes(SAMPLE_PATHS, F.col("path")), "secret_word": yes(SECRET_WORDS, before),
-        "assigned": yes(r"[=:]\s*[\"']?$", before), "code_word": yes(CODE_WORDS, before)})
+        "sample_path": _matches(SAMPLE_PATHS, F.col("path")), "secret_word": _matches(SECRET_WORDS, before),
+        "assigned": _matches(r"[=:]\s*[\"']?$", before), "code_word": _matches(CODE_WORDS, before)})
 
 
 def neighbourhood_words(labelled: DataFrame) -> list[str]:
