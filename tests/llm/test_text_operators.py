@@ -50,7 +50,10 @@ def test_language_identification(spark, sf_mid):
 def test_benchmark_copies(spark):
     draw = random.Random(5)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(400)]
-    text = lambda n: " ".join(draw.choices(words, k=n))
+
+    def text(n):
+        return " ".join(draw.choices(words, k=n))
+
     items = [(i, text(30)) for i in range(5)] + [(8, None), (9, "too short")]
     edited = items[1][1].split()
     edited[4], edited[12:13], edited[20] = "new", [], "other"
@@ -67,7 +70,10 @@ def test_benchmark_copies(spark):
 
 def test_secrets(spark):
     """All keys and labelled findings are made up for this test."""
-    code = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+
+    def code(i):
+        return hashlib.sha1(str(i).encode()).hexdigest()
+
     labelled = spark.createDataFrame(
         [(code(i), "the token = \"", "src", True) for i in range(60)]
         + [(code(i), "as of commit ", "src", False) for i in range(60, 120)]
@@ -78,5 +84,8 @@ def test_secrets(spark):
          (4, "", None), (5, "x " * 60_000 + f"token = \"{code(502)}\"", None), (6, "internationalisations", "a")],
         "doc_id long, text string, source string")
     got = {(r.doc_id, r.start, r.secret_sha256) for r in find_secrets(docs, labelled).collect()}
-    sha = lambda i: hashlib.sha256(code(i).encode()).hexdigest()
+
+    def sha(i):
+        return hashlib.sha256(code(i).encode()).hexdigest()
+
     assert got == {(1, 14, sha(500)), (5, 120_010, sha(502))}
