@@ -13,10 +13,13 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 #: Words whose ids a worker keeps; beyond it the memory starts afresh.
 REMEMBERED = 500_000
+#: New words handed to the tokenizer as one text, with a special token between each two.
+JOINED = 16
 
 # A space behind white space belongs to the same run of white space.
 _SPACE_RUN = re.compile(r"\s ")
@@ -50,12 +53,27 @@ class WordEncoder:
             self.lead = " "
         elif split == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]:
             self.lead = ""
+        #: A special token to put between words: the tokenizer encodes what lies on either side alone.
+        self.between = next(((t["content"], t["id"]) for t in spec["added_tokens"]
+                             if t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"])), None)
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, some: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids."""
+        mark, mark_id = self.between or ("", -1)
+        alone = [w for w in some if mark in w]
+        yield from zip(alone, self._encode([self.lead + w for w in alone]))
+        rest = [w for w in some if mark not in w]
+        groups = [rest[at:at + JOINED] for at in range(0, len(rest), JOINED)]
+        for group, ids in zip(groups, self._encode([mark.join(self.lead + w for w in g) for g in groups])):
+            marks = [at for at, token in enumerate(array("I", ids)) if token == mark_id]
+            for word, start, end in zip(group, [-1, *marks], [*marks, len(ids) // 4]):
+                yield word, ids[4 * start + 4:4 * end]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; NULL counts as empty."""
         if self.lead is None:
@@ -66,8 +84,7 @@ class WordEncoder:
         known = self.known
         new = list(set().union(*(w[1:] for w in cut)).difference(known))
         for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            known.update(zip(some, self._encode([self.lead + w for w in some])))
+            known.update(self._encode_words(new[at:at + 10_000]))
         first = self._encode([w[0] for w in cut])
         return [a + b"".join(map(known.__getitem__, w[1:])) for a, w in zip(first, cut)]
 
