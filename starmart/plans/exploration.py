@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import codes, immigration, profiling
+from starmart.operators import codes, immigration, profiling, travel_reports
 from starmart.sources.csv import read_csv_infer
 from starmart.sources.tables import RAW_TABLES, read_table
 
@@ -122,3 +122,20 @@ def arrivals_vs_demographics_job(spark: SparkSession, root: str) -> DataFrame:
 def temperature_by_country_year_job(spark: SparkSession, root: str) -> DataFrame:
     """Yearly mean temperature per country."""
     return immigration.temperature_by_country_year(read_table(spark, root, "city_temperatures"))
+
+
+def overstays_by_country_job(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors who left after their permitted stay, per country of citizenship."""
+    return travel_reports.overstays(read_table(spark, root, "immigration"), _lookup(spark, root))
+
+
+def state_travel_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals, airports and population per state."""
+    return travel_reports.state_profile(
+        _lookup(spark, root), read_table(spark, root, "immigration"),
+        read_table(spark, root, "airport_codes"), read_table(spark, root, "city_demographics"))
+
+
+def city_warming_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Degrees per decade by which each city warms."""
+    return travel_reports.warming_trend(read_table(spark, root, "city_temperatures"))

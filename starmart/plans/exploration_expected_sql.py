@@ -231,3 +231,37 @@ SELECT country, CAST(year(dt) AS INTEGER) AS year, avg(averagetemperature) AS av
        count(*) AS months
 FROM city_temperatures WHERE averagetemperature IS NOT NULL
 GROUP BY country, year(dt)"""
+
+OVERSTAYS_BY_COUNTRY_SQL = f"""WITH {_LOOKUP},
+stays AS (
+  SELECT i94cit, CAST(DATE '1960-01-01' + CAST(depdate AS INTEGER) AS DATE) AS left_on,
+         CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) AS until
+  FROM immigration
+), counts AS (
+  SELECT i94cit, count(*) AS arrivals, count(until) AS limited,
+         count(*) FILTER (WHERE left_on > until) AS overstayed,
+         count(*) FILTER (WHERE until IS NOT NULL AND left_on IS NULL) AS not_departed
+  FROM stays GROUP BY i94cit
+)
+SELECT CAST(i94cit AS INTEGER) AS citizenship_code, label AS citizenship, arrivals, limited, overstayed, not_departed
+FROM counts LEFT JOIN lookup ON domain = 'i94cntyl' AND code = {_code_text('i94cit')}"""
+
+STATE_TRAVEL_PROFILE_SQL = f"""WITH {_LOOKUP},
+cities AS ({CITY_DEMOGRAPHICS_WIDE_SQL})
+SELECT code AS state_code, label AS state,
+       (SELECT count(*) FROM immigration WHERE i94addr = code) AS arrivals,
+       (SELECT count(*) FROM airport_codes WHERE iso_region = 'QX-' || code AND type <> 'closed') AS airports,
+       (SELECT CAST(sum(total_population) AS BIGINT) FROM cities WHERE state_code = code) AS population,
+       (SELECT CAST(sum(foreign_born) AS BIGINT) FROM cities WHERE state_code = code) AS foreign_born
+FROM lookup WHERE domain = 'i94addrl'"""
+
+CITY_WARMING_TREND_SQL = """
+WITH r AS (
+  SELECT *, year(dt) + (month(dt) - 1) / 12.0::DOUBLE AS t,
+         averagetemperature - avg(averagetemperature)
+           OVER (PARTITION BY city, country, latitude, longitude, month(dt)) AS anomaly
+  FROM city_temperatures WHERE averagetemperature IS NOT NULL
+)
+SELECT city, country, latitude, longitude, count(*) AS readings,
+       CASE WHEN min(t) < max(t) THEN 10 * regr_slope(anomaly, t) END AS trend_per_decade
+FROM r GROUP BY city, country, latitude, longitude"""

@@ -154,3 +154,46 @@ WITH keys AS (
 SELECT play_date, count(*) AS plays, count(*) FILTER (WHERE hit) AS matched_plays,
        count(*) FILTER (WHERE hit) / count(*) AS match_rate
 FROM m GROUP BY play_date"""
+
+SONG_SKIPS_SQL = """
+WITH p AS (
+  SELECT sessionid, ts, song, artist, round(length) AS length
+  FROM (SELECT DISTINCT * FROM log_events) WHERE page = 'NextSong'
+), followed AS (
+  SELECT *, min(ts) OVER (PARTITION BY sessionid ORDER BY ts
+                          RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_ts
+  FROM p
+)
+SELECT song, artist, count(*) AS plays, count(next_ts) AS followed,
+       count(*) FILTER (WHERE next_ts < ts + 1000 * length) AS skipped
+FROM followed WHERE song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL
+GROUP BY song, artist"""
+
+ARTIST_PAYOUTS_SQL = f"""
+WITH p AS (
+  SELECT strftime({_START.format(ms='ts')}, '%Y-%m') AS payout_month, {_UID} AS userid, artist
+  FROM (SELECT DISTINCT * FROM log_events)
+  WHERE page = 'NextSong' AND level = 'paid' AND artist IS NOT NULL
+), shares AS (
+  SELECT *, 1.0::DOUBLE / count(*) OVER (PARTITION BY payout_month, userid) AS share
+  FROM p WHERE userid IS NOT NULL
+)
+SELECT payout_month, artist, count(DISTINCT userid) AS listeners, count(*) AS plays, sum(share) AS payout
+FROM shares GROUP BY payout_month, artist"""
+
+RESCUED_PLAYS_SQL = """
+WITH p AS (
+  SELECT song, artist, CAST(round(length) AS BIGINT) AS length FROM log_events WHERE page = 'NextSong'
+), s AS (
+  SELECT title, artist_name, song_id, CAST(round(duration) AS BIGINT) AS duration FROM song_catalog
+), missed AS (
+  SELECT song, artist, length, count(*) AS plays FROM p
+  WHERE song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM s WHERE s.title = p.song AND s.artist_name = p.artist AND s.duration = p.length)
+  GROUP BY song, artist, length
+)
+SELECT song, artist, length, plays, song_id AS songid, duration - length AS seconds_off
+FROM missed JOIN s ON lower(trim(title)) = lower(trim(song)) AND lower(trim(artist_name)) = lower(trim(artist))
+                  AND abs(duration - length) <= 2
+QUALIFY row_number() OVER (PARTITION BY song, artist, length
+                           ORDER BY abs(duration - length), song_id, duration - length) = 1"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import digits_to_int
-from starmart.operators import listening, star
+from starmart.operators import listening, song_reports, star
 from starmart.operators.loaders import Warehouse
 from starmart.operators.staging import stage_events, stage_songs
 from starmart.sources.tables import read_table
@@ -117,3 +117,19 @@ def catalog_match_rate_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily share of plays that found a catalog record: a check on the catalog's coverage."""
     return listening.catalog_match_rate_by_day(
         _staged(spark, root), stage_songs(read_table(spark, root, "song_catalog")))
+
+
+def song_skips_job(spark: SparkSession, root: str) -> DataFrame:
+    """How often listeners skip each song."""
+    return song_reports.song_skips(_log(spark, root))
+
+
+def artist_payouts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly royalty statement per artist."""
+    return song_reports.artist_payouts(_log(spark, root))
+
+
+def rescued_plays_job(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog songs proposed for plays that narrowly missed them."""
+    return song_reports.rescued_plays(_traced_fact(spark, root),
+                                      stage_songs(read_table(spark, root, "song_catalog")))

@@ -29,6 +29,9 @@ CASES = [
     (jobs.city_demographics_wide_job, ref.CITY_DEMOGRAPHICS_WIDE_SQL),
     (jobs.arrivals_vs_demographics_job, ref.ARRIVALS_VS_DEMOGRAPHICS_SQL),
     (jobs.temperature_by_country_year_job, ref.TEMPERATURE_BY_COUNTRY_YEAR_SQL),
+    (jobs.overstays_by_country_job, ref.OVERSTAYS_BY_COUNTRY_SQL),
+    (jobs.state_travel_profile_job, ref.STATE_TRAVEL_PROFILE_SQL),
+    (jobs.city_warming_trend_job, ref.CITY_WARMING_TREND_SQL),
 ]
 
 

@@ -26,6 +26,9 @@ CASES = [
     (jobs.upsert_users_latest_job, ref.UPSERT_USERS_LATEST_SQL),
     (jobs.weekly_retention_job, ref.WEEKLY_RETENTION_SQL),
     (jobs.catalog_match_rate_by_day_job, ref.CATALOG_MATCH_RATE_BY_DAY_SQL),
+    (jobs.song_skips_job, ref.SONG_SKIPS_SQL),
+    (jobs.artist_payouts_job, ref.ARTIST_PAYOUTS_SQL),
+    (jobs.rescued_plays_job, ref.RESCUED_PLAYS_SQL),
 ]
 
 
