@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.buckets import pairs_in_buckets
-from starmart.llm.components import connected_components
+from starmart.llm.buckets import groups_in_buckets
 from starmart.llm.shared import materialise
 from starmart.operators.skew import join_groups
 
@@ -49,11 +48,8 @@ def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.withColumn("line_hash", F.xxhash64("line"))
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs of hashes of different lines whose shingle sets are similar enough."""
-    shingled = lines.select(F.col("line_hash").alias("id"), line_shingles(F.col("line")).alias("shingles"))
-    bands = shingled.select("id", F.explode(line_bands(F.col("shingles"))).alias("key"))
-    pairs = materialise(pairs_in_buckets(bands), "line-pairs")
+def similar_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs of line hashes whose shingle sets are similar enough."""
     wanted = materialise(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct(), "paired-lines")
     needed = lines.join(wanted, "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
     sets = materialise(needed.select("line_hash", line_shingles(F.col("line")).alias("shingles")), "line-shingles")
@@ -62,11 +58,18 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     return both.where(100 * shared >= SIMILAR * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
+def line_groups(lines: DataFrame) -> DataFrame:
+    """Hashes of lines linked by similarity (``node``) with the smallest of their group (``component``)."""
+    shingled = lines.select(F.col("line_hash").alias("id"), line_shingles(F.col("line")).alias("shingles"))
+    bands = shingled.select("id", F.explode(line_bands(F.col("shingles"))).alias("key"))
+    return groups_in_buckets(bands, lambda pairs: similar_lines(pairs, lines))
+
+
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The numbers of the lines to drop (``dropped``) per document that has any."""
     lines = corpus_lines(docs, id_col, text_col)
     places = materialise(lines.select("id", "text_hash", "line_no", "line_hash"), "line-places")
-    groups = connected_components(similar_lines(lines)).toDF("line_hash", "group")
+    groups = line_groups(lines).toDF("line_hash", "group")
     member = F.coalesce("group", "line_hash").alias("group")
     grouped = join_groups(places, groups, ["line_hash"], F.xxhash64("id", "line_no")).select(
         "id", "text_hash", "line_no", member)

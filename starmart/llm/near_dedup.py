@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.buckets import pairs_in_buckets
-from starmart.llm.components import connected_components
+from starmart.llm.buckets import groups_in_buckets
 from starmart.llm.shared import few_rows, materialise
 from starmart.operators.skew import join_groups
 
@@ -119,12 +118,12 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                                   "same binary, registers binary")
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs of ids whose sketches agree on all registers of a band."""
+def sketch_bands(sketches: DataFrame) -> DataFrame:
+    """``id`` and ``key`` of every band; sketches that agree on all registers of a band share its key."""
     width = 2 * ROWS
     bands = sketches.select("id", F.posexplode(F.array(*[
         F.substring("registers", width * band + 1, width) for band in range(BANDS)])).alias("band", "part"))
-    return pairs_in_buckets(bands.select("id", F.xxhash64("band", "part").alias("key")))
+    return bands.select("id", F.xxhash64("band", "part").alias("key"))
 
 
 def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -177,8 +176,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     firsts = members.where("id = first and n_shingles > 0").select("id").distinct()
     sketches = signed.join(firsts, "id", "left_semi").dropDuplicates(["id"])
-    pairs = materialise(likely_pairs(candidate_pairs(sketches), sketches), "likely-pairs")
-    components = connected_components(confirmed_links(pairs, docs, id_col, text_col))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return confirmed_links(materialise(likely_pairs(pairs, sketches), "likely-pairs"), docs, id_col, text_col)
+
+    components = groups_in_buckets(sketch_bands(sketches), similar)
 
     labelled = join_groups(members, components.toDF("first", "component"), ["first"], F.col("id"))
     component = F.coalesce("component", "first")

@@ -69,6 +69,17 @@ def test_near_duplicates(spark, texts):
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i, _ in texts}
 
 
+def test_independently_edited_copies_join_their_original(spark):
+    base, rows = prose(11, 1000), []
+    for i in range(300):
+        copy = list(base)
+        for at in random.Random(i).sample(range(1000), 22):
+            copy[at] = f"changed{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    got = near_duplicates(table(spark, [*rows, (300, " ".join(base))])).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 301
+
+
 def test_sketch_estimates_similarity():
     words = prose(3, 3000)
     a, b = (shingle_set(" ".join(w)) for w in (words[:2600], words[400:]))
