@@ -1,11 +1,10 @@
 """Finding copies of benchmark items in training documents, edited ones included.
 
-Three-word shingles of the items are looked up in every document.  Each place
-where an item's shingles line up is kept as a short passage; after the whole
-corpus has been read, shingles that are far more common than the rest of their
-item (set phrases) stop counting as seeds.  Passages with a seed left are
-aligned with the item word by word (Smith-Waterman), so replaced, added and
-missing words lower the score without hiding the copy.
+Three-word shingles of the items are looked up in every document.  Each short
+passage where an item's shingles line up and that shares enough words with the
+item to reach the limit is aligned with it word by word (Smith-Waterman), so
+replaced, added and missing words lower the score without hiding the copy.
+What is found in a document does not depend on the other documents.
 
 Items are taken in blocks of bounded size, each of which is sent to all tasks.
 """
@@ -20,15 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import few_rows, materialise
+from starmart.llm.shared import few_rows
 
 SEED_WORDS = 3
 #: Items with fewer words cannot be told from chance and match nothing.
 LEAST_WORDS = 8
 #: Words that must align: this share of the item, or as many as ENOUGH_WORDS of a long one.
 SHARE, ENOUGH_WORDS = 0.5, 40
-#: Seeds found in more than COMMON times as many passages as the item's rarer ones are set phrases.
-COMMON = 20
 #: Bytes of item text in one block.
 BLOCK_BYTES = 8 << 20
 
@@ -68,6 +65,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def least_score(item: np.ndarray) -> float:
+    """The alignment score from which a passage is a copy of ``item``."""
+    return min(SHARE * len(item), ENOUGH_WORDS)
+
+
 class ItemBlock:
     """Benchmark items with their shingles sorted for look-up."""
 
@@ -81,23 +83,33 @@ class ItemBlock:
         self.marked = np.zeros(1 << 20, bool)
         self.marked[self.seeds >> np.uint64(44)] = True
 
-    def passages(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, list[int]]]:
-        """Stretches of ``words`` where an item's shingles line up: item, start, words, seeds found."""
+    def passages(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Stretches of ``words`` where an item's shingles line up: item, start, words."""
         own = shingles(words)
         at = np.flatnonzero(self.marked[own >> np.uint64(44)])
         first, last = (np.searchsorted(self.seeds, own[at], side) for side in ("left", "right"))
         lines = defaultdict(list)
         for place, lo, hi in zip(at[last > first], first[last > first], last[last > first]):
             for seed in range(lo, hi):
-                lines[int(self.item[seed])].append((int(place) - int(self.place[seed]), seed))
+                lines[int(self.item[seed])].append(int(place) - int(self.place[seed]))
         for item, found in lines.items():
             found.sort()
             length = len(self.items[item])
-            cuts = [0, *(i for i in range(1, len(found)) if found[i][0] - found[i - 1][0] > length // 2), len(found)]
+            cuts = [0, *(i for i in range(1, len(found)) if found[i] - found[i - 1] > length // 2), len(found)]
             for lo, hi in zip(cuts, cuts[1:]):
-                start = max(0, found[lo][0] - length // 4)
-                end = found[hi - 1][0] + length + length // 4
-                yield item, start, words[start:end], sorted({seed for _, seed in found[lo:hi]})
+                start = max(0, found[lo] - length // 4)
+                end = found[hi - 1] + length + length // 4
+                yield item, start, words[start:end]
+
+    def copies(self, words: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
+        """Copies of items in ``words``: item, score, first and end word."""
+        for item, start, passage in self.passages(words):
+            own = self.items[item]
+            # Every matching word of the item occurs in the passage, so fewer cannot reach the limit.
+            if np.isin(own, passage).sum() >= least_score(own):
+                best, end = align(own, passage)
+                if best >= least_score(own):
+                    yield item, best / len(own), start + max(0, end - len(own)), start + end
 
 
 def _find_in_block(docs: DataFrame, keys: list, block: ItemBlock) -> DataFrame:
@@ -106,40 +118,14 @@ def _find_in_block(docs: DataFrame, keys: list, block: ItemBlock) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
-            rows = [(owner, item, start, passage.view(np.int64), seeds)
-                    for owner, text in enumerate(batch.column("text").to_pylist())
-                    for item, start, passage, seeds in block.passages(word_hashes(text))]
-            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()))
-            owner, *found = (pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds))
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(owner), *found],
-                                             names=["id", "item", "start", "passage", "seeds"])
-
-    passages = materialise(docs.mapInArrow(
-        look_up, f"id {id_type}, item int, start long, passage array<long>, seeds array<int>"), "passages")
-    counted = passages.select(F.explode("seeds").alias("seed")).groupBy("seed").count().collect()
-    times = np.zeros(len(block.seeds), np.int64)  # one entry per shingle of the block
-    for row in counted:
-        times[row["seed"]] = row["count"]
-    usual = np.array([np.quantile(times[block.item == i], 0.25) if (block.item == i).any() else 0
-                      for i in range(len(block.items))])
-    rare = times <= COMMON * (usual[block.item] + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in few_rows(batches):
-            rows = []
-            for i, (item, start, passage, seeds) in enumerate(zip(*(
-                    batch.column(c).to_pylist() for c in ("item", "start", "passage", "seeds")))):
-                if rare[seeds].any():
-                    words = block.items[item]
-                    best, end = align(words, np.array(passage, np.int64).view(np.uint64))
-                    if best >= min(SHARE * len(words), ENOUGH_WORDS):
-                        rows.append((i, item, best / len(words), start + max(0, end - len(words)), start + end))
+            rows = [(owner, *copy) for owner, text in enumerate(batch.column("text").to_pylist())
+                    for copy in block.copies(word_hashes(text))]
             kinds = (pa.int32(), pa.int32(), pa.float64(), pa.int64(), pa.int64())
             owner, *found = (pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds))
             yield pa.RecordBatch.from_arrays([batch.column("id").take(owner), *found],
                                              names=["id", "item", "score", "first_word", "end_word"])
 
-    found = passages.mapInArrow(score, f"id {id_type}, item int, score double, first_word long, end_word long")
+    found = docs.mapInArrow(look_up, f"id {id_type}, item int, score double, first_word long, end_word long")
     best = F.max_by(F.struct("score", "first_word", "end_word"), F.struct("score", -F.col("first_word")))
     names = docs.sparkSession.createDataFrame(list(enumerate(keys)), f"item int, item_id {_key_type(keys)}")
     return (found.groupBy("id", "item").agg(best.alias("best")).join(names, "item")

@@ -68,6 +68,19 @@ def test_benchmark_copies(spark):
     assert contaminated(found.select("doc_id", F.lit("x").alias("text")), none).collect() == []
 
 
+def test_copies_of_an_edited_item_are_found_however_many(spark):
+    item = [f"word{i}" for i in range(40)]
+    edited = [f"new{i}" if i in (5, 14, 23, 32) else word for i, word in enumerate(item)]
+    part = [*item[:4], "other", "end"]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item[:4] + list("abcd")))],
+                                  "item_id long, text string")
+    for copies in (20, 21, 1000):
+        docs = spark.createDataFrame([(i, " ".join([f"start{i}", *edited])) for i in range(copies)]
+                                     + [(copies + i, " ".join(part)) for i in range(copies)], "doc_id long, text string")
+        found = {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()}
+        assert found == {(i, k) for i in range(copies) for k in (1, 2)} | {(copies + i, 2) for i in range(copies)}
+
+
 def test_secrets(spark):
     """All keys and labelled findings are made up for this test."""
 
