@@ -9,6 +9,7 @@ one reads it, so a stopped run can resume from the last finished stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.decontaminate import contaminated
 from starmart.llm.exact_dedup import exact_duplicates
@@ -23,29 +24,46 @@ SEQUENCE_TOKENS = 2048
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: those without text or letters."""
+    """Drop documents in which no language can be recognised: those without text or letters.
+
+    If no document names its language, there is none to recognise and every text with letters stays.
+    """
     model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     named = identify_language(docs, model)
     return named.where(named["lang_pred"] != UNKNOWN).select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells rows apart by id and text; rows without an id come last."""
+    return docs.withColumn("row_key", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.coalesce(F.md5("text"), F.lit("")).alias("digest")))
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text but for white space, keep one."""
-    groups = materialise(exact_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies")
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents with the same text but for white space, keep one; of repeated rows too."""
+    keyed = with_row_key(docs)
+    groups = materialise(exact_duplicates(keyed, "row_key").where("group_size > 1").select("row_key", "kept"), "copies")
+    alone = keyed.join(groups.select("row_key").distinct(), "row_key", "left_anti")
+    first = keyed.join(groups.where("kept").select("row_key").distinct(), "row_key", "left_semi")
+    return alone.union(first.dropDuplicates(["row_key"]).select(alone.columns)).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents, keep one."""
-    groups = materialise(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    groups = near_duplicates(keyed, "row_key").where("not kept").select("row_key").distinct()
+    return keyed.join(materialise(groups, "near-copies"), "row_key", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    found = contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    found = materialise(found.select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    found = contaminated(keyed, read_table(spark, sf_dir, "benchmark"), "row_key")
+    found = materialise(found.select("row_key").distinct(), "contaminated")
+    return keyed.join(found, "row_key", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
