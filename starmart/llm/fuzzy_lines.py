@@ -1,7 +1,7 @@
 """Removing lines that nearly repeat another line of the corpus.
 
-A line is described by character shingles: the eight characters from the start
-of each word on (of each sign in scripts without spaces).  Its MinHash signature
+A line is described by its character shingles: the eight characters from every
+place on; a shorter line is one shingle.  Its MinHash signature
 is the smallest of their hashes in ascending order, and each two neighbours in
 it form a band; lines that share a band are candidates.  The exact similarity
 of the shingle sets confirms each pair, and of every group of linked lines only
@@ -23,7 +23,7 @@ from starmart.operators.skew import join_groups
 #: Links need shared / all shingles of at least SIMILAR / 100.
 SIMILAR = 75
 BANDS = 16
-SHINGLE = r"(?=(\S.{0,7}))(?:\p{IsIdeographic}|[^\s\p{IsIdeographic}]+)"
+SHINGLE = r"(?s)(?=(.{8}|^.{1,7}\z))."
 
 
 def line_shingles(line: Column) -> Column:

@@ -97,6 +97,15 @@ def test_repeated_lines(spark):
                    5: (1, 0, ""), 6: (1, 1, "")}
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    thai = "ภาษาไทยเขียนติดกัน"
+    rows = [(1, "https://one.example/first/page"), (2, "https://two.example/other/text"), (3, "Andththwhes."),
+            (4, "Andththwhwh."), (5, thai + "โดยไม่มีช่องว่างระหว่างคำ"), (6, thai + "และอ่านจากซ้ายไปขวาเสมอ"), (7, "short"),
+            (8, "shore"), (9, "short")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, rows)).collect()}
+    assert got == dict(rows) | {9: ""}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 95), (95, 91), (7, 7)], "a long, b long")
     got = {(r.node, r.component) for r in connected_components(links).collect()}
