@@ -1,6 +1,6 @@
 """Finding secrets (keys, tokens) in texts, with a forest that removes false alarms.
 
-Long runs of key characters holding a digit are candidates.  A random forest,
+Long runs of key characters are candidates, each at every place where it stands.  A random forest,
 trained on findings that people have labelled, looks at a candidate's length,
 how often its characters change kind, how much of it is dictionary words, the
 path it comes from and the words before it.  DataFrame expressions only.
@@ -16,7 +16,7 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*[0-9])[A-Za-z0-9+/=_-]{16,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{16,}"
 #: Characters before a candidate that count as its neighbourhood.
 NEIGHBOURHOOD = 40
 #: Most frequent words of the labelled neighbourhoods that form the dictionary.
@@ -33,18 +33,26 @@ FEATURES = ["length", "changes", "variety", "digits", "words", "sample_path", "s
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
-    """Every different candidate of every text: id, path, ``candidate``, ``before``, ``start`` (from 1)."""
-    text = F.col(text_col)
-
-    def with_place(found: Column) -> Column:
-        start = F.instr(text, found)
+    """Every candidate at every place: id, path, ``candidate``, ``before``, ``start`` (from 1)."""
+    text = F.col("text")
+    # The text between the candidates tells where each one starts.
+    steps = F.zip_with(F.transform("found", F.length), F.transform(F.split(text, CANDIDATE, -1), F.length),
+                       lambda length, gap: F.struct(gap.alias("gap"), F.coalesce(length, F.lit(0)).alias("length")))
+    ends = F.aggregate(steps, F.array(F.lit(1)), lambda done, step: F.concat(
+        done, F.array(F.element_at(done, -1) + step["gap"] + step["length"])))
+
+    def with_place(found: Column, at: Column) -> Column:
+        start = F.get("ends", at + 1) - F.length(found)
         before = F.substring(text, F.greatest(start - NEIGHBOURHOOD, F.lit(1)),
                              F.least(start - 1, F.lit(NEIGHBOURHOOD)))
         return F.struct(found.alias("candidate"), before.alias("before"), start.alias("start"))
 
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-    return docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"),
-                       F.explode(F.transform(found, with_place)).alias("_found")).select("id", "path", "_found.*")
+    runs = docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"),
+                       F.col(text_col).alias("text"),
+                       F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)).alias("found"))
+    placed = runs.where(F.size("found") > 0).withColumn("ends", ends)
+    return placed.select("id", "path", F.explode(F.transform("found", with_place)).alias("_found")).select(
+        "id", "path", "_found.*")
 
 
 def _matches(pattern: str, text: Column) -> Column:
@@ -96,7 +104,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
 
     ``labelled`` holds earlier findings: ``candidate``, ``before`` (the text in
     front of it), ``path`` and ``is_secret``, of both kinds.  Returns one row
-    per document and secret: the id, ``start`` (first place, from 1),
+    per place of a secret: the id, ``start`` (from 1),
     ``length``, ``secret_sha256`` (never the secret itself) and
     ``probability``.  NULL and empty texts hold none; a NULL path or
     neighbourhood counts as empty.  Rows repeating an id are reported each.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.decontaminate import contaminated
 from starmart.llm.language_id import fit_language_model, identify_language
-from starmart.llm.secrets import find_secrets
+from starmart.llm.secrets import candidates, find_secrets
 from starmart.llm.warc import read_index, read_records, write_archives
 
 
@@ -102,3 +102,19 @@ def test_secrets(spark):
         return hashlib.sha256(code(i).encode()).hexdigest()
 
     assert got == {(1, 14, sha(500)), (5, 120_010, sha(502))}
+
+
+def test_secrets_at_every_place(spark):
+    """All keys and labelled findings are made up for this test."""
+    code, letters = hashlib.sha1(b"1").hexdigest(), "QWHZKXJVBNMPLRTD"
+    text = f"é commit {code} then token = \"{code}\" and password = {letters}"
+    docs = spark.createDataFrame([(1, text, None), (2, code, "a"), (3, "short", "a")],
+                                 "doc_id long, text string, source string")
+    got = {(r.id, r.candidate, r.start, r.before) for r in candidates(docs, "doc_id", "text", "source").collect()}
+    places = [(code, text.index(code)), (code, text.rindex(code)), (letters, text.index(letters))]
+    assert got == {(1, c, at + 1, text[max(at - 40, 0):at]) for c, at in places} | {(2, code, 1, "")}
+    labelled = spark.createDataFrame(
+        [(hashlib.sha1(str(i).encode()).hexdigest(), before, None, secret) for i in range(60)
+         for before, secret in (("the token = \"", True), ("as of commit ", False))],
+        "candidate string, before string, path string, is_secret boolean")
+    assert (1, places[1][1] + 1) in {(r.doc_id, r.start) for r in find_secrets(docs, labelled).collect()}
