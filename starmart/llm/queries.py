@@ -11,6 +11,7 @@ from starmart.llm.fuzzy_lines import drop_repeated_lines
 from starmart.llm.language_id import fit_language_model, identify_language
 from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.packing import pack_documents
+from starmart.llm.simhash import simhash_duplicates
 from starmart.llm.token_counts import prefix_tokens
 from starmart.llm.token_files import read_token_set, write_token_set
 from starmart.llm.tokens import tokenizer_file
@@ -47,6 +48,11 @@ def near_duplicate_documents(spark: SparkSession, data_root: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_root, "documents"))
 
 
+def documents_with_near_fingerprints(spark: SparkSession, data_root: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash_duplicates(read_table(spark, data_root, "documents"))
+
+
 def document_token_counts(spark: SparkSession, data_root: str) -> DataFrame:
     """Token count of every document and whether it exceeds 1,024 tokens."""
     return prefix_tokens(read_table(spark, data_root, "documents"), tokenizer_file("byte_bpe_50k.json"),
