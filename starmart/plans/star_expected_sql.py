@@ -73,31 +73,31 @@ time_dim AS (
   FROM songplays
 )"""
 
-_ALL = ",".join([_STAGED_EVENTS, _STAGED_SONGS, _PLAYS, _FACT, _USERS, _SONGS, _ARTISTS, _TIME])
+STAR_TABLES_CTE = ",".join([_STAGED_EVENTS, _STAGED_SONGS, _PLAYS, _FACT, _USERS, _SONGS, _ARTISTS, _TIME])
 _FACT_COLUMNS = "playid, start_time, userid, level, songid, artistid, sessionid, location, user_agent"
 
 STAGE_EVENTS_SQL = f"WITH {_STAGED_EVENTS} SELECT * FROM staged_events"
 
 STAGE_SONGS_SQL = f"WITH {_STAGED_SONGS} SELECT * FROM staged_songs"
 
-SONGPLAYS_FACT_SQL = f"WITH {_ALL} SELECT {_FACT_COLUMNS} FROM songplays"
+SONGPLAYS_FACT_SQL = f"WITH {STAR_TABLES_CTE} SELECT {_FACT_COLUMNS} FROM songplays"
 
-USERS_DIMENSION_SQL = f"WITH {_ALL} SELECT * FROM users"
+USERS_DIMENSION_SQL = f"WITH {STAR_TABLES_CTE} SELECT * FROM users"
 
-SONGS_DIMENSION_SQL = f"WITH {_ALL} SELECT * FROM songs"
+SONGS_DIMENSION_SQL = f"WITH {STAR_TABLES_CTE} SELECT * FROM songs"
 
-ARTISTS_DIMENSION_SQL = f"WITH {_ALL} SELECT * FROM artists"
+ARTISTS_DIMENSION_SQL = f"WITH {STAR_TABLES_CTE} SELECT * FROM artists"
 
-TIME_DIMENSION_SQL = f"WITH {_ALL} SELECT * FROM time_dim"
+TIME_DIMENSION_SQL = f"WITH {STAR_TABLES_CTE} SELECT * FROM time_dim"
 
-STAR_ROW_COUNTS_SQL = f"""WITH {_ALL}
+STAR_ROW_COUNTS_SQL = f"""WITH {STAR_TABLES_CTE}
 SELECT 'songplays' AS table_name, count(*) AS row_count FROM songplays
 UNION ALL SELECT 'users', count(*) FROM users
 UNION ALL SELECT 'songs', count(*) FROM songs
 UNION ALL SELECT 'artists', count(*) FROM artists
 UNION ALL SELECT 'time', count(*) FROM time_dim"""
 
-CONSTRAINT_CHECK_SQL = f"""WITH {_ALL}
+CONSTRAINT_CHECK_SQL = f"""WITH {STAR_TABLES_CTE}
 SELECT 'songplays' AS table_name, 'playid' AS column_name, 'not_null' AS rule,
        count(*) FILTER (WHERE playid IS NULL) AS violations FROM songplays
 UNION ALL SELECT 'songplays', 'start_time', 'not_null', count(*) FILTER (WHERE start_time IS NULL) FROM songplays
@@ -125,7 +125,7 @@ UNION ALL SELECT 'time', 'start_time', 'not_null', count(*) FILTER (WHERE start_
 UNION ALL SELECT 'time', 'month', 'max_length', count(*) FILTER (WHERE length(month) > 256) FROM time_dim
 UNION ALL SELECT 'time', 'weekday', 'max_length', count(*) FILTER (WHERE length(weekday) > 256) FROM time_dim"""
 
-KEY_AUDIT_SQL = f"""WITH {_ALL}
+KEY_AUDIT_SQL = f"""WITH {STAR_TABLES_CTE}
 SELECT 'songplays' AS table_name, playid AS key_value, count(*) AS occurrences
 FROM songplays WHERE playid IS NOT NULL GROUP BY playid HAVING count(*) > 1
 UNION ALL
@@ -138,7 +138,7 @@ UNION ALL
 SELECT 'time', strftime(start_time, '%Y-%m-%d %H:%M:%S'), count(*) FROM time_dim
 WHERE start_time IS NOT NULL GROUP BY start_time HAVING count(*) > 1"""
 
-APPEND_USERS_TWICE_SQL = f"WITH {_ALL} SELECT * FROM users UNION ALL SELECT * FROM users"
+APPEND_USERS_TWICE_SQL = f"WITH {STAR_TABLES_CTE} SELECT * FROM users UNION ALL SELECT * FROM users"
 
 CLEAR_STAGING_SQL = f"WITH {_STAGED_EVENTS} SELECT * FROM staged_events WHERE false"
 
@@ -146,17 +146,17 @@ INCREMENTAL_SONGPLAYS_SQL = f"""WITH {_STAGED_EVENTS.replace("FROM log_events",
 {_STAGED_SONGS}, {_PLAYS}, {_FACT}
 SELECT {_FACT_COLUMNS} FROM songplays"""
 
-TOP_ARTISTS_SQL = f"""WITH {_ALL}
+TOP_ARTISTS_SQL = f"""WITH {STAR_TABLES_CTE}
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, artistid) AS INTEGER) AS rank,
        artistid, count(*) AS plays
 FROM songplays WHERE artistid IS NOT NULL
 GROUP BY artistid
 ORDER BY rank LIMIT 10"""
 
-PLAYS_BY_HOUR_WEEKDAY_SQL = f"""WITH {_ALL}
+PLAYS_BY_HOUR_WEEKDAY_SQL = f"""WITH {STAR_TABLES_CTE}
 SELECT weekday, hour, count(*) AS plays FROM time_dim GROUP BY weekday, hour"""
 
-UNMATCHED_PLAYS_SQL = f"""WITH {_ALL}
+UNMATCHED_PLAYS_SQL = f"""WITH {STAR_TABLES_CTE}
 SELECT song, artist, count(*) AS plays FROM songplays WHERE songid IS NULL GROUP BY song, artist"""
 
 QUARANTINE_BAD_EVENTS_SQL = r"""

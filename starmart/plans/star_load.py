@@ -4,8 +4,8 @@
 runs on their own: stage one input, build one table, refresh the fact, load a
 single day's log slice idempotently, or catch up over every pending day.
 
-Every job writes through a ``Warehouse`` (a catalog database of Parquet
-tables) and returns the rows the written table holds.
+Every job writes through a ``Warehouse`` (a folder of Parquet tables) and
+returns the rows the written table holds.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import star
-from starmart.operators.loaders import Prepared, Warehouse, reject_if_violated
+from starmart.operators.loaders import Prepared, Warehouse
 from starmart.operators.quality import (
+    LoadRejected,
     constraint_violations,
     key_audit,
     require_rows,
@@ -75,11 +76,11 @@ def load_staging(wh: Warehouse, log: DataFrame, catalog: DataFrame) -> tuple[Dat
     return wh.table(STAGING_EVENTS), wh.table(STAGING_SONGS)
 
 
-def _log_days(log: DataFrame) -> list[dt.date]:
+def log_days(log: DataFrame) -> list[dt.date]:
     """The log dates of a raw log that carries them."""
     if "log_date" not in log.columns:
         return []
-    return [r[0] for r in log.select("log_date").where("log_date is not null").distinct().collect()]
+    return sorted(r[0] for r in log.select("log_date").where("log_date is not null").distinct().collect())
 
 
 def build_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
@@ -105,10 +106,9 @@ def build_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
         lambda: wh.prepare(ARTISTS, star.artists(staged_songs)))
     all_fact = wh.table(SONGPLAYS).unionByName(fact.rows.select(SONGPLAYS.names))
     dims = [users, songs, artists, wh.prepare(TIME, star.time_dim(all_fact))]
-    reject_if_violated([fact, *dims])
+    wh.require_valid(fact, *dims)
 
-    wh.publish(fact, days=_log_days(log))
-    wh.publish(*dims, replace=True)
+    wh.publish(fact, replacing=dims, days=log_days(log))
     return require_rows(spark, [(spec.name, wh.table(spec)) for spec in STAR_TABLES])
 
 
@@ -234,18 +234,23 @@ def key_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reload_songplays(spark: SparkSession, events: DataFrame, songs: DataFrame,
-                     wh: Warehouse, runs: int = 2) -> DataFrame:
-    """Fully refresh the fact ``runs`` times; each run replaces every row."""
+                     wh: Warehouse, runs: int = 2, days: Iterable[dt.date] = ()) -> DataFrame:
+    """Fully refresh the fact ``runs`` times; each run replaces every row.
+
+    ``days`` are the log days that ``events`` covers: day loads skip them
+    afterwards, and load any other day anew.
+    """
     wh.create(SONGPLAYS)
     for _ in range(runs):
-        wh.replace(SONGPLAYS, star.songplays(events, songs))
+        wh.replace(SONGPLAYS, star.songplays(events, songs), days=days)
     return wh.table(SONGPLAYS)
 
 
 def reload_songplays_job(spark: SparkSession, root: str) -> DataFrame:
     """Two consecutive full refreshes leave each fact row exactly once."""
     events, songs = _staged_inputs(spark, root)
-    return reload_songplays(spark, events, songs, Warehouse(spark))
+    return reload_songplays(spark, events, songs, Warehouse(spark),
+                            days=log_days(read_table(spark, root, "log_events")))
 
 
 def append_users_twice_job(spark: SparkSession, root: str) -> DataFrame:
@@ -281,33 +286,44 @@ def stage_events_json_paths(wh: Warehouse, events_path: str, json_paths_file: st
     return wh.table(STAGING_EVENTS)
 
 
+TIME_FROM_SONGPLAYS_QUERY = """
+SELECT start_time, hour(start_time), day(start_time), weekofyear(start_time), month(start_time),
+       year(start_time), dayofweek(start_time) - 1
+FROM songplays
+"""
+
+
 def load_from_sql_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load a caller's SELECT into a declared table, binding columns by position.
+    """Load SELECTs over the warehouse's own tables into declared tables, binding columns by position.
 
-    Here the SELECT reads the raw log's plays under its own column names and
-    types; the users table renames and casts them positionally.
+    The staged log gives the fact its plays, and the fact gives the time table its rows.
     """
-    log = read_table(spark, root, "log_events")
-    view = "raw_log_events"
-    log.createOrReplaceTempView(view)
     wh = Warehouse(spark)
-    wh.create(USERS)
-    wh.load_sql(USERS, f"""
-        SELECT DISTINCT CAST(trim(userid) AS INT) AS uid, firstname, lastname, gender, level
-        FROM {view}
-        WHERE page = 'NextSong' AND userid IS NOT NULL AND trim(userid) <> ''
-    """, replace=True)
-    return wh.table(USERS)
+    wh.create(STAGING_EVENTS, STAGING_SONGS, SONGPLAYS, TIME)
+    load_staging(wh, read_table(spark, root, "log_events"), read_table(spark, root, "song_catalog"))
+    wh.append(SONGPLAYS, star.songplays(wh.table(STAGING_EVENTS), wh.table(STAGING_SONGS)), validate=False)
+    wh.load_sql(TIME, TIME_FROM_SONGPLAYS_QUERY, replace=True)
+    return wh.table(TIME)
 
 
 # ---------------------------------------------------------------------------
 # Day-by-day loading of the fact.
 
 
+#: Slices of the fact whose names start so were written by a stream.
+STREAM_SLICE = "batch "
+
+
 def _day_slice(day: dt.date) -> str:
     return f"day {day.isoformat()}"
 
 
+def refuse_streamed(wh: Warehouse) -> None:
+    """Raise when a stream feeds the fact: it covers days that a day load would repeat."""
+    if any(name.startswith(STREAM_SLICE) for name in wh.slices(SONGPLAYS)):
+        raise LoadRejected("songplays is fed by a stream, whose plays a day load would repeat")
+
+
 def load_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt.date) -> bool:
     """Load one log day's plays into the fact, exactly once.
 
@@ -315,6 +331,7 @@ def load_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt
     is skipped and an interrupted one is loaded anew.  Days that a full load
     covered count as finished.  Returns whether this call loaded the day.
     """
+    refuse_streamed(wh)
     if day in wh.days(SONGPLAYS):
         return False
     _publish_day(wh, _prepare_day(wh, day_log, staged_songs, day), day)
@@ -322,11 +339,11 @@ def load_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt
 
 
 def _prepare_day(wh: Warehouse, day_log: DataFrame, staged_songs: DataFrame, day: dt.date) -> Prepared:
-    return wh.prepare(SONGPLAYS, star.songplays(stage_events(day_log), staged_songs))
+    return wh.prepare(SONGPLAYS, star.songplays(stage_events(day_log), staged_songs), _day_slice(day))
 
 
 def _publish_day(wh: Warehouse, prepared: Prepared, day: dt.date) -> None:
-    wh.publish(prepared, slice_name=_day_slice(day), days=[day])
+    wh.publish(prepared, days=[day])
 
 
 def backfill(wh: Warehouse, day_logs: Iterable[tuple[dt.date, DataFrame]],
@@ -338,6 +355,7 @@ def backfill(wh: Warehouse, day_logs: Iterable[tuple[dt.date, DataFrame]],
     stop leaves only unpublished versions, which the next run ignores.
     """
     wh.create(SONGPLAYS)
+    refuse_streamed(wh)
     loaded = wh.days(SONGPLAYS)
     pending = [(d, log) for d, log in sorted(day_logs, key=lambda p: p[0]) if d not in loaded]
     with ThreadPoolExecutor(max_workers=max(1, prepare_ahead)) as pool:

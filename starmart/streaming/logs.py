@@ -30,6 +30,7 @@ from starmart.operators import star
 from starmart.operators.loaders import Warehouse
 from starmart.operators.users_current import merge_users_current, users_current
 from starmart.operators.staging import stage_events
+from starmart.plans.star_load import STREAM_SLICE
 from starmart.specs import SONGPLAYS
 
 DAY_FOLDERS = "log_data/*/*/*/"
@@ -79,14 +80,17 @@ def stream_songplays(spark: SparkSession, landing: str, schema: T.StructType,
     """Append each arriving play, matched to the catalog, to the songplays table.
 
     A micro-batch is published as a slice named after the stream and the
-    batch, so one replayed after a restart replaces its own rows.
+    batch, so one replayed after a restart replaces its own rows.  Files of log
+    days that the table already covers add nothing.
     """
-    events = stage_events(read_log_stream(spark, landing, schema))
-    fact = star.songplays(events, staged_songs).select(SONGPLAYS.names)
     wh.create(SONGPLAYS)
+    log = read_log_stream(spark, landing, schema)
+    loaded = sorted(wh.days(SONGPLAYS))
+    events = stage_events(log.where(~F.col("log_date").isin(loaded)) if loaded else log)
+    fact = star.songplays(events, staged_songs).select(SONGPLAYS.names)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.append(SONGPLAYS, batch, validate=False, slice_name=f"batch {batch_id} of {checkpoint}")
+        wh.append(SONGPLAYS, batch, validate=False, slice_name=f"{STREAM_SLICE}{batch_id} of {checkpoint}")
 
     _run(fact.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
