@@ -211,6 +211,23 @@ class Warehouse:
         names = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
         return [self._checked(spec, f"{path}/{name}", name.removeprefix("slice=")) for name in names]
 
+    def prepare_split(self, df: DataFrame, *specs: TableSpec) -> tuple[list[Prepared], DataFrame]:
+        """Write the rows of several tables in one pass.
+
+        ``df`` names each row's table in the column ``table_name`` and has the
+        columns of all specs by name.  Returns a version per spec and the
+        written rows, which keep any further columns.
+        """
+        path = f"{self.location}/{specs[0].name}/v-{uuid.uuid4().hex}"
+        df.write.mode("error").partitionBy("table_name").parquet(path)
+        versions = []
+        for spec in specs:
+            own = f"{path}/table_name={spec.name}"
+            versions.append(self._checked(spec, own, None) if self._exists(own) else
+                            self.prepare(spec, self.spark.createDataFrame([], spec.schema)))
+        written = T.StructType([f for f in df.schema.fields if f.name != "table_name"]).add("table_name", "string")
+        return versions, self.spark.read.schema(written).parquet(path)
+
     def publish(self, *appended: Prepared, replacing: Iterable[Prepared] = (), days: Iterable[dt.date] = (),
                 dropping: Iterable[str] = (), only_new_days: bool = False) -> None:
         """Make prepared rows visible, all tables at once.

@@ -7,7 +7,7 @@ decimal, so totals are exact and do not depend on row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import date_prefix, parse_amount, parse_offset_timestamp, strip_space
@@ -15,13 +15,16 @@ from starmart.functions.text import date_prefix, parse_amount, parse_offset_time
 PAYMENT_VIEW = "payment"
 
 
+def repaired_columns() -> list[Column]:
+    """The export's columns with their types repaired."""
+    types = {"payment_id": "bigint", "customer_id": "bigint", "staff_id": "int", "rental_id": "bigint"}
+    return [*[F.col(name).cast(kind).alias(name) for name, kind in types.items()],
+            parse_amount("amount").alias("amount"), parse_offset_timestamp("payment_date").alias("paid_at")]
+
+
 def repair_payment_types(payment: DataFrame) -> DataFrame:
     """Amount as DECIMAL(10,2) and ``paid_at`` as the UTC time; bad text gives NULL."""
-    return payment.select(
-        F.col("payment_id").cast("bigint"), F.col("customer_id").cast("bigint"),
-        F.col("staff_id").cast("int"), F.col("rental_id").cast("bigint"),
-        parse_amount("amount").alias("amount"),
-        parse_offset_timestamp("payment_date").alias("paid_at"))
+    return payment.select(repaired_columns())
 
 
 def payment_month(repaired: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ the job, so a bad file never reaches the staging table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import digits_to_int, round_whole
@@ -27,8 +27,8 @@ def _by_name(df: DataFrame, spec: TableSpec, case_insensitive: bool) -> dict[str
     return found
 
 
-def stage_events(log: DataFrame) -> DataFrame:
-    """One typed staging_events row per log row; repeated rows stay."""
+def event_columns(log: DataFrame) -> list[Column]:
+    """The staging_events columns of a raw log."""
     src = _by_name(log, STAGING_EVENTS, case_insensitive=True)
 
     def col(name: str):
@@ -43,7 +43,12 @@ def stage_events(log: DataFrame) -> DataFrame:
         else:
             e = col(c.name).cast(c.dtype)
         exprs.append(e.alias(c.name))
-    return log.select(exprs)
+    return exprs
+
+
+def stage_events(log: DataFrame) -> DataFrame:
+    """One typed staging_events row per log row; repeated rows stay."""
+    return log.select(event_columns(log))
 
 
 def stage_songs(catalog: DataFrame) -> DataFrame:

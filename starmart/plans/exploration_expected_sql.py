@@ -265,3 +265,28 @@ WITH r AS (
 SELECT city, country, latitude, longitude, count(*) AS readings,
        CASE WHEN min(t) < max(t) THEN 10 * regr_slope(anomaly, t) END AS trend_per_decade
 FROM r GROUP BY city, country, latitude, longitude"""
+
+BUILD_ARRIVALS_STAR_SQL = f"""
+WITH codes AS ({CODE_TABLES_SQL}),
+fact AS ({IMMIGRATION_FACT_SQL}),
+cities AS ({CITY_DEMOGRAPHICS_WIDE_SQL}),
+known AS (
+  SELECT domain, code FROM codes WHERE file_name = 'labels_release_1.sas'
+  UNION ALL SELECT 'visas', unnest(['1', '2', '3'])),
+unknown AS (
+  SELECT count_if((citizenship_code IS NOT NULL AND CAST(citizenship_code AS VARCHAR) NOT IN
+                   (SELECT code FROM known WHERE domain = 'i94cntyl'))
+               OR (residence_code IS NOT NULL AND CAST(residence_code AS VARCHAR) NOT IN
+                   (SELECT code FROM known WHERE domain = 'i94cntyl'))) AS countries,
+         count_if(port_code NOT IN (SELECT code FROM known WHERE domain = 'i94prtl')) AS ports,
+         count_if(CAST(mode_code AS VARCHAR) NOT IN (SELECT code FROM known WHERE domain = 'i94model')) AS modes,
+         count_if(state_code NOT IN (SELECT code FROM known WHERE domain = 'i94addrl')) AS states,
+         count_if(CAST(visa_code AS VARCHAR) NOT IN (SELECT code FROM known WHERE domain = 'visas')) AS visas
+  FROM fact)
+SELECT 'arrivals' AS table_name, (SELECT count(*) FROM fact) AS row_count, CAST(NULL AS BIGINT) AS unknown_arrivals
+UNION ALL SELECT 'countries', (SELECT count(*) FROM known WHERE domain = 'i94cntyl'), countries FROM unknown
+UNION ALL SELECT 'ports', (SELECT count(*) FROM known WHERE domain = 'i94prtl'), ports FROM unknown
+UNION ALL SELECT 'modes', (SELECT count(*) FROM known WHERE domain = 'i94model'), modes FROM unknown
+UNION ALL SELECT 'states', (SELECT count(*) FROM known WHERE domain = 'i94addrl'), states FROM unknown
+UNION ALL SELECT 'visas', 3, visas FROM unknown
+UNION ALL SELECT 'cities', (SELECT count(*) FROM cities), NULL"""

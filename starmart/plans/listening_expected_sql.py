@@ -197,3 +197,16 @@ FROM missed JOIN s ON lower(trim(title)) = lower(trim(song)) AND lower(trim(arti
                   AND abs(duration - length) <= 2
 QUALIFY row_number() OVER (PARTITION BY song, artist, length
                            ORDER BY abs(duration - length), song_id, duration - length) = 1"""
+
+SONGS_PLAYED_TOGETHER_SQL = """
+WITH heard AS (
+  SELECT DISTINCT sessionid, song, artist FROM log_events
+  WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
+), shared AS (
+  SELECT a.song, a.artist, b.song AS other_song, b.artist AS other_artist, count(*) AS sessions
+  FROM heard a JOIN heard b ON a.sessionid = b.sessionid AND (a.song, a.artist) <> (b.song, b.artist)
+  GROUP BY ALL
+)
+SELECT song, artist, CAST(row_number() OVER (PARTITION BY song, artist
+         ORDER BY sessions DESC, other_song, other_artist) AS INTEGER) AS rank, other_song, other_artist, sessions
+FROM shared QUALIFY rank <= 5"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import digits_to_int
-from starmart.operators import listening, song_reports, star
+from starmart.operators import companions, listening, song_reports, star
 from starmart.operators.loaders import Warehouse
 from starmart.operators.staging import stage_events, stage_songs
 from starmart.sources.tables import read_table
@@ -133,3 +133,8 @@ def rescued_plays_job(spark: SparkSession, root: str) -> DataFrame:
     """Catalog songs proposed for plays that narrowly missed them."""
     return song_reports.rescued_plays(_traced_fact(spark, root),
                                       stage_songs(read_table(spark, root, "song_catalog")))
+
+
+def songs_played_together_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five songs most often played in the same sessions as each song."""
+    return companions.songs_played_together(_log(spark, root))

@@ -25,6 +25,20 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     return F.when(text != "", text).cast(dtype)
 
 
+def fields_by_name(fields: str, schema: T.StructType, case_insensitive: bool = True) -> list[Column]:
+    """The schema's columns from a text map: each takes the value of the key equal to its name."""
+    cols = []
+    for f in schema.fields:
+        if case_insensitive:
+            lowered = f.name.lower()
+            matches = F.map_values(F.map_filter(fields, lambda k, v: F.lower(k) == F.lit(lowered)))
+            text = F.get(matches, 0)
+        else:
+            text = F.col(fields)[f.name]
+        cols.append(_typed(text, f.dataType).alias(f.name))
+    return cols
+
+
 def read_json_by_name(spark: SparkSession, path: str, schema: T.StructType,
                       case_insensitive: bool = True, recursive: bool = False) -> DataFrame:
     """JSON lines whose keys match the schema's column names ('auto' mapping).
@@ -37,16 +51,7 @@ def read_json_by_name(spark: SparkSession, path: str, schema: T.StructType,
         reader = reader.option("recursiveFileLookup", "true")
     m = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
     records = reader.text(normalise_uri(path)).where(F.trim("value") != "").select(m.alias("m"))
-    cols = []
-    for f in schema.fields:
-        if case_insensitive:
-            lowered = f.name.lower()
-            matches = F.map_values(F.map_filter("m", lambda k, v: F.lower(k) == F.lit(lowered)))
-            text = F.get(matches, 0)
-        else:
-            text = F.col("m")[f.name]
-        cols.append(_typed(text, f.dataType).alias(f.name))
-    return records.select(cols)
+    return records.select(fields_by_name("m", schema, case_insensitive))
 
 
 def read_json_by_paths(spark: SparkSession, path: str, schema: T.StructType,

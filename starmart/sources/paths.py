@@ -4,6 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+#: Daily log folders below a landing folder.
+DAY_FOLDERS = "log_data/*/*/*/"
+_DAY_IN_PATH = r"/(\d{4})/(\d{2})/(\d{2})/[^/]*$"
+
 # Object-store schemes served by Hadoop's S3A connector.
 _S3_ALIASES = ("s3://", "s3n://")
 
@@ -14,6 +21,11 @@ def render_template(template: str, run_date: dt.date) -> str:
                            day=f"{run_date.day:02d}", date=run_date.isoformat())
 
 
+def day_of_file(path: str = "_metadata.file_path") -> Column:
+    """The date that a file's ``{year}/{month}/{day}`` folder names."""
+    return F.to_date(F.concat_ws("-", *[F.regexp_extract(path, _DAY_IN_PATH, i) for i in (1, 2, 3)]))
+
+
 def object_uri(bucket: str, key: str, scheme: str = "s3a") -> str:
     """A URI for ``key`` in ``bucket``; ``file`` with an empty bucket gives a local URI."""
     key = key.lstrip("/")

@@ -31,10 +31,9 @@ from starmart.operators.loaders import Warehouse
 from starmart.operators.users_current import merge_users_current, users_current
 from starmart.operators.staging import stage_events
 from starmart.plans.star_load import STREAM_SLICE
+from starmart.sources.paths import DAY_FOLDERS, day_of_file
 from starmart.specs import SONGPLAYS
 
-DAY_FOLDERS = "log_data/*/*/*/"
-_DAY_IN_PATH = r"/(\d{4})/(\d{2})/(\d{2})/[^/]*$"
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -46,9 +45,7 @@ def read_log_stream(spark: SparkSession, landing: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.json(f"{landing.rstrip('/')}/{DAY_FOLDERS}")
-    path = F.col("_metadata.file_path")
-    day = F.concat_ws("-", *[F.regexp_extract(path, _DAY_IN_PATH, i) for i in (1, 2, 3)])
-    return df.withColumn("log_date", F.to_date(day))
+    return df.withColumn("log_date", day_of_file())
 
 
 def _run(query: StreamingQuery) -> None:
