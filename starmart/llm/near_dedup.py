@@ -10,6 +10,11 @@ with the smallest id stays.
 
 With 40 bands of four registers a pair at similarity 0.75 shares no band with a
 probability of about 3 in 10 million.
+
+Documents of one band are compared by their sketches where they meet, so pairs
+that are not alike never become rows.  Of those that are clearly alike only a
+tree is handed on, which links them as well as all their pairs would.  Where the
+full sets refute a pair of such a tree, all likely pairs of that band follow.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.buckets import groups_in_buckets
+from starmart.llm.components import connected_components
 from starmart.llm.shared import few_rows, materialise
 from starmart.operators.skew import join_groups
 
@@ -34,6 +39,10 @@ BUCKETS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Standard errors by which an estimate may fall short of the limit before a pair is discarded.
 SLACK = 6
+#: Standard errors above the limit from which a pair counts as clearly alike.
+MARGIN = 2
+#: Documents of one band that a task holds at once; a larger band is compared block by block.
+BLOCK_ROWS = 8192
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                  0x85EBCA77C2B2AE63, 0xD6E8FEB86659FD93], np.uint64)
@@ -91,13 +100,47 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return registers
 
 
-def chance_agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Probability that registers of unrelated sets with ``a`` and ``b`` shingles agree."""
-    edges = 0.5 ** np.arange(0, 34)
-    def zeros(n: np.ndarray) -> np.ndarray:
-        above = (1 - edges) ** np.maximum(n / BUCKETS, 1)[:, None]
-        return above[:, 1:] - above[:, :-1]
-    return (zeros(a) * zeros(b)).sum(1) / (1 << MANTISSA_BITS)
+def zeros_chances(n: np.ndarray) -> np.ndarray:
+    """Per set of ``n`` shingles, the probability of each number of leading zeros in a register."""
+    above = (1 - 0.5 ** np.arange(0, 34)) ** np.maximum(n / BUCKETS, 1)[:, None]
+    return above[:, 1:] - above[:, :-1]
+
+
+def similarity(one: np.ndarray, others: np.ndarray, one_zeros: np.ndarray, other_zeros: np.ndarray) -> np.ndarray:
+    """Estimated similarity of sketches, without the registers that unrelated sets share by chance."""
+    chance = (one_zeros * other_zeros).sum(-1) / (1 << MANTISSA_BITS)
+    return ((one == others).mean(-1) - chance) / (1 - chance)
+
+
+#: Standard error of an estimate at the limit.
+ERROR = float(np.sqrt(SIMILAR / 100 * (1 - SIMILAR / 100) / BUCKETS))
+
+
+def pairs_to_confirm(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, everything: bool) -> list[tuple[int, int, bool]]:
+    """Pairs of one band's documents that may be similar and belong to different ``groups``.
+
+    Clearly similar documents are given as a tree, marked by the third value,
+    unless ``everything`` is asked for.
+    """
+    zeros, limit = zeros_chances(sizes), SIMILAR / 100
+    left, tree, number = np.arange(len(sizes)), np.zeros(len(sizes), int), 0
+    found, doubtful = [], []
+    while len(left):
+        number += 1
+        reached, left = [int(left[0])], left[1:]
+        tree[reached[0]] = number
+        while reached and len(left):
+            here = reached.pop()
+            alike = similarity(sketches[here], sketches[left], zeros[here], zeros[left])
+            alike[100 * np.minimum(sizes[here], sizes[left]) < SIMILAR * np.maximum(sizes[here], sizes[left])] = 0
+            clear = (alike >= limit + MARGIN * ERROR) & (not everything)
+            doubtful += [(here, int(other)) for other in left[(alike >= limit - SLACK * ERROR) & ~clear]]
+            found += [(here, int(other), True) for other in left[clear]]
+            reached += left[clear].tolist()
+            tree[left[clear]] = number
+            left = left[~clear]
+    found += [(a, b, False) for a, b in doubtful if tree[a] != tree[b] or everything]
+    return [pair for pair in found if groups[pair[0]] != groups[pair[1]]]
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -126,20 +169,39 @@ def sketch_bands(sketches: DataFrame) -> DataFrame:
     return bands.select("id", F.xxhash64("band", "part").alias("key"))
 
 
-def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Discard pairs whose set sizes or sketches rule out the required similarity."""
-    @F.pandas_udf("boolean")
-    def near(ra: pd.Series, rb: pd.Series, na: pd.Series, nb: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(r), np.uint16).reshape(-1, BUCKETS) for r in (ra, rb))
-        chance = chance_agreement(na.to_numpy(float), nb.to_numpy(float))
-        estimate = ((a == b).mean(1) - chance) / (1 - chance)
-        limit = SIMILAR / 100
-        return pd.Series(estimate >= limit - SLACK * np.sqrt(limit * (1 - limit) / BUCKETS))
+def crowds(bands: DataFrame) -> DataFrame:
+    """One ``key`` per set of documents that share a band, with its number of documents ``n``."""
+    mark = F.xxhash64("id")
+    return (bands.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(mark).alias("all"),
+                                     F.min(mark).alias("low"), F.max(mark).alias("high")).where("n > 1")
+            .groupBy("n", "all", "low", "high").agg(F.min("key").alias("key")).select("key", "n"))
+
 
-    side = sketches.select("id", "registers", "n_shingles")
-    joined = (pairs.join(side.toDF("a", "ra", "na"), "a").join(side.toDF("b", "rb", "nb"), "b")
-              .where(100 * F.least("na", "nb") >= SIMILAR * F.greatest("na", "nb")))
-    return joined.where(near("ra", "rb", "na", "nb")).select("a", "b")
+def likely_pairs(members: DataFrame, everything: bool = False) -> DataFrame:
+    """Pairs ``a``, ``b`` within the bands of ``members`` whose sketches allow the required similarity.
+
+    ``members`` has ``key``, ``n``, ``id``, ``group``, ``n_shingles`` and
+    ``registers``.  ``clear`` marks pairs that stand for others, too.  Bands of
+    more than ``BLOCK_ROWS`` documents are cut into blocks, every two of which meet.
+    """
+    @F.pandas_udf("array<struct<a:int,b:int,clear:boolean>>")
+    def compare(registers: pd.Series, sizes: pd.Series, groups: pd.Series) -> pd.Series:
+        return pd.Series([
+            [{"a": a, "b": b, "clear": clear} for a, b, clear in pairs_to_confirm(
+                np.frombuffer(b"".join(r), np.uint16).reshape(-1, BUCKETS), np.asarray(n, float), np.asarray(g), everything)]
+            for r, n, g in zip(registers, sizes, groups)])
+
+    blocks = F.ceil(2 * F.col("n") / BLOCK_ROWS).cast("int")
+    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = members.withColumn("blocks", F.when(F.col("n") <= BLOCK_ROWS, 1).otherwise(blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumn("pair", F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+    met = dealt.groupBy("key", "pair").agg(F.collect_list(F.struct(
+        "id", "registers", "n_shingles", F.xxhash64("group").alias("group"))).alias("docs")).where(F.size("docs") > 1)
+    pairs = met.select("docs.id", F.explode(compare("docs.registers", "docs.n_shingles", "docs.group")).alias("pair"))
+    ids = F.col("id")[F.col("pair.a")], F.col("id")[F.col("pair.b")]
+    return pairs.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), F.col("pair.clear").alias("clear")).groupBy(
+        "a", "b").agg(F.max("clear").alias("clear"))
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -177,10 +239,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = members.where("id = first and n_shingles > 0").select("id").distinct()
     sketches = signed.join(firsts, "id", "left_semi").dropDuplicates(["id"])
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        return confirmed_links(materialise(likely_pairs(pairs, sketches), "likely-pairs"), docs, id_col, text_col)
-
-    components = groups_in_buckets(sketch_bands(sketches), similar)
+    bands = sketch_bands(sketches)
+    shared = materialise(join_groups(bands, crowds(bands), ["key"], F.col("id"), "inner").join(
+        sketches.select("id", "n_shingles", "registers"), "id"), "shared-bands")
+    pairs = materialise(likely_pairs(shared.withColumn("group", F.col("id"))), "likely-pairs")
+    links = materialise(confirmed_links(pairs.select("a", "b"), docs, id_col, text_col), "links")
+    components = connected_components(links)
+
+    refuted = pairs.where("clear").join(links, ["a", "b"], "left_anti")
+    if not refuted.isEmpty():
+        doubted = shared.join(refuted.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+        again = shared.join(doubted.select("key").distinct(), "key", "left_semi").join(
+            components.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+        rest = likely_pairs(again, everything=True).select("a", "b").join(pairs, ["a", "b"], "left_anti")
+        more = confirmed_links(materialise(rest, "likely-pairs"), docs, id_col, text_col)
+        components = connected_components(links.union(more))
 
     labelled = join_groups(members, components.toDF("first", "component"), ["first"], F.col("id"))
     component = F.coalesce("component", "first")
