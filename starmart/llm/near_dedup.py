@@ -12,14 +12,14 @@ With 40 bands of four registers a pair at similarity 0.75 shares no band with a
 probability of about 3 in 10 million.
 
 Documents of one band are compared by their sketches where they meet, so pairs
-that are not alike never become rows.  Of those that are clearly alike only a
-tree is handed on, which links them as well as all their pairs would.  Where the
-full sets refute a pair of such a tree, all likely pairs of that band follow.
+that are not alike never become rows.  First, those that seem similar enough are
+linked by trees, which the full sets confirm; this joins most groups with few
+pairs.  Then all pairs that may be similar and are still in different groups follow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,8 +39,6 @@ BUCKETS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Standard errors by which an estimate may fall short of the limit before a pair is discarded.
 SLACK = 6
-#: Standard errors above the limit from which a pair counts as clearly alike.
-MARGIN = 2
 #: Documents of one band that a task holds at once; a larger band is compared block by block.
 BLOCK_ROWS = 8192
 
@@ -116,31 +114,31 @@ def similarity(one: np.ndarray, others: np.ndarray, one_zeros: np.ndarray, other
 ERROR = float(np.sqrt(SIMILAR / 100 * (1 - SIMILAR / 100) / BUCKETS))
 
 
-def pairs_to_confirm(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, everything: bool) -> list[tuple[int, int, bool]]:
-    """Pairs of one band's documents that may be similar and belong to different ``groups``.
-
-    Clearly similar documents are given as a tree, marked by the third value,
-    unless ``everything`` is asked for.
-    """
-    zeros, limit = zeros_chances(sizes), SIMILAR / 100
-    left, tree, number = np.arange(len(sizes)), np.zeros(len(sizes), int), 0
-    found, doubtful = [], []
+def tree_pairs(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs that join all documents of a band which seem similar enough, directly or through others."""
+    zeros, left, found = zeros_chances(sizes), np.arange(len(sizes)), []
     while len(left):
-        number += 1
         reached, left = [int(left[0])], left[1:]
-        tree[reached[0]] = number
         while reached and len(left):
             here = reached.pop()
-            alike = similarity(sketches[here], sketches[left], zeros[here], zeros[left])
-            alike[100 * np.minimum(sizes[here], sizes[left]) < SIMILAR * np.maximum(sizes[here], sizes[left])] = 0
-            clear = (alike >= limit + MARGIN * ERROR) & (not everything)
-            doubtful += [(here, int(other)) for other in left[(alike >= limit - SLACK * ERROR) & ~clear]]
-            found += [(here, int(other), True) for other in left[clear]]
-            reached += left[clear].tolist()
-            tree[left[clear]] = number
-            left = left[~clear]
-    found += [(a, b, False) for a, b in doubtful if tree[a] != tree[b] or everything]
-    return [pair for pair in found if groups[pair[0]] != groups[pair[1]]]
+            alike = similarity(sketches[here], sketches[left], zeros[here], zeros[left]) >= SIMILAR / 100
+            found += [(here, int(other)) for other in left[alike]]
+            reached += left[alike].tolist()
+            left = left[~alike]
+    return found
+
+
+def separate_pairs(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> list[tuple[int, int]]:
+    """All pairs of a band's documents that may be similar and belong to different ``groups``."""
+    zeros, places, found = zeros_chances(sizes), np.arange(len(sizes)), []
+    if (groups == groups[0]).all():
+        return found
+    for here in places:
+        rest = places[here + 1:][groups[here + 1:] != groups[here]]
+        alike = similarity(sketches[here], sketches[rest], zeros[here], zeros[rest])
+        sizes_fit = 100 * np.minimum(sizes[here], sizes[rest]) >= SIMILAR * np.maximum(sizes[here], sizes[rest])
+        found += [(int(here), int(other)) for other in rest[sizes_fit & (alike >= SIMILAR / 100 - SLACK * ERROR)]]
+    return found
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -177,18 +175,18 @@ def crowds(bands: DataFrame) -> DataFrame:
             .groupBy("n", "all", "low", "high").agg(F.min("key").alias("key")).select("key", "n"))
 
 
-def likely_pairs(members: DataFrame, everything: bool = False) -> DataFrame:
-    """Pairs ``a``, ``b`` within the bands of ``members`` whose sketches allow the required similarity.
+def likely_pairs(members: DataFrame, choose: Callable[..., list[tuple[int, int]]]) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` that ``choose`` finds within the bands of ``members``.
 
     ``members`` has ``key``, ``n``, ``id``, ``group``, ``n_shingles`` and
-    ``registers``.  ``clear`` marks pairs that stand for others, too.  Bands of
-    more than ``BLOCK_ROWS`` documents are cut into blocks, every two of which meet.
+    ``registers``.  Bands of more than ``BLOCK_ROWS`` documents are cut into
+    blocks, every two of which meet.
     """
-    @F.pandas_udf("array<struct<a:int,b:int,clear:boolean>>")
+    @F.pandas_udf("array<struct<a:int,b:int>>")
     def compare(registers: pd.Series, sizes: pd.Series, groups: pd.Series) -> pd.Series:
         return pd.Series([
-            [{"a": a, "b": b, "clear": clear} for a, b, clear in pairs_to_confirm(
-                np.frombuffer(b"".join(r), np.uint16).reshape(-1, BUCKETS), np.asarray(n, float), np.asarray(g), everything)]
+            [{"a": a, "b": b} for a, b in choose(
+                np.frombuffer(b"".join(r), np.uint16).reshape(-1, BUCKETS), np.asarray(n, float), np.asarray(g))]
             for r, n, g in zip(registers, sizes, groups)])
 
     blocks = F.ceil(2 * F.col("n") / BLOCK_ROWS).cast("int")
@@ -200,8 +198,7 @@ def likely_pairs(members: DataFrame, everything: bool = False) -> DataFrame:
         "id", "registers", "n_shingles", F.xxhash64("group").alias("group"))).alias("docs")).where(F.size("docs") > 1)
     pairs = met.select("docs.id", F.explode(compare("docs.registers", "docs.n_shingles", "docs.group")).alias("pair"))
     ids = F.col("id")[F.col("pair.a")], F.col("id")[F.col("pair.b")]
-    return pairs.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), F.col("pair.clear").alias("clear")).groupBy(
-        "a", "b").agg(F.max("clear").alias("clear"))
+    return pairs.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -242,18 +239,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands = sketch_bands(sketches)
     shared = materialise(join_groups(bands, crowds(bands), ["key"], F.col("id"), "inner").join(
         sketches.select("id", "n_shingles", "registers"), "id"), "shared-bands")
-    pairs = materialise(likely_pairs(shared.withColumn("group", F.col("id"))), "likely-pairs")
-    links = materialise(confirmed_links(pairs.select("a", "b"), docs, id_col, text_col), "links")
-    components = connected_components(links)
-
-    refuted = pairs.where("clear").join(links, ["a", "b"], "left_anti")
-    if not refuted.isEmpty():
-        doubted = shared.join(refuted.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
-        again = shared.join(doubted.select("key").distinct(), "key", "left_semi").join(
-            components.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-        rest = likely_pairs(again, everything=True).select("a", "b").join(pairs, ["a", "b"], "left_anti")
-        more = confirmed_links(materialise(rest, "likely-pairs"), docs, id_col, text_col)
-        components = connected_components(links.union(more))
+    pairs = materialise(likely_pairs(shared.withColumn("group", F.col("id")), tree_pairs), "tree-pairs")
+    links = materialise(confirmed_links(pairs, docs, id_col, text_col), "links")
+    groups = connected_components(links).toDF("id", "group")
+    grouped = shared.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    rest = materialise(likely_pairs(grouped, separate_pairs).join(pairs, ["a", "b"], "left_anti"), "other-pairs")
+    components = connected_components(links.union(confirmed_links(rest, docs, id_col, text_col)))
 
     labelled = join_groups(members, components.toDF("first", "component"), ["first"], F.col("id"))
     component = F.coalesce("component", "first")

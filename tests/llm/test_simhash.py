@@ -72,9 +72,11 @@ def test_rows_without_an_id_and_repeated_rows(spark):
 
 def test_crowded_buckets_are_divided_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BUCKET_ROWS", 256)
-    draw = random.Random(9)
-    marks = {sum(1 << place for place in draw.sample(range(20), draw.randint(0, 7))) for _ in range(400)}
-    marks = sorted(marks | {mark << 40 for mark in marks})
+    hidden = [place for place in range(64) if not covering_masks(0)[0] >> place & 1]
+    near = [sum(1 << place for place in places) for places in itertools.combinations(hidden, 2)]
+    marks = near + [mark ^ sum(1 << place for place in hidden[:12]) for mark in near[:200]]
+    marks = sorted(set(marks))
+    assert len(marks) > 2 * 256
     links = [(r.a, r.b) for r in near_links(spark.createDataFrame([(m - (m >> 63 << 64),) for m in marks],
                                                                   "fingerprint long")).collect()]
     assert all(((a ^ b) & (1 << 64) - 1).bit_count() <= 4 for a, b in links)
