@@ -96,7 +96,7 @@ def fit_bits(x: np.ndarray, targets: np.ndarray, steps: int = 200) -> tuple[np.n
 
 
 def labelled_sample(labelled: DataFrame, text_col: str, lang_col: str, rows: int) -> DataFrame:
-    """About ``rows`` rows, shared evenly between languages, chosen by a hash of the text."""
+    """About ``rows`` rows, shared evenly between languages, chosen by a hash of the text; repeated texts count once."""
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()
                             & (F.col(lang_col) != UNKNOWN))
     sizes = usable.groupBy(F.col(lang_col).alias("_lang")).agg(F.count(F.lit(1)).alias("_n")).collect()
@@ -104,7 +104,7 @@ def labelled_sample(labelled: DataFrame, text_col: str, lang_col: str, rows: int
         return usable.select(text_col, lang_col)
     share = F.create_map(*[F.lit(v) for r in sizes for v in (r["_lang"], rows / len(sizes) / r["_n"])])
     draw = F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) / 1_000_000
-    return usable.where(draw < share[F.col(lang_col)]).select(text_col, lang_col)
+    return usable.where(draw < share[F.col(lang_col)]).select(text_col, lang_col).distinct()
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",

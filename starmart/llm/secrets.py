@@ -16,7 +16,8 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{16,}"
+#: An equals sign belongs to a candidate only as padding at its end, so ``NAME=value`` gives the value.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/=_-]))?"
 #: Characters before a candidate that count as its neighbourhood.
 NEIGHBOURHOOD = 40
 #: Most frequent words of the labelled neighbourhoods that form the dictionary.
@@ -108,11 +109,16 @@ def find_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
     ``length``, ``secret_sha256`` (never the secret itself) and
     ``probability``.  NULL and empty texts hold none; a NULL path or
     neighbourhood counts as empty.  Rows repeating an id are reported each.
+    Findings of one kind, or none, teach nothing: every candidate is then
+    reported, with probability NULL.
     """
-    dictionary = neighbourhood_words(labelled)
-    forest = train_forest(labelled, dictionary)
-    scored = forest.transform(describe(candidates(docs, id_col, text_col, path_col), dictionary))
-    return (scored.withColumn("probability", vector_to_array("probability")[1])
-            .where(F.col("probability") >= at_least)
-            .select(F.col("id").alias(id_col), "start", F.col("length").cast("int").alias("length"),
+    found = candidates(docs, id_col, text_col, path_col)
+    kinds = labelled.where("candidate is not null and is_secret is not null").select("is_secret").distinct().count()
+    if kinds == 2:
+        dictionary = neighbourhood_words(labelled)
+        scored = train_forest(labelled, dictionary).transform(describe(found, dictionary)).withColumn(
+            "probability", vector_to_array("probability")[1]).where(F.col("probability") >= at_least)
+    else:
+        scored = found.withColumns({"length": F.length("candidate"), "probability": F.lit(None).cast("double")})
+    return (scored.select(F.col("id").alias(id_col), "start", F.col("length").cast("int").alias("length"),
                     F.sha2("candidate", 256).alias("secret_sha256"), "probability"))

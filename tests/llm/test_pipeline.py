@@ -23,3 +23,12 @@ def test_copies_are_dropped_by_row(spark):
     assert got == sorted((i or 0, t) for i, t in [rows[1], rows[2], rows[3], rows[5], *rows[7:]])
     got = sorted((r.doc_id or 0, r.text) for r in pipeline.without_near_copies(spark, exact, "").collect())
     assert got == sorted((i or 0, t) for i, t in [rows[1], rows[2], rows[3], rows[5], rows[7], rows[8], rows[11]])
+
+
+def test_columns_named_like_added_ones_stay(spark):
+    docs = spark.createDataFrame([(i, f"words of text {i} and {i * i}", "en", f"k{i}", 0.5 * i, "own") for i in range(6)],
+                                 SCHEMA + ", row_key string, score double, lang_pred string")
+    kept = docs
+    for stage in (pipeline.known_language, pipeline.without_copies, pipeline.without_near_copies):
+        kept = stage(spark, kept, "")
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))

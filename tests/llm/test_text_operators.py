@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from starmart.llm.decontaminate import contaminated
-from starmart.llm.language_id import fit_language_model, identify_language
+from starmart.llm.language_id import fit_language_model, identify_language, labelled_sample
 from starmart.llm.secrets import candidates, find_secrets
 from starmart.llm.warc import read_index, read_records, write_archives
 
@@ -118,3 +118,22 @@ def test_secrets_at_every_place(spark):
          for before, secret in (("the token = \"", True), ("as of commit ", False))],
         "candidate string, before string, path string, is_secret boolean")
     assert (1, places[1][1] + 1) in {(r.doc_id, r.start) for r in find_secrets(docs, labelled).collect()}
+
+
+def test_candidates_after_a_name_and_findings_of_one_kind(spark):
+    """The keys are made up for this test."""
+    value = hashlib.sha1(b"made up").hexdigest()
+    docs = spark.createDataFrame([(1, f"API_TOKEN={value}", "a"), (2, f"A_RATHER_LONG_NAME={value}==", "a")],
+                                 "doc_id long, text string, source string")
+    found = {(r.id, r.candidate, r.before) for r in candidates(docs, "doc_id", "text", "source").collect()}
+    assert {(1, value, "API_TOKEN="), (2, f"{value}==", "A_RATHER_LONG_NAME=")} <= found
+    for labels in ([], [(value, "token ", "src", True)]):
+        labelled = spark.createDataFrame(labels, "candidate string, before string, path string, is_secret boolean")
+        assert {r.doc_id for r in find_secrets(docs, labelled).collect()} == {1, 2}
+        assert find_secrets(docs.limit(0), labelled).collect() == []
+
+
+def test_repeated_texts_count_once_in_training(spark):
+    docs = spark.range(5000).selectExpr("'one text many times over' AS text", "'en' AS lang").union(
+        spark.createDataFrame([("ein anderer Text", "de")], "text string, lang string"))
+    assert labelled_sample(docs, "text", "lang", 100_000).count() == 2
