@@ -3,7 +3,7 @@
 Each stage takes the documents its predecessor kept and returns those that
 stay, with the columns of the ``documents`` table; the last one returns them
 packed into training sequences.  Every stage's result is stored before the next
-one reads it, so a stopped run can resume from the last finished stage.
+one reads it, so executors lost later cost no repeated stage.
 """
 
 from __future__ import annotations
@@ -31,13 +31,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = identify_language(docs, model)
-    return named.where(named["lang_pred"] != UNKNOWN).select(*docs.columns)
+    own = {name: f"{name} of the documents" for name in docs.columns if name != "text"}
+    named = identify_language(docs.withColumnsRenamed(own), model).where(F.col("lang_pred") != UNKNOWN)
+    return named.select(*[F.col(f"`{own.get(name, name)}`").alias(name) for name in docs.columns])
+
+
+#: The added column that tells rows apart; documents may have a ``row_key`` of their own.
+ROW_KEY = "row_key of the pipeline"
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, which tells rows apart by id and text; rows without an id come last."""
-    return docs.withColumn("row_key", F.struct(
+    """Add ``ROW_KEY``, which tells rows apart by id and text; rows without an id come last."""
+    return docs.withColumn(ROW_KEY, F.struct(
         F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
         F.coalesce(F.md5("text"), F.lit("")).alias("digest")))
 
@@ -45,25 +50,25 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with the same text but for white space, keep one; of repeated rows too."""
     keyed = with_row_key(docs)
-    groups = materialise(exact_duplicates(keyed, "row_key").where("group_size > 1").select("row_key", "kept"), "copies")
-    alone = keyed.join(groups.select("row_key").distinct(), "row_key", "left_anti")
-    first = keyed.join(groups.where("kept").select("row_key").distinct(), "row_key", "left_semi")
-    return alone.union(first.dropDuplicates(["row_key"]).select(alone.columns)).select(*docs.columns)
+    groups = materialise(exact_duplicates(keyed, ROW_KEY).where("group_size > 1").select(ROW_KEY, "kept"), "copies")
+    alone = keyed.join(groups.select(ROW_KEY).distinct(), ROW_KEY, "left_anti")
+    first = keyed.join(groups.where("kept").select(ROW_KEY).distinct(), ROW_KEY, "left_semi")
+    return alone.union(first.dropDuplicates([ROW_KEY]).select(alone.columns)).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents, keep one."""
     keyed = with_row_key(docs)
-    groups = near_duplicates(keyed, "row_key").where("not kept").select("row_key").distinct()
-    return keyed.join(materialise(groups, "near-copies"), "row_key", "left_anti").select(*docs.columns)
+    groups = near_duplicates(keyed, ROW_KEY).where("not kept").select(ROW_KEY).distinct()
+    return keyed.join(materialise(groups, "near-copies"), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
     keyed = with_row_key(docs)
-    found = contaminated(keyed, read_table(spark, sf_dir, "benchmark"), "row_key")
-    found = materialise(found.select("row_key").distinct(), "contaminated")
-    return keyed.join(found, "row_key", "left_anti").select(*docs.columns)
+    found = contaminated(keyed, read_table(spark, sf_dir, "benchmark"), ROW_KEY)
+    found = materialise(found.select(ROW_KEY).distinct(), "contaminated")
+    return keyed.join(found, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
