@@ -144,7 +144,7 @@ class Warehouse:
         return self._read(spec.schema, [v["path"] for v in self._versions(spec)])
 
     def slice(self, spec: TableSpec, name: str) -> DataFrame:
-        """The rows that one slice's load produced."""
+        """The rows that one slice's load produced; none once a correction has merged them with others."""
         return self._read(spec.schema, [v["path"] for v in self._versions(spec) if v["slice"] == name])
 
     def slices(self, spec: TableSpec) -> set[str]:
