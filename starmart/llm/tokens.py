@@ -3,8 +3,8 @@
 Byte-pair encoders first split a text into pieces and never merge across
 them, so a text's ids are its pieces' ids in order.  Words repeat far more
 often than texts do: each worker keeps the ids of the words it has seen and
-asks the tokenizer only for new ones.  Texts are cut only where every piece
-boundary is certain; tokenizers of other kinds get whole texts.
+looks only new ones up in the tokenizer's model.  Texts are cut only where
+every piece boundary is certain; tokenizers of other kinds get whole texts.
 """
 
 from __future__ import annotations
@@ -13,28 +13,59 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
-#: Words whose ids a worker keeps; beyond it the memory starts afresh.
-REMEMBERED = 500_000
-#: New words handed to the tokenizer as one text, with a special token between each two.
-JOINED = 16
+#: Words after which a worker forgets those not met since it last forgot some.
+REMEMBERED = 250_000
+#: Longer words are encoded anew each time, so that the memory stays small.
+LONGEST_REMEMBERED = 64
 
 # A space behind white space belongs to the same run of white space.
 _SPACE_RUN = re.compile(r"\s ")
 _WORD_START = re.compile(r"(?<=\S) ")
 
+#: How byte-level tokenizers split texts when their file names no pattern.
+BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Byte-level vocabularies write each byte as one visible character: its own, or one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [byte for byte in range(256) if byte not in _VISIBLE]
+_BYTE_SIGNS = "".join(chr(byte if byte in _VISIBLE else 256 + _OTHERS.index(byte)) for byte in range(256))
+
 
 def words(text: str) -> list[str]:
     """Cut ``text`` at each space that follows a visible character, leaving that space out."""
     return _WORD_START.split(text) if _SPACE_RUN.search(text) or text[:1] == " " else text.split(" ")
 
 
+class Memory(dict):
+    """Results of ``find`` by word; words not met for a while are forgotten."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find, self.older = find, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = self.find(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = found
+        return found
+
+    def forget(self) -> None:
+        """Once enough words were met, drop those that were not among them."""
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+
+
 class WordEncoder:
     """Token ids (little-endian unsigned 32-bit) of texts, as the tokenizer in ``path`` gives them."""
 
     def __init__(self, path: str):
+        import regex
+
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -44,49 +75,59 @@ class WordEncoder:
         steps = spec["pre_tokenizer"] or {}
         steps = steps.get("pretokenizers", [steps])
         normal = spec["normalizer"] or {}
-        plain = {x["type"] for x in normal.get("normalizers", [normal] if normal else [])} <= {
-            "NFC", "Lowercase", "Replace"}
-        split = steps[0].get("type") if plain and not spec["truncation"] and not spec["padding"] else None
+        normal = normal.get("normalizers", [normal] if normal else [])
+        added = [t["content"] for t in spec["added_tokens"]]
+        plain = (spec["model"]["type"] == "BPE" and steps[-1].get("type") == "ByteLevel"
+                 and not steps[-1]["add_prefix_space"] and not spec["truncation"] and not spec["padding"]
+                 and not any(re.search(r"\s", t) for t in added)
+                 and all(x["type"] in ("NFC", "Lowercase") or x.get("pattern") == {"Regex": r"\s+"} for x in normal))
         #: What precedes a word that is encoded alone; None: only whole texts can be encoded.
         self.lead: str | None = None
-        if split == "ByteLevel" and steps[0]["use_regex"] and not steps[0]["add_prefix_space"] and not normal:
-            self.lead = " "
-        elif split == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]:
-            self.lead = ""
-        #: A special token to put between words: the tokenizer encodes what lies on either side alone.
-        self.between = next(((t["content"], t["id"]) for t in spec["added_tokens"]
-                             if t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"])), None)
-        self.known: dict[str, bytes] = {}
+        if plain and len(steps) == 1 and steps[0]["use_regex"] and not normal:
+            self.lead, pattern = " ", BYTE_LEVEL_PIECES
+        elif (plain and len(steps) == 2 and not steps[1]["use_regex"] and steps[0]["type"] == "Split"
+              and steps[0]["behavior"] == "Removed" and steps[0]["invert"] and "Regex" in steps[0]["pattern"]):
+            self.lead, pattern = "", steps[0]["pattern"]["Regex"]
+        if self.lead is not None:
+            self.pieces = regex.compile(pattern).findall
+            self.normalize = self.tokenizer.normalizer.normalize_str if normal else str
+            self.normalize_ascii = str.lower if any(x["type"] == "Lowercase" for x in normal) else str
+            self.may_hold_added = re.compile("|".join(map(re.escape, added)) or "(?!)", re.IGNORECASE).search
+            self.model = self.tokenizer.model
+            self.of_piece = Memory(self._piece_ids)
+            self.of_word = Memory(lambda word: self._ids(self.lead + word))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, some: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its ids."""
-        mark, mark_id = self.between or ("", -1)
-        alone = [w for w in some if mark in w]
-        yield from zip(alone, self._encode([self.lead + w for w in alone]))
-        rest = [w for w in some if mark not in w]
-        groups = [rest[at:at + JOINED] for at in range(0, len(rest), JOINED)]
-        for group, ids in zip(groups, self._encode([mark.join(self.lead + w for w in g) for g in groups])):
-            marks = [at for at, token in enumerate(array("I", ids)) if token == mark_id]
-            for word, start, end in zip(group, [-1, *marks], [*marks, len(ids) // 4]):
-                yield word, ids[4 * start + 4:4 * end]
+    def _piece_ids(self, piece: str) -> bytes:
+        signs = piece.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
+
+    def _ids(self, text: str) -> bytes:
+        """Ids of a short text, piece by piece.
+
+        The tokenizer itself gets those that may hold an added token, or characters
+        so new that its Unicode tables may class them otherwise.
+        """
+        plain = text.isascii()
+        if self.may_hold_added(text) or not (plain or text.isprintable()):
+            return self._encode([text])[0]
+        normal = self.normalize_ascii(text) if plain else self.normalize(text)
+        return b"".join(map(self.of_piece.__getitem__, self.pieces(normal)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; NULL counts as empty."""
         if self.lead is None:
             return self._encode([t or "" for t in texts])
-        cut = [words(t or "") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        known = self.known
-        new = list(set().union(*(w[1:] for w in cut)).difference(known))
-        for at in range(0, len(new), 10_000):
-            known.update(self._encode_words(new[at:at + 10_000]))
-        first = self._encode([w[0] for w in cut])
-        return [a + b"".join(map(known.__getitem__, w[1:])) for a, w in zip(first, cut)]
+        self.of_word.forget()
+        self.of_piece.forget()
+        found = []
+        for text in texts:
+            first, *rest = words(text or "")
+            found.append(self._ids(first) + b"".join(map(self.of_word.__getitem__, rest)))
+        return found
 
 
 @lru_cache(maxsize=4)
