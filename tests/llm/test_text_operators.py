@@ -81,6 +81,20 @@ def test_copies_of_an_edited_item_are_found_however_many(spark):
         assert found == {(i, k) for i in range(copies) for k in (1, 2)} | {(copies + i, 2) for i in range(copies)}
 
 
+def test_short_unspaced_and_regularly_edited_items_are_found(spark):
+    long = [f"word{i}" for i in range(150)]
+    replaced = [f"new{i}" if i % 3 == 2 else word for i, word in enumerate(long)]
+    shortened = [word for i, word in enumerate(long) if i % 3 != 2]
+    widened = [word for i, own in enumerate(long) for word in ([own, f"new{i}"] if i % 2 else [own])]
+    short, sentence = "What is the capital city of France?", "東京は日本の首都であり、世界最大の都市の一つです。"
+    items = [(1, " ".join(long)), (2, short), (3, sentence), (4, "What is the")]
+    texts = [" ".join(replaced), " ".join(shortened), " ".join(widened), f"Tell me: {short.lower()} Paris",
+             "What is the capital town of France?", f"昔々。{sentence}そして", "東京は大きい都市です。"]
+    found = contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                         spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (1, 1), (2, 1), (3, 2), (5, 3)}
+
+
 def test_secrets(spark):
     """All keys and labelled findings are made up for this test."""
 
