@@ -386,15 +386,14 @@ def quarantine_and_stage(spark: SparkSession, log: DataFrame, wh: Warehouse) ->
     """Set aside log rows that break the log's rules, then stage only the others.
 
     The offending rows, each with the first rule it breaks, replace the
-    quarantine_events table; the clean rows replace staging_events.  Returns
-    the quarantine table.
+    quarantine_events table; the clean rows replace staging_events.  Both
+    appear together.  Returns the quarantine table.
     """
     clean, bad = split_quarantine(log)
     quarantine = TableSpec("quarantine_events", tuple(
         ColumnSpec(f.name, f.dataType) for f in bad.schema.fields))
     wh.create(quarantine, STAGING_EVENTS)
-    wh.replace(quarantine, bad, validate=False)
-    wh.replace(STAGING_EVENTS, stage_events(clean), validate=False)
+    wh.publish(replacing=[wh.prepare(quarantine, bad), wh.prepare(STAGING_EVENTS, stage_events(clean))])
     return wh.table(quarantine)
 
 
