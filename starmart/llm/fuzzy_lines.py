@@ -60,8 +60,9 @@ def similar_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """Hashes of lines linked by similarity (``node``) with the smallest of their group (``component``)."""
-    shingled = lines.select(F.col("line_hash").alias("id"), line_shingles(F.col("line")).alias("shingles"))
-    bands = shingled.select("id", F.explode(line_bands(F.col("shingles"))).alias("key"))
+    different = lines.select(F.col("line_hash").alias("id"), "line").distinct()
+    shingled = different.select("id", line_shingles(F.col("line")).alias("shingles"))
+    bands = materialise(shingled.select("id", F.explode(line_bands(F.col("shingles"))).alias("key")), "line-bands")
     return groups_in_buckets(bands, lambda pairs: similar_lines(pairs, lines))
 
 
