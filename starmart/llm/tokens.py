@@ -3,8 +3,10 @@
 Byte-pair encoders first split a text into pieces and never merge across
 them, so a text's ids are its pieces' ids in order.  Words repeat far more
 often than texts do: each worker keeps the ids of the words it has seen and
-asks the tokenizer only for new ones.  Texts are cut only where every piece
-boundary is certain; tokenizers of other kinds get whole texts.
+encodes only new ones.  Texts are cut only where every piece boundary is
+certain; tokenizers of other kinds get whole texts.  New words in Latin letters
+go through tiktoken with the merges of the tokenizer's own file, which gives the
+same ids in less than half the time; all others go through the tokenizer.
 """
 
 from __future__ import annotations
@@ -13,17 +15,22 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
-#: Words whose ids a worker keeps; beyond it the memory starts afresh.
-REMEMBERED = 500_000
+#: New words after which a worker forgets those that it has not met since as many words before.
+REMEMBERED = 250_000
 #: New words handed to the tokenizer as one text, with a special token between each two.
 JOINED = 16
 
 # A space behind white space belongs to the same run of white space.
 _SPACE_RUN = re.compile(r"\s ")
 _WORD_START = re.compile(r"(?<=\S) ")
+#: Words whose characters every Unicode version and library classes, composes and lower-cases alike.
+_LATIN = re.compile(r"[\x01-\x1b\x20-\u024f]*")
+#: The pieces into which byte-level tokenizers split a text.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def words(text: str) -> list[str]:
@@ -31,6 +38,45 @@ def words(text: str) -> list[str]:
     return _WORD_START.split(text) if _SPACE_RUN.search(text) or text[:1] == " " else text.split(" ")
 
 
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies: printable ones for themselves."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in shown]
+    return {chr(byte): byte for byte in shown} | {chr(256 + at): byte for at, byte in enumerate(hidden)}
+
+
+def latin_encoder(spec: dict) -> Callable[[str], list[int]] | None:
+    """A function giving the ids of a word that ``_LATIN`` matches, or None if the file's merges do not allow it.
+
+    tiktoken merges in order of token ids, so they must ascend with the merges.
+    A token that ends a word gets a zero byte at its end, as does every piece.
+    """
+    import regex
+    import tiktoken
+
+    model = spec["model"]
+    if model.get("type") != "BPE" or any(model.get(name) for name in (
+            "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")):
+        return None
+    vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    byte_of, added, ranks = _byte_letters(), {t["content"] for t in spec["added_tokens"]}, {}
+    for token, number in vocabulary.items():
+        ends = bool(suffix) and token.endswith(suffix)
+        body = bytes(byte_of[c] for c in token.removesuffix(suffix)) if token not in added else b""
+        if body and not (suffix and b"\0" in body and (ends or len(body) > 1)):
+            ranks[body + b"\0" * ends] = number
+    table = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00" if suffix else _BYTE_LEVEL, mergeable_ranks=ranks,
+                              special_tokens={})
+    if not suffix:
+        return table.encode_ordinary
+    pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    lower = str.lower if "Lowercase" in json.dumps(spec["normalizer"]) else str
+    return lambda word: table.encode_ordinary("".join(piece + "\0" for piece in pieces.findall(lower(word))))
+
+
 class WordEncoder:
     """Token ids (little-endian unsigned 32-bit) of texts, as the tokenizer in ``path`` gives them."""
 
@@ -56,7 +102,11 @@ class WordEncoder:
         #: A special token to put between words: the tokenizer encodes what lies on either side alone.
         self.between = next(((t["content"], t["id"]) for t in spec["added_tokens"]
                              if t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"])), None)
+        self.added = [t["content"] for t in spec["added_tokens"]]
+        self.latin = latin_encoder(spec) if self.lead is not None else None
+        #: Ids of the words met lately, and of those met before them.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
@@ -64,6 +114,10 @@ class WordEncoder:
 
     def _encode_words(self, some: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its ids."""
+        if self.latin:
+            plain = {w for w in some if _LATIN.fullmatch(w) and not any(t in w for t in self.added)}
+            yield from ((w, array("I", self.latin(self.lead + w)).tobytes()) for w in plain)
+            some = [w for w in some if w not in plain]
         mark, mark_id = self.between or ("", -1)
         alone = [w for w in some if mark in w]
         yield from zip(alone, self._encode([self.lead + w for w in alone]))
@@ -79,14 +133,22 @@ class WordEncoder:
         if self.lead is None:
             return self._encode([t or "" for t in texts])
         cut = [words(t or "") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        known = self.known
-        new = list(set().union(*(w[1:] for w in cut)).difference(known))
-        for at in range(0, len(new), 10_000):
-            known.update(self._encode_words(new[at:at + 10_000]))
         first = self._encode([w[0] for w in cut])
-        return [a + b"".join(map(known.__getitem__, w[1:])) for a, w in zip(first, cut)]
+        later = list(chain.from_iterable(w[1:] for w in cut))
+        ids = list(map(self.known.get, later))
+        missing = [at for at, found in enumerate(ids) if found is None]
+        if missing:
+            met = {later[at]: self.older.get(later[at]) for at in missing}
+            new = [word for word, found in met.items() if found is None]
+            for at in range(0, len(new), 10_000):
+                met.update(self._encode_words(new[at:at + 10_000]))
+            for at in missing:
+                ids[at] = met[later[at]]
+            self.known.update(met)
+            if len(self.known) > REMEMBERED:
+                self.known, self.older = {}, self.known
+        ends = list(accumulate(len(w) - 1 for w in cut))
+        return [a + b"".join(ids[start:end]) for a, start, end in zip(first, [0, *ends], ends)]
 
 
 @lru_cache(maxsize=4)

@@ -15,7 +15,8 @@ from starmart.llm.tokens import WordEncoder, tokenizer_file
 
 TEXTS = ["  a  b", " a", "a ", "a \n b", "a\n  b\n", "x<|endoftext|> y  <|endoftext|>z", "it'll 's 've  'll", "", " ",
          "   ", "a b  c", "é ́x", "İI ß ΑΣ", "日本語 のテキスト", "12 345",
-         "a\x1c b\x85 c", "\t\ta  b", "!!! ??  !!", "<|endof<|endoftext|>", "-" * 40, "👩‍👩‍👧 x", "The same words, the same."]
+         "a\x1c b\x85 c", "\t\ta  b", "!!! ??  !!", "<|endof<|endoftext|>", "-" * 40, "👩‍👩‍👧 x", "The same words, the same.",
+         "q Ends.\nNext don'T we'LL a_b ¼x 12a3 ª ŉ q\0r naïve x<|endoftext|>y ſt K"]
 SCHEMA = "doc_id long, text string, start string, length int, file string"
 
 
