@@ -14,7 +14,8 @@ probability of about 3 in 10 million.
 Documents of one band are compared by their sketches where they meet, so pairs
 that are not alike never become rows.  First, those that seem similar enough are
 linked by trees, which the full sets confirm; this joins most groups with few
-pairs.  Then all pairs that may be similar and are still in different groups follow.
+pairs.  Documents that may still be similar to one of another group then meet
+again with their full sets, and only links that join two groups become rows.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
@@ -41,6 +42,8 @@ MANTISSA_BITS = 10
 SLACK = 6
 #: Documents of one band that a task holds at once; a larger band is compared block by block.
 BLOCK_ROWS = 8192
+#: Shingles of one band's full sets that a task holds at once.
+BLOCK_SHINGLES = 2_000_000
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                  0x85EBCA77C2B2AE63, 0xD6E8FEB86659FD93], np.uint64)
@@ -128,16 +131,39 @@ def tree_pairs(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> l
     return found
 
 
-def separate_pairs(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> list[tuple[int, int]]:
-    """All pairs of a band's documents that may be similar and belong to different ``groups``."""
-    zeros, places, found = zeros_chances(sizes), np.arange(len(sizes)), []
+def unsettled_places(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> list[int]:
+    """Places of a band's documents that may be similar to one of another group."""
     if (groups == groups[0]).all():
-        return found
+        return []
+    zeros, places, found = zeros_chances(sizes), np.arange(len(sizes)), np.zeros(len(sizes), bool)
     for here in places:
         rest = places[here + 1:][groups[here + 1:] != groups[here]]
-        alike = similarity(sketches[here], sketches[rest], zeros[here], zeros[rest])
-        sizes_fit = 100 * np.minimum(sizes[here], sizes[rest]) >= SIMILAR * np.maximum(sizes[here], sizes[rest])
-        found += [(int(here), int(other)) for other in rest[sizes_fit & (alike >= SIMILAR / 100 - SLACK * ERROR)]]
+        fit = 100 * np.minimum(sizes[here], sizes[rest]) >= SIMILAR * np.maximum(sizes[here], sizes[rest])
+        rest = rest[fit & ~(found[here] & found[rest])]
+        alike = similarity(sketches[here], sketches[rest], zeros[here], zeros[rest]) >= SIMILAR / 100 - SLACK * ERROR
+        found[rest[alike]] = True
+        found[here] |= alike.any()
+    return np.flatnonzero(found).tolist()
+
+
+def joining_links(sets: list[np.ndarray], groups: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar sets that join all groups which any such link connects, without needless ones."""
+    sizes, groups, found = np.array([len(s) for s in sets]), groups.copy(), []
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.zeros(len(values), bool)
+    for here in range(len(sets) - 1):
+        if (groups == groups[0]).all():
+            break
+        mine = codes[starts[here]:starts[here + 1]]
+        own[mine] = True
+        shared = np.add.reduceat(own[codes[starts[here + 1]:]], starts[here + 1:-1] - starts[here + 1], dtype=np.int64)
+        own[mine] = False
+        alike = 100 * shared >= SIMILAR * (sizes[here] + sizes[here + 1:] - shared)
+        for other in here + 1 + np.flatnonzero(alike & (groups[here + 1:] != groups[here])):
+            if groups[other] != groups[here]:
+                found.append((here, int(other)))
+                groups[groups == groups[other]] = groups[here]
     return found
 
 
@@ -175,50 +201,86 @@ def crowds(bands: DataFrame) -> DataFrame:
             .groupBy("n", "all", "low", "high").agg(F.min("key").alias("key")).select("key", "n"))
 
 
-def likely_pairs(members: DataFrame, choose: Callable[..., list[tuple[int, int]]]) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` that ``choose`` finds within the bands of ``members``.
+def in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
+    """Add ``pair``: each band is cut into ``blocks``, and every two blocks meet under a ``pair`` of their own."""
+    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = members.withColumn("blocks", blocks.cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.withColumn("pair", F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+
 
-    ``members`` has ``key``, ``n``, ``id``, ``group``, ``n_shingles`` and
-    ``registers``.  Bands of more than ``BLOCK_ROWS`` documents are cut into
-    blocks, every two of which meet.
+def bands_met(members: DataFrame) -> DataFrame:
+    """The documents (``docs``) of each band or pair of its blocks.
+
+    ``members`` has ``key``, ``n``, ``id``, ``group``, ``n_shingles`` and ``registers``.
     """
-    @F.pandas_udf("array<struct<a:int,b:int>>")
+    blocks = F.when(F.col("n") <= BLOCK_ROWS, 1).otherwise(F.ceil(2 * F.col("n") / BLOCK_ROWS))
+    return in_blocks(members, blocks).groupBy("key", "pair").agg(F.collect_list(F.struct(
+        "id", "registers", "n_shingles", F.xxhash64("group").alias("group"))).alias("docs")).where(F.size("docs") > 1)
+
+
+def chosen(met: DataFrame, choose: Callable[..., list], kind: str) -> Column:
+    """What ``choose`` finds among the sketches, sizes and groups of each row's documents."""
+    @F.pandas_udf(f"array<{kind}>")
     def compare(registers: pd.Series, sizes: pd.Series, groups: pd.Series) -> pd.Series:
-        return pd.Series([
-            [{"a": a, "b": b} for a, b in choose(
-                np.frombuffer(b"".join(r), np.uint16).reshape(-1, BUCKETS), np.asarray(n, float), np.asarray(g))]
-            for r, n, g in zip(registers, sizes, groups)])
+        return pd.Series([choose(np.frombuffer(b"".join(r), np.uint16).reshape(-1, BUCKETS), np.asarray(n, float),
+                                 np.asarray(g)) for r, n, g in zip(registers, sizes, groups)], dtype=object)
 
-    blocks = F.ceil(2 * F.col("n") / BLOCK_ROWS).cast("int")
-    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
-    dealt = members.withColumn("blocks", F.when(F.col("n") <= BLOCK_ROWS, 1).otherwise(blocks)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumn("pair", F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    met = dealt.groupBy("key", "pair").agg(F.collect_list(F.struct(
-        "id", "registers", "n_shingles", F.xxhash64("group").alias("group"))).alias("docs")).where(F.size("docs") > 1)
-    pairs = met.select("docs.id", F.explode(compare("docs.registers", "docs.n_shingles", "docs.group")).alias("pair"))
-    ids = F.col("id")[F.col("pair.a")], F.col("id")[F.col("pair.b")]
+    return compare(met["docs.registers"], met["docs.n_shingles"], met["docs.group"])
+
+
+def likely_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` that join the documents of each band which seem similar enough."""
+    met = bands_met(members)
+    pairs = met.select("docs.id", F.explode(chosen(met, tree_pairs, "array<int>")).alias("pair"))
+    ids = F.col("id")[F.col("pair")[0]], F.col("id")[F.col("pair")[1]]
     return pairs.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def full_sets(wanted: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The whole shingle set of each ``id`` in ``wanted``."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
             sets = [shingle_set(t).view(np.int64) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))],
                                              names=["id", "shingles"])
 
-    wanted = materialise(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-ids")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
     kind = docs.schema[id_col].dataType.simpleString()
-    sets = materialise(texts.mapInArrow(shingle, f"id {kind}, shingles array<long>").dropDuplicates(["id"]),
-                       "shingle-sets")
+    sets = texts.mapInArrow(shingle, f"id {kind}, shingles array<long>").where("size(shingles) > 0")
+    return materialise(sets.dropDuplicates(["id"]), "shingle-sets")
+
+
+def confirmed_links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    wanted = materialise(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-ids")
+    sets = full_sets(wanted, docs, id_col, text_col)
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
     return both.where(100 * shared >= SIMILAR * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
+def links_between_groups(members: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Links ``a``, ``b`` that join the groups of ``members`` between which any similar documents share a band."""
+    met = bands_met(members)
+    places = met.select("key", "docs.id", F.explode(chosen(met, unsettled_places, "int")).alias("at"))
+    unsettled = materialise(places.select("key", F.col("id")[F.col("at")].alias("id")).distinct(), "unsettled")
+    sets = full_sets(unsettled.select("id").distinct(), docs, id_col, text_col)
+    named = unsettled.join(members.select("key", "id", "n_shingles", F.xxhash64("group").alias("group")), ["key", "id"])
+    loads = named.groupBy("key").agg(F.sum("n_shingles").alias("load"))
+    blocks = F.when(F.col("load") <= BLOCK_SHINGLES, 1).otherwise(F.ceil(2 * F.col("load") / BLOCK_SHINGLES))
+    dealt = in_blocks(join_groups(named, loads, ["key"], F.col("id"), "inner"), blocks)
+
+    def link(table: pa.Table) -> pa.Table:
+        found = joining_links([s.values.to_numpy() for s in table.column("shingles")], table.column("group").to_numpy())
+        ids, (a, b) = table.column("id"), np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return (dealt.select("key", "pair", "id", "group").join(sets, "id").groupBy("key", "pair")
+            .applyInArrow(link, f"a {kind}, b {kind}").distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets are alike, directly or through others.
 
@@ -239,12 +301,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands = sketch_bands(sketches)
     shared = materialise(join_groups(bands, crowds(bands), ["key"], F.col("id"), "inner").join(
         sketches.select("id", "n_shingles", "registers"), "id"), "shared-bands")
-    pairs = materialise(likely_pairs(shared.withColumn("group", F.col("id")), tree_pairs), "tree-pairs")
-    links = materialise(confirmed_links(pairs, docs, id_col, text_col), "links")
-    groups = connected_components(links).toDF("id", "group")
-    grouped = shared.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    rest = materialise(likely_pairs(grouped, separate_pairs).join(pairs, ["a", "b"], "left_anti"), "other-pairs")
-    components = connected_components(links.union(confirmed_links(rest, docs, id_col, text_col)))
+    pairs = materialise(likely_pairs(shared.withColumn("group", F.col("id"))), "tree-pairs")
+    groups = connected_components(materialise(confirmed_links(pairs, docs, id_col, text_col), "links"))
+    grouped = shared.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    links = materialise(links_between_groups(grouped, docs, id_col, text_col), "other-links")
+    components = groups if links.isEmpty() else connected_components(groups.union(links))
 
     labelled = join_groups(members, components.toDF("first", "component"), ["first"], F.col("id"))
     component = F.coalesce("component", "first")

@@ -6,12 +6,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from starmart.llm.components import connected_components
 from starmart.llm.exact_dedup import exact_duplicates
 from starmart.llm.fuzzy_lines import drop_repeated_lines
-from starmart.llm.near_dedup import near_duplicates, shingle_set, sketch
+from starmart.llm.near_dedup import joining_links, near_duplicates, shingle_set, sketch
 
 SCHEMA = "doc_id long, text string, keep_id string, run int, component string"
 
@@ -80,6 +81,32 @@ def test_independently_edited_copies_join_their_original(spark):
     assert {r.component_id for r in got} == {0} and len(got) == 301
 
 
+def test_links_that_join_groups_in_a_crowd_near_the_limit():
+    """Made-up documents that share a passage, with as many words of their own as leave them near the limit."""
+    draw, passage = random.Random(5), prose(21, 300)
+    sets = [shingle_set(" ".join(passage + prose(500 + i, draw.randint(35, 80)))) for i in range(120)]
+    before = np.array([i // 2 for i in range(120)])
+    want, got = before.copy(), before.copy()
+    for a in range(120):
+        for b in range(a):
+            shared = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
+                want[want == want[a]] = want[b]
+    links = joining_links(sets, before)
+    for a, b in links:
+        assert got[a] != got[b]
+        got[got == got[a]] = got[b]
+    assert len(set(want)) > 1 and len(links) == 60 - len(set(want))
+    assert len(set(zip(want.tolist(), got.tolist()))) == len(set(want)) == len(set(got))
+
+
+def test_an_id_repeated_with_an_empty_text(spark):
+    text = prose(31, 100)
+    rows = [(1, " ".join(text)), (1, None), (2, " ".join(text[:-4])), (2, ""), (3, " ".join(text[5:]))]
+    got = near_duplicates(table(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in got if r.n_shingles} == {1: 1, 2: 1, 3: 1} and len(got) == 5
+
+
 def test_sketch_estimates_similarity():
     words = prose(3, 3000)
     a, b = (shingle_set(" ".join(w)) for w in (words[:2600], words[400:]))
