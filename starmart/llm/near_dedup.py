@@ -296,7 +296,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = materialise(members.select("id", "n_shingles", F.coalesce("first", "id").alias("first")), "members")
 
     firsts = members.where("id = first and n_shingles > 0").select("id").distinct()
-    sketches = signed.join(firsts, "id", "left_semi").dropDuplicates(["id"])
+    sketches = signed.where("n_shingles > 0").join(firsts, "id", "left_semi").dropDuplicates(["id"])
 
     bands = sketch_bands(sketches)
     shared = materialise(join_groups(bands, crowds(bands), ["key"], F.col("id"), "inner").join(
