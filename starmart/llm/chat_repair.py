@@ -175,7 +175,7 @@ def find_faults(chats: DataFrame) -> DataFrame:
                           .withColumn("place", F.monotonically_increasing_id()), "messages")
     repeated = ordered.where("fault <> 'b'").groupBy("digest").agg(
         F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
-    return join_groups(ordered, repeated, ["digest"], F.col("place")).withColumn(
+    return join_groups(ordered, repeated, ["digest"]).withColumn(
         "fault", F.when(F.col("place") > F.col("first"), "d").otherwise(F.col("fault"))).drop("first")
 
 

@@ -30,7 +30,7 @@ def songs_played_together(log: DataFrame, companions: int = 5, session_part: int
     heard = stored(plays.join(songs, ["song", "artist"]).select("sessionid", "id"), "session-songs")
     large = heard.groupBy("sessionid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > session_part)
     large = large.select("sessionid", F.ceil(F.col("n") / session_part).cast("int").alias("parts"))
-    sized = join_groups(heard, large, ["sessionid"], F.col("id")).select(
+    sized = join_groups(heard, large, ["sessionid"]).select(
         "sessionid", "id", F.coalesce("parts", F.lit(1)).alias("parts"))
 
     one = sized.select("sessionid", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), F.col("id").alias("a"))

@@ -98,7 +98,7 @@ def level_conversions(staged_events: DataFrame) -> DataFrame:
     p = _plays(staged_events).where(F.col("userid").isNotNull()).select("userid", "ts", "level")
     first_free = (p.where(F.col("level") == "free")
                   .groupBy("userid").agg(F.min("ts").alias("free_ts")))
-    converted = (join_groups(p.where(F.col("level") == "paid"), first_free, ["userid"], F.col("ts"), "inner")
+    converted = (join_groups(p.where(F.col("level") == "paid"), first_free, ["userid"], "inner")
                  .where(F.col("ts") > F.col("free_ts"))
                  .groupBy("userid", "free_ts").agg(F.min("ts").alias("paid_ts")))
     return converted.select(
@@ -118,8 +118,7 @@ def churned_users(staged_events: DataFrame) -> DataFrame:
         # Level of the earliest cancellation row; the greatest level on a tie.
         F.max_by("level", F.struct((-F.col("ts")).alias("neg_ts"), F.col("level"))).alias("level"),
     ))
-    before = (join_groups(_plays(e).select("userid", "ts"), cancels.select("userid", "cancel_ts"),
-                          ["userid"], F.col("ts"), "inner")
+    before = (join_groups(_plays(e).select("userid", "ts"), cancels.select("userid", "cancel_ts"), ["userid"], "inner")
               .where(F.col("ts") < F.col("cancel_ts"))
               .groupBy("userid").agg(F.count(F.lit(1)).alias("plays_before")))
     return (cancels.join(before, "userid", "left")

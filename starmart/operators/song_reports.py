@@ -57,7 +57,7 @@ def artist_payouts(log: DataFrame) -> DataFrame:
     shares = (stage_events(paid).where(F.col("userid").isNotNull())
               .groupBy(month, "userid", "artist").agg(F.count(F.lit(1)).alias("plays")))
     listeners = shares.groupBy("payout_month", "userid").agg(F.sum("plays").alias("all_plays"))
-    split = join_groups(shares, listeners, ["payout_month", "userid"], F.col("artist"), "inner")
+    split = join_groups(shares, listeners, ["payout_month", "userid"], "inner")
     return split.groupBy("payout_month", "artist").agg(
         F.count(F.lit(1)).alias("listeners"), F.sum("plays").alias("plays"),
         F.sum(F.col("plays") / F.col("all_plays")).alias("payout"))
