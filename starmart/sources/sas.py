@@ -68,7 +68,7 @@ def _decode_files(schema: T.StructType, chunk_rows: int, encoding: str):
 
 
 def read_sas_files(spark: SparkSession, path: str, schema: T.StructType,
-                   chunk_rows: int = 100_000, encoding: str = "latin-1") -> DataFrame:
+                   chunk_rows: int = 20_000, encoding: str = "latin-1") -> DataFrame:
     """Rows of every SAS file under ``path``, columns matched by lower-cased name.
 
     ``schema`` declares the output; columns a file lacks come back NULL.
