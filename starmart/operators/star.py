@@ -27,7 +27,7 @@ def with_start_time(events: DataFrame) -> DataFrame:
 
 
 def songplays_traced(staged_events: DataFrame, staged_songs: DataFrame,
-                     salt_buckets: int = 1) -> DataFrame:
+                     salt_buckets: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
     """The fact's columns plus the play's own song, artist and length text.
 
     Every play keeps one row per matching catalog record (repeats included),
@@ -39,10 +39,11 @@ def songplays_traced(staged_events: DataFrame, staged_songs: DataFrame,
     plays over that many join partitions by a hash of the play, and repeats
     each catalog record once per bucket, so a song holding a large share of
     all plays is joined by many tasks whatever the session settings.
+    ``keep`` names further columns of the events to return.
     """
     p = with_start_time(plays(staged_events)).select(
         "start_time", "ts", "userid", "level", "sessionid", "iteminsession", "location",
-        "useragent", "song", "artist", "length")
+        "useragent", "song", "artist", "length", *keep)
     catalog = staged_songs.select(
         F.col("title").alias("_title"), F.col("artist_name").alias("_artist_name"),
         F.col("duration").alias("_duration"), "song_id", "artist_id")
@@ -60,7 +61,7 @@ def songplays_traced(staged_events: DataFrame, staged_songs: DataFrame,
         "start_time", "userid", "level",
         F.col("song_id").alias("songid"), F.col("artist_id").alias("artistid"),
         "sessionid", "location", F.col("useragent").alias("user_agent"),
-        "song", "artist", "length")
+        "song", "artist", "length", *keep)
 
 
 def songplays(staged_events: DataFrame, staged_songs: DataFrame,

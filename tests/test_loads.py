@@ -353,3 +353,14 @@ def test_superseded_versions_are_removed_and_tables_still_read(spark):
     assert len(removed) == 2
     assert wh.table(USERS).count() == 1 and wh.table(SONGPLAYS).count() == 1
     assert wh.remove_superseded_versions() == []
+
+
+def test_backfill_matches_the_catalog_once_for_several_days(spark, monkeypatch):
+    songs = stage_songs(spark.createDataFrame([catalog_row()], CATALOG_DDL))
+    days = [dt.date(2018, 11, d) for d in (1, 2, 3)]
+    logs = [(d, spark.createDataFrame([log_row(log_date=d)], LOG_DDL)) for d in days]
+    matches, match = [], star.songplays_traced
+    monkeypatch.setattr(star, "songplays_traced", lambda *a, **k: matches.append(1) or match(*a, **k))
+    wh = Warehouse(spark)
+    assert star_load.backfill(wh, logs, songs).count() == 3 and len(matches) == 1
+    assert all(star_load.day_rows(wh, d).count() == 1 for d in days) and wh.days(SONGPLAYS) == set(days)
