@@ -19,7 +19,7 @@ def songs_played_together(log: DataFrame, companions: int = 5, session_part: int
     A song is a distinct (``song``, ``artist``) text pair of a play.  How often
     or when it was played in a session does not matter.  Equal companions are
     ordered by title, then artist.  Songs are numbered in that order first, so
-    pairs are counted as two numbers each, partly before they are shuffled.  The
+    pairs are counted as two numbers each, once for both songs, partly before they are shuffled.  The
     pairs of a session with more than ``session_part`` songs are made by several
     tasks, each for a part of its songs.
     """
@@ -36,8 +36,10 @@ def songs_played_together(log: DataFrame, companions: int = 5, session_part: int
     one = sized.select("sessionid", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), F.col("id").alias("a"))
     other = sized.select("sessionid", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                          F.col("id").alias("b"))
-    shared = one.join(other, ["sessionid", "part"]).where("a <> b").groupBy("a", "b").agg(
+    counted = one.join(other, ["sessionid", "part"]).where("a < b").groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("sessions"))
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    shared = counted.select(F.explode(both).alias("pair"), "sessions").select("pair.*", "sessions")
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("sessions"), "b"))
     best = shared.withColumn("rank", rank).where(F.col("rank") <= companions)
     return (best.join(songs.toDF("song", "artist", "a"), "a")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -43,6 +44,7 @@ def test_large_sessions_are_split_without_changing_counts(spark):
         want |= {(f"song {a:02}", rank, f"song {other:02}", -n) for rank, (n, other) in enumerate(best, 1)}
     got = songs_played_together(log, companions=3, session_part=4).select("song", "rank", "other_song", "sessions")
     assert {tuple(r) for r in got.collect()} == want
+    assert re.search(r"a#\d+L < b#\d+L", got._jdf.queryExecution().optimizedPlan().toString())  # each pair counts once
 
 
 def write_lines(spark, folder: str, day: str, lines: list[str]) -> None:
