@@ -112,7 +112,19 @@ def erase_users(wh: Warehouse, userids: DataFrame) -> DataFrame:
     versions are deleted.  Those that another application wrote are not this
     one's to delete: if any remain, ``OlderCopiesRemain`` names them once the
     tables themselves are clean.  Returns rows removed and left per table.
+
+    The ids are held until the end and counted first: Spark then knows that they
+    are few and sends them to the tables' rows instead of shuffling these.
     """
+    userids = userids.distinct().persist()
+    try:
+        userids.count()
+        return _erase(wh, userids)
+    finally:
+        userids.unpersist()
+
+
+def _erase(wh: Warehouse, userids: DataFrame) -> DataFrame:
     specs = (STAGING_EVENTS, SONGPLAYS, USERS, TIME)
     wh.create(*specs)
     before = [wh.count(spec) for spec in specs]

@@ -144,3 +144,16 @@ def test_sql_reads_all_tables_of_one_state(spark, catalog):
     wh.load_sql(USERS, "SELECT userid, first_name, last_name, gender, 'paid' FROM users WHERE userid = 1")
     got = wh.sql("SELECT u.level FROM songplays p JOIN users u USING (userid) JOIN songs s ON s.songid = p.songid")
     assert sorted(r.level for r in got.collect()) == ["free", "free", "paid"]
+
+
+def test_users_to_erase_are_looked_up_once(spark, catalog):
+    wh, looked_up = Warehouse(spark), spark.sparkContext.accumulator(0)
+    star_upkeep.load_new_days(wh, made_up_log(spark, 1, 2), catalog)
+
+    def count(rows):
+        for pdf in rows:
+            looked_up.add(len(pdf))
+            yield pdf
+
+    star_upkeep.erase_users(wh, spark.createDataFrame([(2,)], "userid int").mapInPandas(count, "userid int"))
+    assert looked_up.value == 1
