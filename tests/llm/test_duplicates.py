@@ -13,6 +13,7 @@ from starmart.llm.components import connected_components
 from starmart.llm.exact_dedup import exact_duplicates
 from starmart.llm.fuzzy_lines import drop_repeated_lines
 from starmart.llm.near_dedup import joining_links, near_duplicates, shingle_set, sketch
+from starmart.llm.shared import rows_with_keys, rows_without_keys, split_by_keys
 
 SCHEMA = "doc_id long, text string, keep_id string, run int, component string"
 
@@ -114,6 +115,18 @@ def test_sketch_estimates_similarity():
     assert abs((sketch(a) == sketch(b)).mean() - true) < 0.15
 
 
+def test_rows_split_by_keys_before_any_shuffle(spark):
+    rows = spark.range(3000).selectExpr("nullif(id, 5) as id", "repeat('wide', 20) as text")
+    keys = spark.range(0, 4000, 9).union(spark.range(0, 90, 9))
+    maybe, others = split_by_keys(rows, keys, "id")
+    assert maybe.count() + others.count() == 3000 and others.count() > 2300
+    assert "hashpartitioning(id" not in others._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in rows_with_keys(rows, keys, "id").collect()) == list(range(0, 3000, 9))
+    left = [r.id for r in rows_without_keys(rows, keys, "id").collect()]
+    assert left.count(None) == 1 and {i for i in left if i} == {i for i in range(3000) if i % 9 and i != 5}
+    assert rows_without_keys(rows, keys.limit(0), "id").count() == 3000
+
+
 def test_repeated_lines(spark):
     line = " ".join(prose(9, 30))
     near = line.rsplit(" ", 1)[0] + " end"
