@@ -16,7 +16,7 @@ from starmart.llm.exact_dedup import exact_duplicates
 from starmart.llm.language_id import UNKNOWN, fit_language_model, identify_language
 from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.packing import pack_documents
-from starmart.llm.shared import materialise
+from starmart.llm.shared import materialise, rows_without_keys, split_by_keys
 from starmart.llm.tokens import tokenizer_file
 from starmart.sources.tables import read_table
 
@@ -44,23 +44,24 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     """Add ``ROW_KEY``, which tells rows apart by id and text; rows without an id come last."""
     return docs.withColumn(ROW_KEY, F.struct(
         F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
-        F.coalesce(F.md5("text"), F.lit("")).alias("digest")))
+        F.coalesce(F.unhex(F.md5("text")), F.lit(b"")).alias("digest")))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with the same text but for white space, keep one; of repeated rows too."""
     keyed = with_row_key(docs)
     groups = materialise(exact_duplicates(keyed, ROW_KEY).where("group_size > 1").select(ROW_KEY, "kept"), "copies")
-    alone = keyed.join(groups.select(ROW_KEY).distinct(), ROW_KEY, "left_anti")
-    first = keyed.join(groups.where("kept").select(ROW_KEY).distinct(), ROW_KEY, "left_semi")
-    return alone.union(first.dropDuplicates([ROW_KEY]).select(alone.columns)).select(*docs.columns)
+    maybe, alone = split_by_keys(keyed, groups.select(ROW_KEY), ROW_KEY)
+    others = maybe.join(groups.select(ROW_KEY).distinct(), ROW_KEY, "left_anti").select(alone.columns)
+    first = maybe.join(groups.where("kept").select(ROW_KEY).distinct(), ROW_KEY, "left_semi")
+    return alone.union(others).union(first.dropDuplicates([ROW_KEY]).select(alone.columns)).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents, keep one."""
     keyed = with_row_key(docs)
     groups = near_duplicates(keyed, ROW_KEY).where("not kept").select(ROW_KEY).distinct()
-    return keyed.join(materialise(groups, "near-copies"), ROW_KEY, "left_anti").select(*docs.columns)
+    return rows_without_keys(keyed, materialise(groups, "near-copies"), ROW_KEY).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     keyed = with_row_key(docs)
     found = contaminated(keyed, read_table(spark, sf_dir, "benchmark"), ROW_KEY)
     found = materialise(found.select(ROW_KEY).distinct(), "contaminated")
-    return keyed.join(found, ROW_KEY, "left_anti").select(*docs.columns)
+    return rows_without_keys(keyed, found, ROW_KEY).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
