@@ -42,6 +42,18 @@ def test_words_encode_like_whole_texts(name):
         assert np.frombuffer(ids, "<u4").tolist() == encoded(name, text), repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_latin_words_of_a_batch_are_encoded_together(name):
+    """Many different words cost one call, not one each, and no memory afterwards."""
+    encoder, calls = WordEncoder(tokenizer_file(name)), []
+    together = encoder.latin
+    encoder.latin = lambda some: calls.append(len(some)) or together(some)
+    texts = [" ".join(f"w{i * j}x" for j in range(50)) for i in range(1, 40)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == encoded(name, text)
+    assert len(calls) == 1 and not encoder.known
+
+
 def test_counts_of_every_prefix():
     counter = PrefixCounter(tokenizer_file("byte_bpe_50k.json"))
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
