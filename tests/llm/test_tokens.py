@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from tokenizers import Tokenizer
 
 from starmart.llm.packing import pack_documents
@@ -108,6 +109,16 @@ def test_packing(spark, docs):
         assert at == len(ids)
 
 
+def test_packed_ids_belong_to_their_pieces(spark, docs, monkeypatch):
+    """Ids reach their pieces although they take no part in placing them."""
+    handed, plain = [], DataFrame.mapInArrow
+    monkeypatch.setattr(DataFrame, "mapInArrow", lambda df, *rest: handed.append(df.columns) or plain(df, *rest))
+    rows = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 0, 64, with_ids=True).collect()
+    assert all("ids" not in columns for columns in handed)
+    assert len(rows) > docs.count()
+    assert all((len(r.ids), zlib.crc32(r.ids)) == (4 * r.length, r.ids_crc32) for r in rows)
+
+
 def test_empty_table(spark, docs, tmp_out):
     none = docs.where("false")
     assert pack_documents(none, tokenizer_file("byte_bpe_50k.json"), 0, 64).collect() == []
