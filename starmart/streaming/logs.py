@@ -123,6 +123,15 @@ def hourly_totals(spark: SparkSession, sink: str) -> DataFrame:
             .agg(F.sum("plays").alias("plays")))
 
 
+def distinct_new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Each distinct row of ``rows`` that ``known``, with the same columns, does not hold; NULLs are equal.
+
+    Both are grouped together, so that each row is shuffled once.
+    """
+    both = rows.select("*", F.lit(False).alias("_known")).union(known.select("*", F.lit(True).alias("_known")))
+    return both.groupBy(rows.columns).agg(F.bool_or("_known").alias("_known")).where("not _known").drop("_known")
+
+
 def stream_dedup_events(spark: SparkSession, landing: str, schema: T.StructType,
                         sink: str, checkpoint: str) -> DataFrame:
     """Write each distinct log row once, dropping repeats from replayed files.
@@ -137,7 +146,7 @@ def stream_dedup_events(spark: SparkSession, landing: str, schema: T.StructType,
         days = [r[0] for r in batch.select("log_date").distinct().collect()]
         clean = _written(spark, sink, batch.schema).where(
             (F.col("batch_id") != batch_id) & F.col("log_date").isin(days))
-        (batch.select(rows.columns).subtract(clean.select(rows.columns))
+        (distinct_new_rows(batch.select(rows.columns), clean.select(rows.columns))
          .write.mode("overwrite").partitionBy("log_date").parquet(f"{sink}/batch_id={batch_id}"))
 
     _run(rows.writeStream.foreachBatch(write_batch)

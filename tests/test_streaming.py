@@ -118,6 +118,15 @@ def test_streams_lose_no_late_old_or_userless_row(spark, sf_small, tmp_out):
     assert sorted(str(r.log_date) for r in clean.collect()) == ["2026-01-05", "2026-01-10", "2026-01-11"]
 
 
+def test_new_rows_are_found_with_one_shuffle_of_each_side(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, None), (3, None)], "n int, t string")
+    known = spark.createDataFrame([(None, "b"), (2, None), (2, None), (4, "d")], "n int, t string")
+    new = streaming.distinct_new_rows(rows, known)
+    assert sorted(map(tuple, new.collect())) == [(1, "a"), (3, None)]
+    assert new._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert new._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+
+
 def test_damaged_record_stops_the_stream(spark, sf_small, tmp_out):
     schema = read_table(spark, sf_small, "log_events").drop("log_date").schema
     songs = stage_songs(read_table(spark, sf_small, "song_catalog"))
