@@ -81,6 +81,13 @@ def test_copies_of_an_edited_item_are_found_however_many(spark):
         assert found == {(i, k) for i in range(copies) for k in (1, 2)} | {(copies + i, 2) for i in range(copies)}
 
 
+def test_item_names_need_no_python_worker(spark):
+    texts = spark.range(3).select(F.col("id").alias("doc_id"), F.lit(" ".join("abcdefghijkl")).alias("text"))
+    found = contaminated(texts, texts.withColumnRenamed("doc_id", "item_id"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, k) for i in range(3) for k in range(3)}
+    assert "ExistingRDD" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_short_unspaced_and_regularly_edited_items_are_found(spark):
     long = [f"word{i}" for i in range(150)]
     replaced = [f"new{i}" if i % 3 == 2 else word for i, word in enumerate(long)]
